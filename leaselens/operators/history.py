@@ -31,7 +31,9 @@ OFFER_ERA_START = dt.date(2021, 12, 31)
 ONE_WORD_FLOOR = r"(?U)^[\w\d_-]*$"
 
 # Order of a unit's observations: by day, then complex page, then file and file position.
-OBSERVATION_ORDER = ["day_recorded", "url", "file_version", "line_no"]
+# A url listed twice in the catalog gives two copies of a row that differ only in the
+# catalog columns; those break the remaining ties so the order is total.
+OBSERVATION_ORDER = ["day_recorded", "url", "file_version", "line_no", "apartment_name", "city", "address"]
 
 CURATED_COLUMNS = [
     "price", "lease_term", "beds", "baths", "sq_ft", "floor", "move_in_date", "amenity", "url",
@@ -41,6 +43,9 @@ CURATED_COLUMNS = [
     "apartment_name", "city", "address",
 ]
 
+# Leading columns of the modelling view; every other curated column follows them.
+CHANGE_KEY_COLUMNS = ["unique_id", "day_recorded", "url", "file_version", "line_no", "price"]
+
 
 def corrupt_id_condition() -> F.Column:
     """True for ids that are missing or were mangled into scientific notation ('E+')."""
@@ -151,12 +156,14 @@ def price_change_history(curated: DataFrame, after: dt.date = OFFER_ERA_START) -
     rows = modelling_rows(curated, after)
     w = Window.partitionBy("unique_id").orderBy(*OBSERVATION_ORDER)
     prev = F.lag("price").over(w)
-    return rows.withColumns(
+    changed = rows.withColumns(
         {
             "dif": F.coalesce(F.col("price") - prev, F.lit(0)).cast("bigint"),
             "days_recorded": F.row_number().over(w).cast("bigint"),
         }
     )
+    rest = [c for c in CURATED_COLUMNS if c not in CHANGE_KEY_COLUMNS]
+    return changed.select(*CHANGE_KEY_COLUMNS, "dif", "days_recorded", *rest)
 
 
 def listings_without_catalog(unified: DataFrame, catalog: DataFrame) -> DataFrame:

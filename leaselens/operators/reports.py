@@ -153,7 +153,7 @@ def vacancy_price_correlation(curated: DataFrame, apartment_name: str) -> DataFr
 def complex_vacancy_price_correlations(curated: DataFrame) -> DataFrame:
     """The same correlation for every complex at once, one row per url."""
     pairs, corr = _pearson("est_vacancy", "min_price_delta")
-    return curated.groupBy("url").agg(F.any_value("apartment_name", ignoreNulls=True).alias("apartment_name"), pairs, corr)
+    return curated.groupBy("url").agg(F.min("apartment_name").alias("apartment_name"), pairs, corr)
 
 
 def unit_price_series(curated: DataFrame, apartment_name: str) -> DataFrame:
@@ -265,10 +265,11 @@ def effective_rent_by_city_month(curated: DataFrame) -> DataFrame:
 
 def complex_daily_summary(curated: DataFrame) -> DataFrame:
     """One line per complex and day: listings, distinct units, mean price, effective rent
-    and vacancy, and offers."""
+    and vacancy, and offers. A url listed twice in the catalog may carry two names; the
+    smallest is reported so the result is deterministic."""
     return curated.groupBy("url", "day_recorded").agg(
-        F.any_value("apartment_name", ignoreNulls=True).alias("apartment_name"),
-        F.any_value("city", ignoreNulls=True).alias("city"),
+        F.min("apartment_name").alias("apartment_name"),
+        F.min("city").alias("city"),
         F.count(F.lit(1)).alias("listings"),
         F.count_distinct("unique_id").alias("units_listed"),
         F.avg("price").alias("avg_price"),
