@@ -143,9 +143,15 @@ def used_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def used_sections(pages: DataFrame, catalog: DataFrame, section_types=DEFAULT_SECTION_TYPES) -> DataFrame:
     """Sections of the used pages, hash-partitioned by (url, day)."""
-    sections = parse_sections(pages, section_types).repartition("url", "day_recorded")
-    kept = latest_fetches(pages, catalog)
-    return sections.join(kept, on=["url", "day_recorded"], how="inner").filter(
+    return keep_latest_sections(parse_sections(pages, section_types), pages, catalog)
+
+
+def keep_latest_sections(sections: DataFrame, page_meta: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sections of the pages that win their (url, day): ``page_meta`` lists every stored
+    fetch (page_id, url, day_recorded, fetched_at), body or not."""
+    by_page = sections.repartition("url", "day_recorded")
+    kept = latest_fetches(page_meta, catalog)
+    return by_page.join(kept, on=["url", "day_recorded"], how="inner").filter(
         F.col("page_id") == F.col("kept_page_id")
     ).drop("kept_page_id")
 

@@ -6,9 +6,12 @@ Query functions take ``(spark, data_dir)``; ``run_collection`` writes the snapsh
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaselens.operators import extract
+from leaselens.schemas import COLLECTED_SNAPSHOT
 from leaselens.sources.catalog import read_catalog
+from leaselens.sources.files import read_day_partitioned, replace_days
 from leaselens.sources.tables import read_table
 
 
@@ -89,3 +92,21 @@ def collect_daily_snapshot_query(spark: SparkSession, data_dir: str) -> DataFram
     """The daily listing snapshot built from every stored page."""
     pages, catalog = _inputs(spark, data_dir)
     return snapshot_from_pages(pages, catalog)
+
+
+# ---- stored snapshot -------------------------------------------------------------------------
+
+def collect_days(pages: DataFrame, catalog: DataFrame, days) -> DataFrame:
+    """The snapshot of the given collection days only. A day's complex numbers and vacancy
+    depend on that day's pages alone, so the day filter is pushed to the page scan."""
+    day_pages = pages.filter(F.col("day_recorded").isin(list(days)))
+    return snapshot_from_pages(day_pages, catalog)
+
+
+def replace_snapshot_day(spark: SparkSession, snapshot_path: str, pages: DataFrame, catalog: DataFrame,
+                         day) -> DataFrame:
+    """Upsert one collection day into the stored snapshot: the day is rebuilt from all of its
+    pages and only its partition is overwritten, so a re-run replaces rather than duplicates
+    it and every other day stays as stored. Returns the stored snapshot."""
+    replace_days(collect_days(pages, catalog, [day]), snapshot_path)
+    return read_day_partitioned(spark, snapshot_path, COLLECTED_SNAPSHOT).select(*extract.SNAPSHOT_OUTPUT)
