@@ -31,12 +31,20 @@ def offer_frequency(listings: DataFrame) -> DataFrame:
 
 
 def distinct_offers(listings: DataFrame) -> DataFrame:
-    return listings.filter(F.col("special_offer").isNotNull()).select("special_offer").distinct()
+    """Distinct non-NULL offer texts with the number of rows carrying each."""
+    return (
+        listings.filter(F.col("special_offer").isNotNull())
+        .groupBy("special_offer")
+        .agg(F.count(F.lit(1)).alias("listings"))
+    )
 
 
 def normalize_offer_text(offers: DataFrame) -> DataFrame:
     """One row per distinct offer with its normalized text ``clean_offer``."""
-    return offers.select("special_offer", normalize_offer(F.col("special_offer")).alias("clean_offer"))
+    cols = ["special_offer", normalize_offer(F.col("special_offer")).alias("clean_offer")]
+    if "listings" in offers.columns:
+        cols.append("listings")
+    return offers.select(*cols)
 
 
 def _keyword_column(i: int) -> str:
@@ -45,12 +53,27 @@ def _keyword_column(i: int) -> str:
 
 def _wide_terms(normalized: DataFrame) -> DataFrame:
     """Per offer, the amount in front of each keyword (NULL when absent), one column each."""
-    cols = [F.col("special_offer")]
+    cols = [F.col("special_offer")] + ([F.col("listings")] if "listings" in normalized.columns else [])
     for i, (keyword, _kind) in enumerate(OFFER_KEYWORDS):
         cols.append(parse_amount(keyword_amount_text(F.col("clean_offer"), keyword)).alias(_keyword_column(i)))
     return normalized.select(*cols)
 
 
+def _after_distinct(df: DataFrame) -> list[str]:
+    return ["listings"] if "listings" in df.columns else []
+
+
+def _kept_after_distinct(df: DataFrame, cond: F.Column) -> F.Column:
+    """``cond`` written so the optimizer keeps it after the distinct-offer aggregation.
+
+    A filter that reads only the grouping column would be pushed below the aggregation and
+    run the offer regexes on every listing row; tying it to the aggregate's count keeps the
+    parsing on the distinct texts only."""
+    if "listings" in df.columns:
+        return F.when(F.col("listings") > 0, cond).otherwise(F.lit(False))
+    return cond
+
+
 def offer_terms(normalized: DataFrame) -> DataFrame:
     """Per offer and keyword, the amount written just before the keyword; offers or keywords
     without a numeric amount give no row."""
@@ -60,11 +83,9 @@ def offer_terms(normalized: DataFrame) -> DataFrame:
                  F.lit(kind).alias("kind"))
         for i, (keyword, kind) in enumerate(OFFER_KEYWORDS)
     ]
-    return (
-        wide.select("special_offer", F.explode(F.array(*entries)).alias("t"))
-        .select("special_offer", "t.keyword", "t.amount", "t.kind")
-        .filter(F.col("amount").isNotNull())
-    )
+    exploded = wide.select("special_offer", *_after_distinct(wide), F.explode(F.array(*entries)).alias("t"))
+    return exploded.filter(_kept_after_distinct(exploded, F.col("t.amount").isNotNull())).select(
+        "special_offer", "t.keyword", "t.amount", "t.kind")
 
 
 def offer_discounts(normalized: DataFrame) -> DataFrame:
@@ -94,7 +115,7 @@ def offer_discounts(normalized: DataFrame) -> DataFrame:
     has_term = any_term[0]
     for cond in any_term[1:]:
         has_term = has_term | cond
-    return wide.filter(has_term).select(
+    return wide.filter(_kept_after_distinct(wide, has_term)).select(
         "special_offer",
         month.cast("double").alias("month_discount"),
         move_in.cast("double").alias("move_in_discount"),

@@ -60,7 +60,7 @@ def _normalized_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_offer_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct offer with its normalized text."""
-    return _normalized_offers(spark, data_dir)
+    return _normalized_offers(spark, data_dir).select("special_offer", "clean_offer")
 
 
 def offer_terms_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,13 +28,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
-def _design(spark: SparkSession, data_dir: str):
-    wide, levels = feat.design_rows(curated_history(spark, data_dir))
-    return wide, levels
+def _design(spark: SparkSession, data_dir: str, reuse: bool = False):
+    curated = curated_history(spark, data_dir)
+    if reuse:
+        # The level scan and the later passes read the same rows: keep them once.
+        curated = materialize(feat.complete_rows(curated).drop("_weekday", "_month"))
+    return feat.design_rows(curated)
 
 
 def _split_design(spark: SparkSession, data_dir: str):
-    wide, levels = _design(spark, data_dir)
+    wide, levels = _design(spark, data_dir, reuse=True)
     split = materialize(feat.with_membership(wide, LINEAR_FRACTION, LINEAR_SEED))
     return split, levels
 
@@ -122,7 +125,7 @@ def variance_inflation_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_with_intercept_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares with an intercept on every design row (the split is not used)."""
-    wide, levels = _design(spark, data_dir)
+    wide, levels = _design(spark, data_dir, reuse=True)
     fit = linear.fit_ols(wide, levels.feature_names(), intercept=True, with_residuals=False)
     return linear.coefficients_frame(spark, fit.names, fit.coef)
 
