@@ -320,3 +320,18 @@ def unit_id_variants(curated: DataFrame) -> DataFrame:
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
     ).filter(F.col("ids_seen") >= 1)
+
+
+def weekday_price_index(curated: DataFrame) -> DataFrame:
+    """Per weekday of collection: listings and the mean of each listing's price over its
+    unit's mean price (1.0 = the unit's usual price), reported to six decimals.
+
+    Each unit's mean is an aggregation joined back, so no unit's rows meet in one task; the
+    weekday tally is a seven-group aggregation."""
+    priced = curated.filter(F.col("price").isNotNull() & F.col("unique_id").isNotNull())
+    unit_mean = priced.groupBy("unique_id").agg(F.avg("price").alias("unit_mean"))
+    rows = priced.join(unit_mean, on="unique_id", how="inner").filter(F.col("unit_mean") > 0)
+    return rows.groupBy(weekday_name("day_recorded").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.round(F.avg(F.col("price") / F.col("unit_mean")), 6).alias("price_index"),
+    )

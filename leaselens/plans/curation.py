@@ -225,3 +225,8 @@ def approx_rent_quantiles_by_city_beds_query(spark: SparkSession, data_dir: str)
 def unit_id_variants_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physical units whose identity text changed over time."""
     return reports.unit_id_variants(curated_history(spark, data_dir))
+
+
+def weekday_price_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which weekday asking rents run lowest relative to each unit's usual price."""
+    return reports.weekday_price_index(curated_history(spark, data_dir))

@@ -345,6 +345,13 @@ SELECT url, building_id, unit_id, sq_ft, count(DISTINCT unique_id) AS ids_seen,
 FROM rows GROUP BY url, building_id, unit_id, sq_ft
 HAVING count(DISTINCT unique_id) >= 1""".replace("\n, rows", ", rows", 1))
 
+WEEKDAY_PRICE_INDEX_SQL = _with(CURATED_CTES, """
+, priced AS (SELECT *, avg(price) OVER (PARTITION BY unique_id) AS unit_mean FROM curated
+             WHERE price IS NOT NULL AND unique_id IS NOT NULL)
+SELECT strftime(day_recorded, '%A') AS weekday, count(*) AS listings,
+       round(avg(price / unit_mean), 6) AS price_index
+FROM priced WHERE unit_mean > 0 GROUP BY 1""".replace("\n, priced", ", priced", 1))
+
 # Query name -> reference SQL, for the tests.
 HISTORY_REFERENCE_SQL = {
     "unify_snapshot_generations": UNIFY_SNAPSHOT_GENERATIONS_SQL,
@@ -380,4 +387,5 @@ HISTORY_REFERENCE_SQL = {
     "effective_rent_by_city_month": EFFECTIVE_RENT_BY_CITY_MONTH_SQL,
     "complex_daily_summary": COMPLEX_DAILY_SUMMARY_SQL,
     "unit_id_variants": UNIT_ID_VARIANTS_SQL,
+    "weekday_price_index": WEEKDAY_PRICE_INDEX_SQL,
 }
