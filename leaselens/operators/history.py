@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.functions.dates import parse_move_in
 from leaselens.functions.text import strip_ws
 from leaselens.operators.offers import attach_discounts, build_offer_dictionary, effective_rent_columns
+from leaselens.operators.sequence import previous_and_position
 from leaselens.schemas import SNAPSHOT_COLUMNS
 
 # Move-in "dates" that are debris of the spec layouts rather than dates.
@@ -152,16 +153,14 @@ def modelling_rows(curated: DataFrame, after: dt.date = OFFER_ERA_START) -> Data
 def price_change_history(curated: DataFrame, after: dt.date = OFFER_ERA_START) -> DataFrame:
     """The modelling view: each kept row with its price change since the unit's previous
     observation (0 for the first or when either price is missing) and its observation
-    number from 1. One shuffle on ``unique_id`` serves both window functions."""
+    number from 1. Both come from one ordered pass that stays balanced when a unit has
+    very many rows (see ``operators.sequence``)."""
     rows = modelling_rows(curated, after)
-    w = Window.partitionBy("unique_id").orderBy(*OBSERVATION_ORDER)
-    prev = F.lag("price").over(w)
-    changed = rows.withColumns(
-        {
-            "dif": F.coalesce(F.col("price") - prev, F.lit(0)).cast("bigint"),
-            "days_recorded": F.row_number().over(w).cast("bigint"),
-        }
-    )
+    ordered = previous_and_position(rows, "unique_id", "day_recorded", OBSERVATION_ORDER[1:], "price",
+                                    prev_name="_prev_price", position_name="days_recorded")
+    changed = ordered.withColumn(
+        "dif", F.coalesce(F.col("price") - F.col("_prev_price"), F.lit(0)).cast("bigint")
+    ).drop("_prev_price")
     rest = [c for c in CURATED_COLUMNS if c not in CHANGE_KEY_COLUMNS]
     return changed.select(*CHANGE_KEY_COLUMNS, "dif", "days_recorded", *rest)
 

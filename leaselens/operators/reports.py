@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from leaselens.functions.dates import month_year_label, short_month_label, weekday_name
 from leaselens.operators.history import OBSERVATION_ORDER
+from leaselens.operators.sequence import previous_and_position
 
 DEFAULT_CITY = "Washington DC"
 DEFAULT_BUDGET = 1950
@@ -170,11 +171,13 @@ def unit_listing_spells(curated: DataFrame) -> DataFrame:
     price range.
 
     Day-level facts come from a (unit, day) aggregation, so the ordered window runs over one
-    row per unit and day; only the price-move count orders the raw rows.
+    row per unit and day; the price-move count orders the raw rows with the balanced
+    two-level pass of ``operators.sequence``.
     """
-    w = Window.partitionBy("unique_id").orderBy(*OBSERVATION_ORDER)
-    prev_price = F.lag("price").over(w)
-    moves = curated.select(
+    ordered = previous_and_position(curated, "unique_id", "day_recorded", OBSERVATION_ORDER[1:], "price",
+                                    prev_name="prev_price")
+    prev_price = F.col("prev_price")
+    moves = ordered.select(
         "unique_id", "day_recorded", "price",
         F.when(F.col("price").isNotNull() & prev_price.isNotNull() & (F.col("price") != prev_price), 1)
         .otherwise(0).alias("moved"),
