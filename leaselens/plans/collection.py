@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leaselens.operators import extract
 from leaselens.schemas import COLLECTED_SNAPSHOT
+from leaselens.session import materialize
 from leaselens.sources.catalog import read_catalog
 from leaselens.sources.files import read_day_partitioned, replace_days
 from leaselens.sources.tables import read_table
@@ -20,7 +21,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def collected_cards(pages: DataFrame, catalog: DataFrame) -> DataFrame:
-    return extract.unit_cards(extract.used_sections(pages, catalog))
+    """Cards of the used pages. The parsed sections feed both the vacancy count and the
+    snapshot rows, so they are kept once and every page is parsed once."""
+    return extract.unit_cards(materialize(extract.used_sections(pages, catalog)))
 
 
 def snapshot_from_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:

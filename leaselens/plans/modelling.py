@@ -14,20 +14,12 @@ from pyspark.sql import functions as F
 from leaselens.models import features as feat
 from leaselens.models import linear, network
 from leaselens.plans.curation import curated_history
-from leaselens.session import checkpoint_dir
+from leaselens.session import checkpoint_dir, materialize
 
 LINEAR_FRACTION, LINEAR_SEED = 0.7, 100
 NETWORK_FRACTION, NETWORK_SEED = 0.8, 0
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a result reused by several passes (shared checkpoint folder when
-    set, else cache)."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def _design(spark: SparkSession, data_dir: str, reuse: bool = False):
     curated = curated_history(spark, data_dir)
     if reuse:

@@ -49,3 +49,12 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
             "need a shared folder named there"
         )
     return path
+
+
+def materialize(df):
+    """Keep a result that several branches of a job read: written to the shared folder in
+    ``spark.checkpoint.dir`` when one is set (the lineage is cut, so a lost executor re-reads
+    it instead of recomputing it), cached otherwise."""
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist()
