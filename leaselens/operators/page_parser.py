@@ -1,9 +1,10 @@
 """Per-page helper: find the bedroom sections of a stored complex page and their unit cards.
 
 This is the one step that runs Python on executors. Spark's XPath functions need well-formed
-XML and a regular expression cannot find where a nested ``div`` ends, so each page is read
-with the standard library's ``html.parser`` into a light element tree that keeps every
-element's source span. Everything downstream (cards, ids, specs, vacancy) is native Spark.
+XML and a regular expression alone cannot find where a nested ``div`` ends, so each page is
+tokenized with one compiled tag pattern into a light element tree that keeps every
+element's source span (the tree ``html.parser`` would build, at a fraction of the cost).
+Everything downstream (cards, ids, specs, vacancy) is native Spark.
 
 Selectors, as the collector applied them:
 
@@ -22,7 +23,7 @@ then stripped.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 SECTION_ID = "bedroom-type-{}"
 CARD_CLASS = "col-xs-12 unit-expanded-card"
@@ -79,64 +80,80 @@ class Element:
         return " " not in wanted and wanted in value.split()
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self, source: str):
-        super().__init__(convert_charrefs=True)
-        self.source = source
-        self.line_starts = [0] + [m.end() for m in re.finditer("\n", source)]
-        self.root = Element("#document", {}, "", 0)
-        self.stack = [self.root]
-
-    def _offset(self) -> int:
-        line, col = self.getpos()
-        return self.line_starts[line - 1] + col
-
-    def _element(self, tag, attrs) -> Element:
-        first = {}
-        for k, v in attrs:
-            first.setdefault(k, v)
-        node = Element(tag, first, self.get_starttag_text() or "", self._offset())
-        self.stack[-1].children.append(node)
-        return node
-
-    def handle_starttag(self, tag, attrs):
-        node = self._element(tag, attrs)
-        if tag in VOID_TAGS:
-            node.end = node.start + len(node.raw_start)
-        else:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        node = self._element(tag, attrs)
-        node.end = node.start + len(node.raw_start)
-
-    def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                at = self._offset()
-                close = self.source.find(">", at)
-                end = close + 1 if close >= 0 else len(self.source)
-                for inner in self.stack[i + 1:]:
-                    inner.end = at
-                self.stack[i].end = end
-                del self.stack[i:]
-                return
-
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
-
-    def finish(self) -> Element:
-        self.close()
-        for node in self.stack[1:]:
-            node.end = len(self.source)
-        self.root.end = len(self.source)
-        return self.root
+# One token of markup: a comment, a start or end tag (quoted attribute values may hold '>'),
+# or a declaration / processing instruction.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(/?)([a-zA-Z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<![^>]*>|<\?[^>]*>",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+RAW_TEXT_TAGS = frozenset(["script", "style"])
+
+
+def _attributes(text: str) -> dict:
+    attrs: dict = {}
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        if name in attrs:
+            continue
+        value = next((g for g in m.groups()[1:] if g is not None), None)
+        attrs[name] = unescape(value) if value and "&" in value else value
+    return attrs
 
 
 def parse_tree(html: str) -> Element:
-    builder = _TreeBuilder(html)
-    builder.feed(html)
-    return builder.finish()
+    """The element tree of ``html`` with each element's source span, read with one compiled
+    tag pattern. Unclosed elements end where an enclosing end tag or the page ends; stray end
+    tags are ignored; text keeps entities decoded; comments are kept out of the text."""
+    root = Element("#document", {}, "", 0)
+    stack = [root]
+    size = len(html)
+    pos = 0
+    skip_to = 0
+    for m in _TOKEN.finditer(html):
+        start = m.start()
+        if start < skip_to:
+            continue
+        if start > pos:
+            chunk = html[pos:start]
+            stack[-1].children.append(unescape(chunk) if "&" in chunk else chunk)
+        pos = m.end()
+        name = m.group(2)
+        if name is None:
+            continue
+        tag = name.lower()
+        if m.group(1):
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag == tag:
+                    for inner in stack[i + 1:]:
+                        inner.end = start
+                    stack[i].end = pos
+                    del stack[i:]
+                    break
+            continue
+        attr_text = m.group(3)
+        node = Element(tag, _attributes(attr_text) if attr_text.strip() else {}, m.group(0), start)
+        stack[-1].children.append(node)
+        if tag in VOID_TAGS or attr_text.rstrip().endswith("/"):
+            node.end = pos
+        elif tag in RAW_TEXT_TAGS:
+            close = re.compile(r"</" + tag + r"\s*>", re.I).search(html, pos)
+            body_end = close.start() if close else size
+            if body_end > pos:
+                node.children.append(html[pos:body_end])
+            node.end = close.end() if close else size
+            pos = skip_to = node.end
+        else:
+            stack.append(node)
+    if pos < size:
+        chunk = html[pos:]
+        stack[-1].children.append(unescape(chunk) if "&" in chunk else chunk)
+    for node in stack[1:]:
+        node.end = size
+    root.end = size
+    return root
 
 
 def _first(root: Element, tag: str, cls: str) -> Element | None:
