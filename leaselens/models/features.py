@@ -110,7 +110,10 @@ def representative_row_per_unit(curated: DataFrame, by: str = "min_price") -> Da
 
     A ``min_by`` aggregate, so each task reduces its share of a unit's rows before the
     shuffle and no unit's rows ever gather in one place."""
-    order = F.struct(F.col(by), F.col("day_recorded"), F.col("url"), F.col("file_version"), F.col("line_no"))
+    # Copies made by a url listed twice in the catalog differ only in the catalog columns,
+    # which break the remaining ties.
+    order = F.struct(F.col(by), F.col("day_recorded"), F.col("url"), F.col("file_version"), F.col("line_no"),
+                     F.col("apartment_name"), F.col("city"), F.col("address"))
     picked = (
         curated.filter(F.col(by).isNotNull())
         .groupBy("unique_id")

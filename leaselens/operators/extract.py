@@ -297,4 +297,4 @@ def duplicate_page_fetches(pages: DataFrame) -> DataFrame:
 def pages_outside_catalog(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "day_recorded", "fetched_at").join(
         catalog_urls(catalog), on="url", how="left_anti"
-    )
+    ).select("page_id", "url", "day_recorded", "fetched_at")

@@ -352,6 +352,42 @@ SELECT strftime(day_recorded, '%A') AS weekday, count(*) AS listings,
        round(avg(price / unit_mean), 6) AS price_index
 FROM priced WHERE unit_mean > 0 GROUP BY 1""".replace("\n, priced", ", priced", 1))
 
+DUPLICATE_PAGE_FETCHES_SQL = """
+SELECT url, day_recorded, count(*) AS fetches,
+       arg_max(page_id, (fetched_at, page_id)) AS kept_page_id,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM listing_pages GROUP BY url, day_recorded HAVING count(*) >= 2"""
+
+PAGES_OUTSIDE_CATALOG_SQL = """
+SELECT page_id, url, day_recorded, fetched_at FROM listing_pages p
+WHERE NOT EXISTS (SELECT 1 FROM complexes c WHERE c.url = p.url)"""
+
+DESIGN_ROWS_CTE = """
+design AS (
+  SELECT * FROM curated
+  WHERE true_monthly_cost IS NOT NULL AND lease_term IS NOT NULL AND beds IS NOT NULL AND baths IS NOT NULL
+    AND sq_ft IS NOT NULL AND est_vacancy IS NOT NULL AND days_till_available IS NOT NULL)"""
+
+TRAIN_TEST_MEMBERSHIP_SQL = _with(CURATED_CTES + "," + DESIGN_ROWS_CTE, """
+SELECT file_version, line_no, unique_id, day_recorded, u, u < 0.7 AS in_train
+FROM (SELECT *, CAST(('0x' || substr(md5(concat_ws('|', '100', unique_id, strftime(day_recorded, '%Y-%m-%d'),
+                     CAST(file_version AS VARCHAR), CAST(line_no AS VARCHAR))), 1, 16))::UBIGINT AS DOUBLE)
+                / 18446744073709551616.0 AS u
+      FROM design)""")
+
+_REPRESENTATIVE_FIRST = ["unique_id", "day_recorded", "file_version", "line_no", "price", "min_price",
+                         "true_monthly_cost"]
+_REPRESENTATIVE_COLUMNS = ", ".join(_REPRESENTATIVE_FIRST + [
+    c.strip() for c in CURATED_COLUMNS_SQL.replace(chr(10), " ").split(",") if c.strip() not in _REPRESENTATIVE_FIRST])
+
+REPRESENTATIVE_ROW_PER_UNIT_SQL = _with(CURATED_CTES, f"""
+SELECT {_REPRESENTATIVE_COLUMNS}
+FROM (SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY min_price, day_recorded NULLS FIRST,
+                                   url NULLS FIRST, file_version NULLS FIRST, line_no NULLS FIRST,
+                                   apartment_name NULLS FIRST, city NULLS FIRST, address NULLS FIRST) AS pick
+      FROM curated WHERE min_price IS NOT NULL)
+WHERE pick = 1""")
+
 # Query name -> reference SQL, for the tests.
 HISTORY_REFERENCE_SQL = {
     "unify_snapshot_generations": UNIFY_SNAPSHOT_GENERATIONS_SQL,
@@ -389,3 +425,11 @@ HISTORY_REFERENCE_SQL = {
     "unit_id_variants": UNIT_ID_VARIANTS_SQL,
     "weekday_price_index": WEEKDAY_PRICE_INDEX_SQL,
 }
+
+# Reference SQL of queries defined outside the curation plan, by query name.
+OTHER_REFERENCE_SQL = {
+    "duplicate_page_fetches": DUPLICATE_PAGE_FETCHES_SQL,
+    "pages_outside_catalog": PAGES_OUTSIDE_CATALOG_SQL,
+    "train_test_membership": TRAIN_TEST_MEMBERSHIP_SQL,
+    "representative_row_per_unit": REPRESENTATIVE_ROW_PER_UNIT_SQL,
+}

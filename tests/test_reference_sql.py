@@ -25,3 +25,21 @@ def test_query_matches_reference(spark, folder, name):
     path, con = folder
     df = getattr(curation, f"{name}_query")(spark, path)
     assert_same(df, con, HISTORY_REFERENCE_SQL[name])
+
+
+OTHER_QUERIES = {
+    "duplicate_page_fetches": "collection",
+    "pages_outside_catalog": "collection",
+    "train_test_membership": "modelling",
+    "representative_row_per_unit": "modelling",
+}
+
+
+@pytest.mark.parametrize("name", sorted(OTHER_QUERIES))
+def test_other_query_matches_reference(spark, folder, name):
+    from leaselens.plans import collection, modelling
+    from leaselens.plans.reference_sql import OTHER_REFERENCE_SQL
+
+    module = {"collection": collection, "modelling": modelling}[OTHER_QUERIES[name]]
+    path, con = folder
+    assert_same(getattr(module, f"{name}_query")(spark, path), con, OTHER_REFERENCE_SQL[name])
