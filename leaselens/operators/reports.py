@@ -338,3 +338,47 @@ def weekday_price_index(curated: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
         F.round(F.avg(F.col("price") / F.col("unit_mean")), 6).alias("price_index"),
     )
+
+
+def listing_turnover(curated: DataFrame) -> DataFrame:
+    """Per complex and collection day: distinct units listed, units newly listed and units
+    gone since the complex's previous collection day (NULL on its first day).
+
+    Presence is the distinct (url, day, unit) set; each complex's previous and next
+    collection days come from a window over its (url, day) rows, at most one per calendar
+    day. New and gone units are anti-joins on (url, day, unit), keys that spread a hot
+    complex over its days and units."""
+    present = (
+        curated.filter(F.col("url").isNotNull() & F.col("day_recorded").isNotNull() & F.col("unique_id").isNotNull())
+        .select("url", "day_recorded", "unique_id").distinct()
+    )
+    by_day = Window.partitionBy("url").orderBy("day_recorded")
+    days = present.select("url", "day_recorded").distinct().select(
+        "url", "day_recorded",
+        F.lag("day_recorded").over(by_day).alias("prev_day"),
+        F.lead("day_recorded").over(by_day).alias("next_day"),
+    )
+    listed = present.groupBy("url", "day_recorded").agg(F.count(F.lit(1)).alias("listed"))
+    seen_before = present.select("url", F.col("day_recorded").alias("prev_day"), "unique_id")
+    new = (
+        present.join(days.filter(F.col("prev_day").isNotNull()), ["url", "day_recorded"])
+        .join(seen_before, ["url", "prev_day", "unique_id"], "left_anti")
+        .groupBy("url", "day_recorded").agg(F.count(F.lit(1)).alias("new_units"))
+    )
+    seen_after = present.select("url", F.col("day_recorded").alias("next_day"), "unique_id")
+    gone = (
+        present.join(days.filter(F.col("next_day").isNotNull()), ["url", "day_recorded"])
+        .join(seen_after, ["url", "next_day", "unique_id"], "left_anti")
+        .groupBy("url", F.col("next_day").alias("day_recorded")).agg(F.count(F.lit(1)).alias("gone_units"))
+    )
+    first = F.col("prev_day").isNull()
+    return (
+        days.join(listed, ["url", "day_recorded"], "left")
+        .join(new, ["url", "day_recorded"], "left")
+        .join(gone, ["url", "day_recorded"], "left")
+        .select(
+            "url", "day_recorded", "prev_day", "listed",
+            F.when(first, F.lit(None)).otherwise(F.coalesce("new_units", F.lit(0))).cast("bigint").alias("new_units"),
+            F.when(first, F.lit(None)).otherwise(F.coalesce("gone_units", F.lit(0))).cast("bigint").alias("gone_units"),
+        )
+    )

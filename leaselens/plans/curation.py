@@ -230,3 +230,8 @@ def unit_id_variants_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_price_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """On which weekday asking rents run lowest relative to each unit's usual price."""
     return reports.weekday_price_index(curated_history(spark, data_dir))
+
+
+def listing_turnover_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units newly listed and units gone per complex and collection day."""
+    return reports.listing_turnover(curated_history(spark, data_dir))

@@ -388,6 +388,24 @@ FROM (SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY min_price, da
       FROM curated WHERE min_price IS NOT NULL)
 WHERE pick = 1""")
 
+LISTING_TURNOVER_SQL = _with(CURATED_CTES, """
+, present AS (SELECT DISTINCT url, day_recorded, unique_id FROM curated
+              WHERE url IS NOT NULL AND day_recorded IS NOT NULL AND unique_id IS NOT NULL),
+days AS (SELECT url, day_recorded,
+                lag(day_recorded) OVER (PARTITION BY url ORDER BY day_recorded) AS prev_day
+         FROM (SELECT DISTINCT url, day_recorded FROM present))
+SELECT d.url, d.day_recorded, d.prev_day,
+       (SELECT count(*) FROM present p WHERE p.url = d.url AND p.day_recorded = d.day_recorded) AS listed,
+       CASE WHEN d.prev_day IS NOT NULL THEN (
+         SELECT count(*) FROM present p WHERE p.url = d.url AND p.day_recorded = d.day_recorded
+           AND NOT EXISTS (SELECT 1 FROM present q WHERE q.url = p.url AND q.day_recorded = d.prev_day
+                           AND q.unique_id = p.unique_id)) END AS new_units,
+       CASE WHEN d.prev_day IS NOT NULL THEN (
+         SELECT count(*) FROM present q WHERE q.url = d.url AND q.day_recorded = d.prev_day
+           AND NOT EXISTS (SELECT 1 FROM present p WHERE p.url = q.url AND p.day_recorded = d.day_recorded
+                           AND p.unique_id = q.unique_id)) END AS gone_units
+FROM days d""".replace("\n, present", ", present", 1))
+
 # Query name -> reference SQL, for the tests.
 HISTORY_REFERENCE_SQL = {
     "unify_snapshot_generations": UNIFY_SNAPSHOT_GENERATIONS_SQL,
@@ -424,6 +442,7 @@ HISTORY_REFERENCE_SQL = {
     "complex_daily_summary": COMPLEX_DAILY_SUMMARY_SQL,
     "unit_id_variants": UNIT_ID_VARIANTS_SQL,
     "weekday_price_index": WEEKDAY_PRICE_INDEX_SQL,
+    "listing_turnover": LISTING_TURNOVER_SQL,
 }
 
 # Reference SQL of queries defined outside the curation plan, by query name.
