@@ -29,9 +29,9 @@ def _design(spark: SparkSession, data_dir: str, reuse: bool = False):
 
 
 def _split_design(spark: SparkSession, data_dir: str):
+    # The design rows are already kept; the split is a projection of them.
     wide, levels = _design(spark, data_dir, reuse=True)
-    split = materialize(feat.with_membership(wide, LINEAR_FRACTION, LINEAR_SEED))
-    return split, levels
+    return feat.with_membership(wide, LINEAR_FRACTION, LINEAR_SEED), levels
 
 
 def rent_design_matrix_query(spark: SparkSession, data_dir: str) -> DataFrame:
