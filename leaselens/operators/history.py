@@ -194,3 +194,24 @@ def duplicate_day_audit(unified_all_days: DataFrame) -> DataFrame:
         "day_recorded", "file_versions", "rows", repeated,
         ((F.size("file_versions") > 1) | (F.col("rows") - F.col("distinct_rows") > 0)).alias("suspect"),
     )
+
+
+def slice_listings(listings: DataFrame, apartment_name: str | None = None, city: str | None = None) -> DataFrame:
+    """Rows of one complex and/or one city (exact match; NULL never matches)."""
+    rows = listings
+    if apartment_name is not None:
+        rows = rows.filter(F.col("apartment_name") == apartment_name)
+    if city is not None:
+        rows = rows.filter(F.col("city") == city)
+    return rows
+
+
+def sort_history(listings: DataFrame, keys: tuple[str, ...] = ("day_recorded", "url")) -> DataFrame:
+    """The history in ascending key order with missing values last (a range-partitioned
+    global sort, for output files that must be in order)."""
+    return listings.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def stamp_snapshot_day(rows: DataFrame, as_of: dt.date) -> DataFrame:
+    """Give rows collected without a day of their own the run's collection day."""
+    return rows.withColumn("day_recorded", F.lit(as_of).cast("date"))

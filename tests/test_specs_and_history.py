@@ -68,3 +68,16 @@ def test_dif_sums_to_last_minus_first(spark):
     curated = history.curate_listing_history(_unit_rows(spark), catalog)
     rows = sorted((r["day_recorded"], r["price"], r["dif"]) for r in history.price_change_history(curated).collect())
     assert sum(r[2] for r in rows) == rows[-1][1] - rows[0][1]
+
+
+def test_slice_sort_and_stamp(spark):
+    rows = spark.createDataFrame(
+        [("A", "Boston", dt.date(2022, 1, 2), "u2"), ("B", "Boston", None, "u1"), ("A", None, dt.date(2022, 1, 1), "u3")],
+        "apartment_name string, city string, day_recorded date, url string",
+    )
+    assert history.slice_listings(rows, apartment_name="A").count() == 2
+    assert history.slice_listings(rows, apartment_name="A", city="Boston").count() == 1
+    ordered = [r["url"] for r in history.sort_history(rows).collect()]
+    assert ordered == ["u3", "u2", "u1"]
+    stamped = history.stamp_snapshot_day(rows.drop("day_recorded"), dt.date(2022, 2, 1))
+    assert {r["day_recorded"] for r in stamped.collect()} == {dt.date(2022, 2, 1)}
