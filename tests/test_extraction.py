@@ -148,3 +148,24 @@ def test_page_reports(spark, tables):
     assert [(r["url"], r["fetches"], r["kept_page_id"]) for r in dups] == [(URL_B, 2, 3)]
     outside = extract.pages_outside_catalog(pages, catalog).collect()
     assert [r["page_id"] for r in outside] == [4]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stored_pages_invariants(spark, folder):
+    from pyspark.sql import functions as F
+
+    from conftest import sf_dir
+    from leaselens.functions.specs import is_misparsed_floor
+    from leaselens.sources.tables import read_table
+
+    path = sf_dir(folder)
+    pages, catalog = read_table(spark, path, "listing_pages"), read_table(spark, path, "complexes")
+    cards = extract.unit_cards(extract.used_sections(pages, catalog))
+    per_day = {(r["url"], r["day_recorded"]): r["n"]
+               for r in cards.groupBy("url", "day_recorded").agg(F.count(F.lit(1)).alias("n")).collect()}
+    vacancy = extract.estimate_vacancy(cards, catalog).collect()
+    assert vacancy and all(per_day[(r["url"], r["day_recorded"])] == r["empty_apartments"] for r in vacancy)
+    copies = {r["url"]: r["n"] for r in catalog.groupBy("url").agg(F.count(F.lit(1)).alias("n")).collect()}
+    kept = extract.with_specs(cards).filter(~is_misparsed_floor(F.col("floor"))).collect()
+    expected = sum(copies[r["url"]] for r in kept)
+    assert snapshot_from_pages(pages, catalog).count() == expected
