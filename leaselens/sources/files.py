@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from leaselens.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS
 from leaselens.session import checkpoint_dir
-from leaselens.sources.snapshots import name_by_position
+from leaselens.sources.snapshots import name_by_position, typed_from_text
 
 DAY = "day_recorded"
 
@@ -55,14 +55,24 @@ def read_day_partitioned(spark: SparkSession, path: str, schema: T.StructType) -
     return spark.read.schema(schema).parquet(path)
 
 
-def read_listings_csv(spark: SparkSession, path: str, with_offer: bool = True) -> DataFrame:
-    """A snapshot CSV with a header, read as text and cast by name; quoted fields may hold
-    newlines and white space is kept exactly. The amenity list is stored as its printed form."""
+def _header_name(name: str) -> str:
+    return name.strip().lower().replace(".", "_").replace(" ", "_")
+
+
+def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A snapshot CSV with a header, read as text and matched to the snapshot columns by
+    header name (trimmed, case-insensitive, ``sq.ft`` as ``sq_ft``), then typed; quoted
+    fields may hold newlines and white space is kept exactly. Columns the file lacks (the
+    offer column of the first generation) are NULL, and so is ``line_no`` when absent."""
     raw = spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False,
                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    cols = [c for c in SNAPSHOT_COLUMNS if with_offer or c != "special_offer"]
-    renamed = raw.toDF(*(["line_no"] if len(raw.columns) == len(cols) + 1 else []) + cols)
-    return _typed(renamed, cols)
+    by_name = {_header_name(c): c for c in raw.columns}
+    cols = [F.col(f"`{by_name['line_no']}`").try_cast("bigint").alias("line_no") if "line_no" in by_name
+            else F.lit(None).cast("bigint").alias("line_no")]
+    for name in SNAPSHOT_COLUMNS:
+        text = F.col(f"`{by_name[name]}`") if name in by_name else F.lit(None).cast("string")
+        cols.append(typed_from_text(text, name).alias(name))
+    return raw.select(*cols)
 
 
 def read_headerless_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -74,14 +84,6 @@ def read_headerless_csv(spark: SparkSession, path: str) -> DataFrame:
     return name_by_position(raw)
 
 
-def _typed(df: DataFrame, cols: list[str]) -> DataFrame:
-    positioned = df.select("line_no", *[F.col(c).alias(f"c{SNAPSHOT_COLUMNS.index(c) + 1:02d}") for c in cols])
-    for i, name in enumerate(SNAPSHOT_COLUMNS, start=1):
-        if name not in cols:
-            positioned = positioned.withColumn(f"c{i:02d}", F.lit(None).cast("string"))
-    return name_by_position(positioned.withColumn("line_no", F.col("line_no").try_cast("bigint")))
-
-
 def write_listings_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write snapshot rows as CSV: the amenity list printed as ``['a', 'b']``, quotes and
     newlines escaped, white space kept."""

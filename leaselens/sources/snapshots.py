@@ -21,34 +21,34 @@ AUTOSAVE_OVERLAP_DAY = dt.date(2022, 1, 7)
 UNIFIED_COLUMNS = SNAPSHOT_COLUMNS + ["line_no", "file_version"]
 
 
+def typed_from_text(text: F.Column, name: str) -> F.Column:
+    """A snapshot column read back from text: numbers cast (NULL if not numeric), the day
+    from ISO text, the amenity list from its printed form; other text kept exactly."""
+    kind = {f.name: f for f in SNAPSHOT_FIELDS}[name].dataType.simpleString()
+    if name == "amenity":
+        return F.when(text.isNotNull(), _amenity_words(text))
+    if name == "day_recorded":
+        return parse_iso_day(text)
+    if kind in ("bigint", "double"):
+        return text.try_cast(kind)
+    return text
+
+
 def name_by_position(headerless: DataFrame, like: list[str] | None = None) -> DataFrame:
     """Give a headerless snapshot (c01..c15 text) the snapshot's column names and types.
 
-    Names are borrowed by position from ``like`` (the snapshot column order); numbers are cast
-    from text (NULL if not numeric), the day from ISO text and the amenity list from its
-    printed form. Text values are kept exactly.
+    Names are borrowed by position from ``like`` (the snapshot column order); values are
+    typed by ``typed_from_text``.
     """
     names = like or SNAPSHOT_COLUMNS
-    fields = {f.name: f for f in SNAPSHOT_FIELDS}
-    cols = [F.col("line_no")]
-    for i, name in enumerate(names, start=1):
-        src = f"c{i:02d}"
-        kind = fields[name].dataType.simpleString()
-        if name == "amenity":
-            expr = F.when(F.col(src).isNotNull(), _amenity_words(src))
-        elif name == "day_recorded":
-            expr = parse_iso_day(src)
-        elif kind in ("bigint", "double"):
-            expr = F.col(src).try_cast(kind)
-        else:
-            expr = F.col(src)
-        cols.append(expr.alias(name))
+    cols = [F.col("line_no")] + [typed_from_text(F.col(f"c{i:02d}"), name).alias(name)
+                                 for i, name in enumerate(names, start=1)]
     return headerless.select(*cols)
 
 
-def _amenity_words(src: str) -> F.Column:
+def _amenity_words(text: F.Column) -> F.Column:
     # Printed lists quote each word with ' unless the word holds a ', then with ".
-    pairs = F.regexp_extract_all(F.col(src), F.lit(r"'([^']*)'|\"([^\"]*)\""), 0)
+    pairs = F.regexp_extract_all(text, F.lit(r"'([^']*)'|\"([^\"]*)\""), 0)
     return F.transform(pairs, lambda w: F.substring(w, F.lit(2), F.length(w) - 2))
 
 

@@ -52,3 +52,12 @@ def test_replace_days_keeps_other_days(spark, scratch_dir):
     stored = spark.read.parquet(path)
     assert stored.count() == 2
     assert {r["day_recorded"]: r["beds"] for r in stored.collect()} == {dt.date(2022, 1, 5): 1, dt.date(2022, 1, 6): 1}
+
+
+def test_csv_without_offer_or_line_numbers(spark, scratch_dir):
+    df = spark.createDataFrame(ROWS, COLUMNS).drop("special_offer")
+    path = os.path.join(scratch_dir, "first_generation")
+    write_listings_csv(df, path, header=True)
+    back = read_listings_csv(spark, path)
+    assert back.filter("special_offer IS NOT NULL OR line_no IS NOT NULL").count() == 0
+    assert spark_rows(back.drop("special_offer", "line_no")) == spark_rows(df)
