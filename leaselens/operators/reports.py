@@ -382,3 +382,23 @@ def listing_turnover(curated: DataFrame) -> DataFrame:
             F.when(first, F.lit(None)).otherwise(F.coalesce("gone_units", F.lit(0))).cast("bigint").alias("gone_units"),
         )
     )
+
+
+def offer_price_effect(curated: DataFrame) -> DataFrame:
+    """Per complex: rows with and without a promotional offer, the mean listed price and
+    mean effective monthly cost of each, and the mean monthly saving the offers imply
+    (listed minus effective, over rows with an offer). One grouped aggregation."""
+    with_offer = F.col("special_offer").isNotNull()
+    return (
+        curated.filter(F.col("url").isNotNull())
+        .groupBy("url")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count(F.when(with_offer, 1)).alias("with_offer"),
+            F.avg(F.when(with_offer, F.col("price"))).alias("avg_price_with_offer"),
+            F.avg(F.when(~with_offer, F.col("price"))).alias("avg_price_without_offer"),
+            F.avg(F.when(with_offer, F.col("true_monthly_cost"))).alias("avg_cost_with_offer"),
+            F.avg(F.when(~with_offer, F.col("true_monthly_cost"))).alias("avg_cost_without_offer"),
+            F.avg(F.when(with_offer, F.col("price") - F.col("true_monthly_cost"))).alias("avg_monthly_saving"),
+        )
+    )

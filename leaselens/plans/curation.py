@@ -235,3 +235,8 @@ def weekday_price_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_turnover_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units newly listed and units gone per complex and collection day."""
     return reports.listing_turnover(curated_history(spark, data_dir))
+
+
+def offer_price_effect_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether offers lower the real monthly cost, per complex."""
+    return reports.offer_price_effect(curated_history(spark, data_dir))

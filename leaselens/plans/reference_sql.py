@@ -406,6 +406,15 @@ SELECT d.url, d.day_recorded, d.prev_day,
                            AND p.unique_id = q.unique_id)) END AS gone_units
 FROM days d""".replace("\n, present", ", present", 1))
 
+OFFER_PRICE_EFFECT_SQL = _with(CURATED_CTES, """
+SELECT url, count(*) AS listings, count(special_offer) AS with_offer,
+       avg(CASE WHEN special_offer IS NOT NULL THEN price END) AS avg_price_with_offer,
+       avg(CASE WHEN special_offer IS NULL THEN price END) AS avg_price_without_offer,
+       avg(CASE WHEN special_offer IS NOT NULL THEN true_monthly_cost END) AS avg_cost_with_offer,
+       avg(CASE WHEN special_offer IS NULL THEN true_monthly_cost END) AS avg_cost_without_offer,
+       avg(CASE WHEN special_offer IS NOT NULL THEN price - true_monthly_cost END) AS avg_monthly_saving
+FROM curated WHERE url IS NOT NULL GROUP BY url""")
+
 # Query name -> reference SQL, for the tests.
 HISTORY_REFERENCE_SQL = {
     "unify_snapshot_generations": UNIFY_SNAPSHOT_GENERATIONS_SQL,
@@ -443,6 +452,7 @@ HISTORY_REFERENCE_SQL = {
     "unit_id_variants": UNIT_ID_VARIANTS_SQL,
     "weekday_price_index": WEEKDAY_PRICE_INDEX_SQL,
     "listing_turnover": LISTING_TURNOVER_SQL,
+    "offer_price_effect": OFFER_PRICE_EFFECT_SQL,
 }
 
 # Reference SQL of queries defined outside the curation plan, by query name.
