@@ -187,6 +187,9 @@ def standardize_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_rent_network(spark: SparkSession, data_dir: str, cfg: network.NetworkConfig | None = None,
                      model_dir: str | None = None):
+    """Train the rent network, score the held-out units and report their mean absolute error
+    against predicting the training median; weights and metrics are saved under
+    ``model_dir`` (default: the shared checkpoint folder)."""
     cfg = cfg or network.NetworkConfig()
     split, names = _network_rows(spark, data_dir)
     _, mean, std = _standardization(split, names)
@@ -201,10 +204,19 @@ def fit_rent_network(spark: SparkSession, data_dir: str, cfg: network.NetworkCon
     model_dir = model_dir or checkpoint_dir(spark)
     net = network.train_network(rows, cfg, names, mean, std, label_mean, label_std, model_dir)
     held_out = split.filter(~F.col("in_train")).select("unique_id", F.col("label").alias("actual"), x.alias("x"))
-    scored = network.predict(net, held_out).select(
-        "unique_id", "actual", "prediction", (F.col("prediction") - F.col("actual")).alias("residual"))
-    median = split.filter(F.col("in_train")).agg(F.percentile("label", 0.5).alias("m")).first()["m"]
-    return net, scored, median
+    scored = materialize(network.predict(net, held_out).select(
+        "unique_id", "actual", "prediction", (F.col("prediction") - F.col("actual")).alias("residual")))
+    # The baseline predicts the training median for every row (a bounded quantile sketch).
+    median = split.filter(F.col("in_train")).agg(F.percentile_approx("label", 0.5, 10000).alias("m")).first()["m"]
+    metrics = scored.agg(
+        F.count(F.lit(1)).alias("held_out_rows"),
+        F.avg(F.abs("residual")).alias("held_out_mae"),
+        F.avg(F.abs(F.col("actual") - F.lit(median))).alias("median_baseline_mae"),
+    ).first().asDict()
+    if net.model_path:
+        spark.createDataFrame([metrics], "held_out_rows bigint, held_out_mae double, median_baseline_mae double") \
+            .coalesce(1).write.mode("errorifexists").parquet(net.model_path + "-metrics")
+    return net, scored, metrics
 
 
 def neural_rent_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
