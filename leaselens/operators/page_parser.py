@@ -42,33 +42,47 @@ _POPOVER = re.compile(r"""\spopover\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""",
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "raw_start", "start", "end", "children")
+    """An element with its source span; attributes are parsed from the tag text on first use."""
 
-    def __init__(self, tag: str, attrs: dict, raw_start: str, start: int):
+    __slots__ = ("tag", "_attrs", "raw_start", "start", "end", "children", "elements")
+
+    def __init__(self, tag: str, attrs, raw_start: str, start: int):
         self.tag = tag
-        self.attrs = attrs
+        self._attrs = attrs  # a dict, or the start tag's attribute text until first use
         self.raw_start = raw_start
         self.start = start
         self.end = -1
-        self.children: list = []
+        self.children: list = []  # text and elements, in order
+        self.elements: list = []  # elements only
+
+    @property
+    def attrs(self) -> dict:
+        if isinstance(self._attrs, str):
+            self._attrs = _attributes(self._attrs) if self._attrs.strip() else {}
+        return self._attrs
+
+    def add(self, node: "Element") -> None:
+        self.children.append(node)
+        self.elements.append(node)
 
     def iter(self):
         """This element's descendants in document order."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Element)]))
+        stack = self.elements[::-1]
         while stack:
             node = stack.pop()
             yield node
-            stack.extend(reversed([c for c in node.children if isinstance(c, Element)]))
+            if node.elements:
+                stack.extend(node.elements[::-1])
 
     def text(self) -> str:
         parts: list[str] = []
-        stack = list(reversed(self.children))
+        stack = self.children[::-1]
         while stack:
             node = stack.pop()
             if isinstance(node, str):
                 parts.append(node)
             else:
-                stack.extend(reversed(node.children))
+                stack.extend(node.children[::-1])
         return "".join(parts)
 
     def has_class(self, wanted: str) -> bool:
@@ -134,8 +148,8 @@ def parse_tree(html: str) -> Element:
                     break
             continue
         attr_text = m.group(3)
-        node = Element(tag, _attributes(attr_text) if attr_text.strip() else {}, m.group(0), start)
-        stack[-1].children.append(node)
+        node = Element(tag, attr_text, m.group(0), start)
+        stack[-1].add(node)
         if tag in VOID_TAGS or attr_text.rstrip().endswith("/"):
             node.end = pos
         elif tag in RAW_TEXT_TAGS:
@@ -187,6 +201,8 @@ def page_sections(html: str | None, section_types=DEFAULT_SECTION_TYPES) -> list
     wanted = {SECTION_ID.format(j): j for j in section_types}
     found: dict[int, Element] = {}
     for node in root.iter():
+        if "bedroom-type-" not in node.raw_start:
+            continue
         j = wanted.get(node.attrs.get("id"))
         if j is not None and j not in found:
             found[j] = node

@@ -26,7 +26,7 @@ class _TreeBuilder(HTMLParser):
         for k, v in attrs:
             first.setdefault(k, v)
         node = Element(tag, first, self.get_starttag_text() or "", self._offset())
-        self.stack[-1].children.append(node)
+        self.stack[-1].add(node)
         return node
 
     def handle_starttag(self, tag, attrs):
