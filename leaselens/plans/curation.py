@@ -8,7 +8,6 @@ lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leaselens.operators import history, offers, reports
 from leaselens.sources.catalog import load_complex_catalog, read_catalog

@@ -61,3 +61,20 @@ def test_csv_without_offer_or_line_numbers(spark, scratch_dir):
     back = read_listings_csv(spark, path)
     assert back.filter("special_offer IS NOT NULL OR line_no IS NOT NULL").count() == 0
     assert spark_rows(back.drop("special_offer", "line_no")) == spark_rows(df)
+
+
+def test_catalog_csv_with_spaced_headers(spark, scratch_dir):
+    from leaselens.sources.catalog import read_catalog_csv
+
+    # A made-up catalog file: a header with a trailing space and spaces after delimiters.
+    path = os.path.join(scratch_dir, "catalog.csv")
+    with open(path, "w") as f:
+        f.write("URL ,Units, Apartment Name, City, Address\n")
+        f.write("https://rent.example/a, 200, Complex A, Washington DC, 1 A St\n")
+        f.write("https://rent.example/b,,Complex B  ,Boston,\"2 B St, Unit 1\"\n")
+    rows = {r["url"]: r for r in read_catalog_csv(spark, path).collect()}
+    assert rows["https://rent.example/a"]["units"] == 200
+    assert rows["https://rent.example/a"]["apartment_name"] == "Complex A"
+    assert rows["https://rent.example/b"]["units"] is None
+    assert rows["https://rent.example/b"]["apartment_name"] == "Complex B  "
+    assert rows["https://rent.example/b"]["address"] == "2 B St, Unit 1"
