@@ -23,16 +23,6 @@ def words(col: Column | str) -> Column:
     return F.regexp_extract_all(_col(col), F.lit(r"(?U)(\S+)"), 1)
 
 
-def to_bigint(col: Column | str) -> Column:
-    """Text to bigint, NULL when it is not an integer."""
-    return _col(col).try_cast("bigint")
-
-
-def to_double(col: Column | str) -> Column:
-    """Text to double, NULL when it is not a number."""
-    return _col(col).try_cast("double")
-
-
 def clean_price(col: Column | str) -> Column:
     """Listed rent as a whole number.
 

@@ -41,16 +41,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return path
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    path = checkpoint_dir(spark)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that cut lineage or keep streaming state "
-            "need a shared folder named there"
-        )
-    return path
-
-
 def materialize(df):
     """Keep a result that several branches of a job read: written to the shared folder in
     ``spark.checkpoint.dir`` when one is set (the lineage is cut, so a lost executor re-reads

@@ -43,7 +43,3 @@ def load_complex_catalog(catalog: DataFrame) -> DataFrame:
         (F.col("units").isNotNull() & (F.col("units") > 0)).alias("units_usable"),
     )
 
-
-def repeated_catalog_urls(catalog: DataFrame) -> DataFrame:
-    """Urls listed more than once, with their count."""
-    return catalog.groupBy("url").agg(F.count(F.lit(1)).alias("url_count")).filter(F.col("url_count") > 1)

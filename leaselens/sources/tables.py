@@ -18,15 +18,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     DataFrame bound to its declared schema. Column pruning and filters reach the Parquet scan."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
-
-class RentalTables:
-    """Lazy accessors for the tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)
