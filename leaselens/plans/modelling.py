@@ -161,7 +161,9 @@ def representative_row_per_unit_query(spark: SparkSession, data_dir: str, by: st
 def _network_rows(spark: SparkSession, data_dir: str):
     """Design rows of each unit's representative row (levels from the whole design matrix),
     split 80/20 with seed 0."""
-    curated = materialize(curated_history(spark, data_dir))
+    # Two passes over the history (levels, then one row per unit); only the per-unit rows,
+    # a small fraction of the history, are kept for the passes that follow.
+    curated = curated_history(spark, data_dir)
     levels = feat.find_levels(feat.complete_rows(curated))
     reps = feat.representative_row_per_unit(curated, "min_price")
     wide, _ = feat.design_rows(reps, levels)
