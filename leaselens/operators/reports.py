@@ -402,3 +402,19 @@ def offer_price_effect(curated: DataFrame) -> DataFrame:
             F.avg(F.when(with_offer, F.col("price") - F.col("true_monthly_cost"))).alias("avg_monthly_saving"),
         )
     )
+
+
+def unit_offer_pass_through(curated: DataFrame) -> DataFrame:
+    """Per unit seen both with and without an offer: rows of each kind and the mean listed
+    price and effective monthly cost of each, so an offer's effect is read on the same unit
+    rather than across a changing mix of units. One grouped aggregation by unit."""
+    with_offer = F.col("special_offer").isNotNull()
+    per_unit = curated.filter(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(
+        F.count(F.when(with_offer, 1)).alias("rows_with_offer"),
+        F.count(F.when(~with_offer, 1)).alias("rows_without_offer"),
+        F.avg(F.when(with_offer, F.col("price"))).alias("avg_price_with_offer"),
+        F.avg(F.when(~with_offer, F.col("price"))).alias("avg_price_without_offer"),
+        F.avg(F.when(with_offer, F.col("true_monthly_cost"))).alias("avg_cost_with_offer"),
+        F.avg(F.when(~with_offer, F.col("true_monthly_cost"))).alias("avg_cost_without_offer"),
+    )
+    return per_unit.filter((F.col("rows_with_offer") > 0) & (F.col("rows_without_offer") > 0))

@@ -239,3 +239,8 @@ def listing_turnover_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_price_effect_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether offers lower the real monthly cost, per complex."""
     return reports.offer_price_effect(curated_history(spark, data_dir))
+
+
+def unit_offer_pass_through_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed and effective cost of the same unit with and without an offer."""
+    return reports.unit_offer_pass_through(curated_history(spark, data_dir))

@@ -415,6 +415,18 @@ SELECT url, count(*) AS listings, count(special_offer) AS with_offer,
        avg(CASE WHEN special_offer IS NOT NULL THEN price - true_monthly_cost END) AS avg_monthly_saving
 FROM curated WHERE url IS NOT NULL GROUP BY url""")
 
+UNIT_OFFER_PASS_THROUGH_SQL = _with(CURATED_CTES, """
+SELECT * FROM (
+  SELECT unique_id,
+         count(special_offer) AS rows_with_offer,
+         count(*) FILTER (WHERE special_offer IS NULL) AS rows_without_offer,
+         avg(CASE WHEN special_offer IS NOT NULL THEN price END) AS avg_price_with_offer,
+         avg(CASE WHEN special_offer IS NULL THEN price END) AS avg_price_without_offer,
+         avg(CASE WHEN special_offer IS NOT NULL THEN true_monthly_cost END) AS avg_cost_with_offer,
+         avg(CASE WHEN special_offer IS NULL THEN true_monthly_cost END) AS avg_cost_without_offer
+  FROM curated WHERE unique_id IS NOT NULL GROUP BY unique_id)
+WHERE rows_with_offer > 0 AND rows_without_offer > 0""")
+
 # Query name -> reference SQL, for the tests.
 HISTORY_REFERENCE_SQL = {
     "unify_snapshot_generations": UNIFY_SNAPSHOT_GENERATIONS_SQL,
@@ -453,6 +465,7 @@ HISTORY_REFERENCE_SQL = {
     "weekday_price_index": WEEKDAY_PRICE_INDEX_SQL,
     "listing_turnover": LISTING_TURNOVER_SQL,
     "offer_price_effect": OFFER_PRICE_EFFECT_SQL,
+    "unit_offer_pass_through": UNIT_OFFER_PASS_THROUGH_SQL,
 }
 
 # Reference SQL of queries defined outside the curation plan, by query name.
