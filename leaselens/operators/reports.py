@@ -418,3 +418,21 @@ def unit_offer_pass_through(curated: DataFrame) -> DataFrame:
         F.avg(F.when(~with_offer, F.col("true_monthly_cost"))).alias("avg_cost_without_offer"),
     )
     return per_unit.filter((F.col("rows_with_offer") > 0) & (F.col("rows_without_offer") > 0))
+
+
+def price_cut_lead_time(curated: DataFrame) -> DataFrame:
+    """Per unit whose price was ever cut: the number of cuts, the day of its last cut (a
+    price below the unit's previous observation), its last listed day and the days between,
+    a view of how soon a cut precedes a lease. Observation order is the history's
+    (day, url, file_version, line_no); the previous price comes from the balanced two-level
+    pass, so no unit's rows meet in one task."""
+    ordered = previous_and_position(curated, "unique_id", "day_recorded", OBSERVATION_ORDER[1:], "price",
+                                    prev_name="prev_price")
+    cut = F.col("price") < F.col("prev_price")
+    per_unit = ordered.groupBy("unique_id").agg(
+        F.count(F.when(cut, 1)).alias("price_cuts"),
+        F.max(F.when(cut, F.col("day_recorded"))).alias("last_cut_day"),
+        F.max("day_recorded").alias("last_listed_day"),
+    )
+    return per_unit.filter(F.col("price_cuts") > 0).withColumn(
+        "days_listed_after_cut", F.datediff("last_listed_day", "last_cut_day"))

@@ -244,3 +244,8 @@ def offer_price_effect_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_offer_pass_through_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed and effective cost of the same unit with and without an offer."""
     return reports.unit_offer_pass_through(curated_history(spark, data_dir))
+
+
+def price_cut_lead_time_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit: its last price cut and how long it stayed listed afterwards."""
+    return reports.price_cut_lead_time(curated_history(spark, data_dir))

@@ -427,6 +427,18 @@ SELECT * FROM (
   FROM curated WHERE unique_id IS NOT NULL GROUP BY unique_id)
 WHERE rows_with_offer > 0 AND rows_without_offer > 0""")
 
+PRICE_CUT_LEAD_TIME_SQL = _with(CURATED_CTES, f"""
+, ordered AS (SELECT unique_id, day_recorded, price,
+                     lag(price) OVER (PARTITION BY unique_id ORDER BY {OBS_ORDER_SQL}) AS prev_price
+              FROM curated)
+SELECT unique_id, price_cuts, last_cut_day, last_listed_day,
+       CAST(last_listed_day - last_cut_day AS INTEGER) AS days_listed_after_cut
+FROM (SELECT unique_id, count(*) FILTER (WHERE price < prev_price) AS price_cuts,
+             max(CASE WHEN price < prev_price THEN day_recorded END) AS last_cut_day,
+             max(day_recorded) AS last_listed_day
+      FROM ordered GROUP BY unique_id)
+WHERE price_cuts > 0""".replace("\n, ordered", ", ordered", 1))
+
 # Query name -> reference SQL, for the tests.
 HISTORY_REFERENCE_SQL = {
     "unify_snapshot_generations": UNIFY_SNAPSHOT_GENERATIONS_SQL,
@@ -466,6 +478,7 @@ HISTORY_REFERENCE_SQL = {
     "listing_turnover": LISTING_TURNOVER_SQL,
     "offer_price_effect": OFFER_PRICE_EFFECT_SQL,
     "unit_offer_pass_through": UNIT_OFFER_PASS_THROUGH_SQL,
+    "price_cut_lead_time": PRICE_CUT_LEAD_TIME_SQL,
 }
 
 # Reference SQL of queries defined outside the curation plan, by query name.
