@@ -436,3 +436,30 @@ def price_cut_lead_time(curated: DataFrame) -> DataFrame:
     )
     return per_unit.filter(F.col("price_cuts") > 0).withColumn(
         "days_listed_after_cut", F.datediff("last_listed_day", "last_cut_day"))
+
+
+def unit_relisting(curated: DataFrame) -> DataFrame:
+    """Each return of a unit to the listings after at least one day away: the last day it
+    was seen before, the day it came back, the days away, and its last price before and
+    first price after (in observation order). Built on a (unit, day) aggregate, so the
+    window runs over at most one row per unit and calendar day."""
+    order = F.struct(*[F.col(c) for c in OBSERVATION_ORDER[1:]])
+    per_day = (
+        curated.filter(F.col("unique_id").isNotNull() & F.col("day_recorded").isNotNull())
+        .groupBy("unique_id", "day_recorded")
+        .agg(F.min_by("price", order).alias("first_price"), F.max_by("price", order).alias("last_price"))
+    )
+    days = Window.partitionBy("unique_id").orderBy("day_recorded")
+    with_prev = per_day.select(
+        "unique_id", "day_recorded", "first_price",
+        F.lag("day_recorded").over(days).alias("prev_day"),
+        F.lag("last_price").over(days).alias("prev_last_price"),
+    )
+    return with_prev.filter(F.datediff("day_recorded", "prev_day") > 1).select(
+        "unique_id",
+        F.col("prev_day").alias("left_after"),
+        F.col("day_recorded").alias("back_on"),
+        (F.datediff("day_recorded", "prev_day") - 1).alias("days_away"),
+        F.col("prev_last_price").alias("price_before"),
+        F.col("first_price").alias("price_after"),
+    )

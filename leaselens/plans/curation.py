@@ -249,3 +249,8 @@ def unit_offer_pass_through_query(spark: SparkSession, data_dir: str) -> DataFra
 def price_cut_lead_time_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit: its last price cut and how long it stayed listed afterwards."""
     return reports.price_cut_lead_time(curated_history(spark, data_dir))
+
+
+def unit_relisting_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units that leave the listings and come back, with the gap and the prices around it."""
+    return reports.unit_relisting(curated_history(spark, data_dir))

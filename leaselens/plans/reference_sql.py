@@ -439,6 +439,24 @@ FROM (SELECT unique_id, count(*) FILTER (WHERE price < prev_price) AS price_cuts
       FROM ordered GROUP BY unique_id)
 WHERE price_cuts > 0""".replace("\n, ordered", ", ordered", 1))
 
+UNIT_RELISTING_SQL = _with(CURATED_CTES, f"""
+, ranked AS (SELECT unique_id, day_recorded, price,
+                    row_number() OVER (PARTITION BY unique_id, day_recorded ORDER BY {OBS_ORDER_SQL}) AS first_rank,
+                    row_number() OVER (PARTITION BY unique_id, day_recorded
+                                       ORDER BY {OBS_ORDER_SQL.replace('NULLS FIRST', 'DESC NULLS LAST')}) AS last_rank
+             FROM curated WHERE unique_id IS NOT NULL AND day_recorded IS NOT NULL),
+per_day AS (SELECT unique_id, day_recorded,
+                   max(CASE WHEN first_rank = 1 THEN price END) AS first_price,
+                   max(CASE WHEN last_rank = 1 THEN price END) AS last_price
+            FROM ranked GROUP BY unique_id, day_recorded),
+with_prev AS (SELECT *, lag(day_recorded) OVER (PARTITION BY unique_id ORDER BY day_recorded) AS prev_day,
+                        lag(last_price) OVER (PARTITION BY unique_id ORDER BY day_recorded) AS prev_last_price
+              FROM per_day)
+SELECT unique_id, prev_day AS left_after, day_recorded AS back_on,
+       CAST(day_recorded - prev_day - 1 AS INTEGER) AS days_away,
+       prev_last_price AS price_before, first_price AS price_after
+FROM with_prev WHERE day_recorded - prev_day > 1""".replace("\n, ranked", ", ranked", 1))
+
 # Query name -> reference SQL, for the tests.
 HISTORY_REFERENCE_SQL = {
     "unify_snapshot_generations": UNIFY_SNAPSHOT_GENERATIONS_SQL,
@@ -479,6 +497,7 @@ HISTORY_REFERENCE_SQL = {
     "offer_price_effect": OFFER_PRICE_EFFECT_SQL,
     "unit_offer_pass_through": UNIT_OFFER_PASS_THROUGH_SQL,
     "price_cut_lead_time": PRICE_CUT_LEAD_TIME_SQL,
+    "unit_relisting": UNIT_RELISTING_SQL,
 }
 
 # Reference SQL of queries defined outside the curation plan, by query name.
