@@ -1,0 +1,19 @@
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+
+from leaselens.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    scratch = tempfile.mkdtemp(prefix="corpus-tests-")
+    session = build_session("local[4]", 4, "corpus-tests",
+                            extra_conf={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+                                        "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
