@@ -64,6 +64,9 @@ def light_limit() -> int:
 
 LIGHT = light_limit()
 
+# Documents without an id are told apart by their text.
+DOC = "coalesce(doc_id, xxhash64(text)) AS doc"
+
 
 def shingle_sets(text: pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of every text. A text with fewer words has one
@@ -89,10 +92,10 @@ def described_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in parts(batches, "text"):
         sets = shingle_sets(batch["text"])
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+            [batch["doc_id"], batch["doc"], pa.array([len(s) for s in sets], pa.int64()),
              signed(np.array([set_id(s) for s in sets], np.uint64)),
              pa.array([s.view(np.int64) if 0 < len(s) <= LIGHT else None for s in sets], pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_id", "light"])
+            ["doc_id", "doc", "n_shingles", "set_id", "light"])
 
 
 def searched_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,22 +149,26 @@ def light_links(sets: DataFrame) -> DataFrame:
         "set_id != first.set_id AND 7 * shared >= 3 * (n + first.n)").selectExpr("first.set_id AS a", "set_id AS b")
 
 
-def heavy_links(documents: DataFrame) -> DataFrame:
-    """Links with at least one heavy set, complete up to the groups that they form."""
-    docs = documents.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc"), "text")
+def heavy_links(documents: DataFrame, first_docs: DataFrame) -> DataFrame:
+    """Links with at least one heavy set, complete up to the groups that they form.
+
+    ``first_docs(doc)`` names one document for each distinct set; copies are not searched.
+    """
+    # Both joins read this one shuffle of the texts.
+    docs = documents.selectExpr(DOC, "text").repartition("doc")
     found = (
-        docs.mapInArrow(searched_rows, "doc long, shingle long, known boolean")
+        docs.join(first_docs, "doc", "left_semi").mapInArrow(searched_rows, "doc long, shingle long, known boolean")
         .withColumn("n", F.count("*").over(Window.partitionBy("shingle")))
         .filter("known OR n > 1").groupBy("doc").agg(F.count("*").alias("n_found")))
     sets = shared_checkpoint(
-        docs.join(found, "doc").select("text", "n_found").mapInArrow(promising_rows, "set_id long, n int, shingles array<long>")
-        .dropDuplicates(["set_id"]))
+        docs.join(found, "doc").dropDuplicates(["doc", "text"])
+        .mapInArrow(promising_rows, "set_id long, n int, shingles array<long>"))
 
     # Of each set, the shingles that other sets have too, the rarest first.
-    shingles = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
+    shingles = sets.select("set_id", F.explode("shingles").alias("shingle"))
     frequent = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
-    shared = shingles.join(frequent, "shingle").groupBy("set_id", "n").agg(
-        F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
+    shared = shingles.join(frequent, "shingle").groupBy("set_id").agg(
+        F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("shared")).join(sets.select("set_id", "n"), "set_id")
     lists = shared_checkpoint(
         shared.withColumn("n_shared", F.size("shared")).filter("4 * n_shared >= 3 * n").select(
             "set_id", "n", "n_shared",
@@ -199,14 +206,14 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     linked like others and never name a group; a group of such rows only has a null id. Each of
     several rows with one id is judged by its own text. Other columns are ignored.
     """
-    described = shared_checkpoint(documents.select("doc_id", "text").mapInArrow(
-        described_rows, "doc_id long, n_shingles long, set_id long, light array<long>"))
+    described = shared_checkpoint(documents.selectExpr("doc_id", DOC, "text").mapInArrow(
+        described_rows, "doc_id long, doc long, n_shingles long, set_id long, light array<long>"))
     sets = described.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_doc"), F.any_value("light").alias("light"))
-    groups = connected_components(light_links(sets).union(heavy_links(documents)))
-    named = sets.select("set_id", "first_doc").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        F.min("doc_id").alias("first_id"), F.min("doc").alias("doc"), F.any_value("light").alias("light"))
+    groups = connected_components(light_links(sets).union(heavy_links(documents, sets.select("doc"))))
+    named = sets.select("set_id", "first_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
-    smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     set_group = named.join(smallest, "component").select("set_id", "component_id")
     return described.join(set_group, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))

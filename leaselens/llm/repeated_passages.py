@@ -7,9 +7,9 @@ Windows are found by difference-cover anchors. Positions are taken modulo 13, an
 with a remainder in {0, 1, 3, 9} carry an anchor: the hash of the 8 words that start there. Any
 two remainders can be moved into that set by one common step below 13, so two equal windows of
 20 words always share an aligned anchor, though fewer than a third of all positions are hashed.
-Only the windows around repeated anchors are then compared in full, by a 128-bit hash.
+Only the windows around repeated anchors are then compared in full, by a 96-bit hash.
 
-Both comparisons settle repeats inside a batch before the shuffle and send one row on, so a
+Of texts that are equal as a whole, only the first is searched. Both comparisons settle repeats inside a batch before the shuffle and send one row on, so a
 passage in a third of all documents does not gather in one task.
 """
 
@@ -43,7 +43,8 @@ def _positions(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors of every text; ``known`` marks those already seen twice in the batch."""
+    """The anchors of every text. Those seen twice in the batch need no further search; their
+    places are written as ``-1 - place``."""
     for batch in parts(batches, "text"):
         words, bounds = hashed_words(batch["text"])
         text, place = _positions(bounds)
@@ -58,13 +59,13 @@ def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc, text_key = (batch[c].to_numpy(zero_copy_only=False)[text[at]] for c in ("doc", "text_key"))
         yield pa.RecordBatch.from_arrays(
             [pa.array(doc), pa.array(text_key), signed(spread_known(key, later, text_key)),
-             pa.array(place[at].astype(np.int32)), pa.array(known)],
-            ["doc", "text_key", "anchor", "place", "known"])
+             pa.array(np.where(known, ~place[at], place[at]).astype(np.int32))],
+            ["doc", "text_key", "anchor", "place"])
 
 
 def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows that hold a repeated anchor; ``later`` marks those that occur earlier in
-    the batch."""
+    """The windows that hold a repeated anchor. Those that occur earlier in the batch have
+    their places written as ``-1 - place``."""
     for batch in parts(batches, "text"):
         words, bounds = hashed_words(batch["text"])
         places = batch["places"]
@@ -76,6 +77,7 @@ def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = window_starts(bounds, WINDOW_WORDS)
         at = at[np.cumsum(near)[at] > 0]
         key, check = (range_hashes(words, at, at + WINDOW_WORDS, p) for p in WINDOW_POWERS)
+        check = check.astype(np.uint32).view(np.int32)
         text, place = _positions(bounds)
         place = place[at].astype(np.int32)
         doc, text_key = (batch[c].to_numpy(zero_copy_only=False)[text[at]] for c in ("doc", "text_key"))
@@ -86,19 +88,22 @@ def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         later = np.zeros(len(at), bool)
         later[order] = (doc[order] != doc[first]) | (text_key[order] != text_key[first]) | (place[order] != place[first])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc), pa.array(text_key), signed(spread_known(key, later, text_key)), signed(check),
-             pa.array(place), pa.array(later)],
-            ["doc", "text_key", "window", "check", "place", "later"])
+            [pa.array(doc), pa.array(text_key), signed(spread_known(key, later, text_key)), pa.array(check),
+             pa.array(np.where(later, ~place, place))],
+            ["doc", "text_key", "window", "check", "place"])
 
 
 def kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words left of every text, joined by one space."""
+    """The words left of every text, joined by one space. ``first`` is null for later copies of
+    a whole text, of which no window is left."""
     for batch in parts(batches, "text"):
         n_words, n_removed, kept = [], [], []
-        for text, places in zip(batch["text"].cast(pa.binary()), batch["places"]):
+        for text, first, places in zip(batch["text"].cast(pa.binary()), batch["first"], batch["places"]):
             words = (text.as_py() or b"").split()
             n_words.append(len(words))
-            if places.is_valid:
+            if not first.is_valid and len(words) >= WINDOW_WORDS:
+                words = []
+            elif places.is_valid:
                 keep = np.zeros(len(words) + 1, np.int32)
                 starts = np.unique(places.values.to_numpy(zero_copy_only=False))
                 keep[starts] += 1
@@ -116,30 +121,37 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_text`` of every row of ``documents(doc_id, text)``.
 
     A null text has no words. Rows without an id come after all others. Repeated rows are one
-    document: they get equal results. Rows with one id and different texts are ordered by a
-    hash of the text. Other columns are ignored.
+    document: they get equal results. Rows with one id and different texts are told apart by a
+    hash of the text: 16 bits of it where there is an id, which keeps the shuffled rows short.
+    Other columns are ignored.
     """
+    text_hash = F.xxhash64("text")
     docs = documents.select(
-        "doc_id", "text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), F.xxhash64("text").alias("text_key"))
-    # Both joins below read this one shuffle of the texts.
+        "doc_id", "text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"),
+        F.when(F.col("doc_id").isNull(), text_hash).otherwise(text_hash.bitwiseAND(0xFFFF)).alias("text_key"))
+    # All three joins below read this one shuffle of the texts, so they must take the same columns.
     by_row = docs.repartition("doc", "text_key")
+    row = ["doc", "text_key"]
+    place = F.expr("IF(place < 0, -1 - place, place)")
 
-    anchors = docs.select("doc", "text_key", "text").mapInArrow(
-        anchor_rows, f"{ROW}, anchor long, place int, known boolean")
+    # Later copies of a whole text need no search.
+    first_copies = docs.groupBy(F.md5("text")).agg(F.min(F.struct(*row)).alias("row")).select("row.*")
+
+    anchors = by_row.join(first_copies, row, "left_semi").mapInArrow(anchor_rows, f"{ROW}, anchor long, place int")
     repeated = (
         anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
-        .filter("known OR n > 1")
-        .groupBy("doc", "text_key").agg(F.collect_list("place").alias("places")))
+        .filter("place < 0 OR n > 1")
+        .groupBy(row).agg(F.collect_list(place).alias("places")))
 
-    windows = by_row.join(repeated, ["doc", "text_key"]).select("doc", "text_key", "text", "places").mapInArrow(
-        window_rows, f"{ROW}, window long, check long, place int, later boolean")
+    windows = by_row.join(repeated, row).mapInArrow(window_rows, f"{ROW}, window long, check int, place int")
     order = Window.partitionBy("window", "check").orderBy("doc", "text_key", "place")
     removed = (
         windows.withColumn("rank", F.rank().over(order))
-        .filter("later OR rank > 1")
-        .groupBy("doc", "text_key").agg(F.collect_list("place").alias("places")))
+        .filter("place < 0 OR rank > 1")
+        .groupBy(row).agg(F.collect_list(place).alias("places")))
 
-    return by_row.join(removed, ["doc", "text_key"], "left").select("doc_id", "text", "places").mapInArrow(
+    found = first_copies.withColumn("first", F.lit(True)).join(removed, row, "left")
+    return by_row.join(found, row, "left").mapInArrow(
         kept_rows, "doc_id long, n_words long, n_removed long, kept_text string")
 
 

@@ -128,3 +128,8 @@ def spread_known(keys: np.ndarray, known: np.ndarray, seed: np.ndarray) -> np.nd
 def signed(x: np.ndarray) -> pa.Array:
     """64-bit hashes as Spark's signed longs."""
     return pa.array(x.view(np.int64))
+
+
+def with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    """The batch with new values in one column."""
+    return batch.set_column(batch.schema.get_field_index(name), batch.schema.field(name), values)
