@@ -65,7 +65,7 @@ def light_limit() -> int:
 LIGHT = light_limit()
 
 # Documents without an id are told apart by their text.
-DOC = "coalesce(doc_id, xxhash64(text)) AS doc"
+DOC = "coalesce(doc_id, xxhash64(text))"
 
 
 def shingle_sets(text: pa.Array) -> list[np.ndarray]:
@@ -92,10 +92,10 @@ def described_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in parts(batches, "text"):
         sets = shingle_sets(batch["text"])
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["doc"], pa.array([len(s) for s in sets], pa.int64()),
+            [*batch.columns[:3], pa.array([len(s) for s in sets], pa.int64()),
              signed(np.array([set_id(s) for s in sets], np.uint64)),
              pa.array([s.view(np.int64) if 0 < len(s) <= LIGHT else None for s in sets], pa.list_(pa.int64()))],
-            ["doc_id", "doc", "n_shingles", "set_id", "light"])
+            ["doc_id", "doc", "text_key", "n_shingles", "set_id", "light"])
 
 
 def searched_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +155,7 @@ def heavy_links(documents: DataFrame, first_docs: DataFrame) -> DataFrame:
     ``first_docs(doc)`` names one document for each distinct set; copies are not searched.
     """
     # Both joins read this one shuffle of the texts.
-    docs = documents.selectExpr(DOC, "text").repartition("doc")
+    docs = documents.selectExpr(f"{DOC} AS doc", "text").repartition("doc")
     found = (
         docs.join(first_docs, "doc", "left_semi").mapInArrow(searched_rows, "doc long, shingle long, known boolean")
         .withColumn("n", F.count("*").over(Window.partitionBy("shingle")))
@@ -206,17 +206,34 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     linked like others and never name a group; a group of such rows only has a null id. Each of
     several rows with one id is judged by its own text. Other columns are ignored.
     """
-    described = shared_checkpoint(documents.selectExpr("doc_id", DOC, "text").mapInArrow(
-        described_rows, "doc_id long, doc long, n_shingles long, set_id long, light array<long>"))
+    described, set_group = described_with_groups(documents)
+    return described.join(set_group, "set_id", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def first_of_groups(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents(doc_id, text, ...)`` that stay when one document of each group is
+    kept: that with the smallest id. Rows without an id go where their group has one with an id.
+    Texts without a shingle stay. Of rows with one id and one text, one stays."""
+    described, set_group = described_with_groups(documents)
+    first = described.join(set_group, "set_id", "left").filter(
+        "n_shingles = 0 OR doc_id = component_id OR component_id IS NULL").selectExpr("doc AS _doc", "text_key AS _text_key")
+    keyed = documents.withColumns({"_doc": F.expr(DOC), "_text_key": F.xxhash64("text")})
+    row = ["_doc", "_text_key"]
+    return keyed.join(first, row, "left_semi").dropDuplicates(row).drop(*row)
+
+
+def described_with_groups(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every row's set, and the smallest document id of every set's group."""
+    described = shared_checkpoint(documents.selectExpr("doc_id", f"{DOC} AS doc", "xxhash64(text) AS text_key", "text").mapInArrow(
+        described_rows, "doc_id long, doc long, text_key long, n_shingles long, set_id long, light array<long>"))
     sets = described.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.min("doc").alias("doc"), F.any_value("light").alias("light"))
     groups = connected_components(light_links(sets).union(heavy_links(documents, sets.select("doc"))))
     named = sets.select("set_id", "first_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    set_group = named.join(smallest, "component").select("set_id", "component_id")
-    return described.join(set_group, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    return described, named.join(smallest, "component").select("set_id", "component_id")
 
 
 def similar_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import re
 
 from leaselens.llm.components import connected_components
-from leaselens.llm.jaccard_join import LIGHT, similar_groups
+from leaselens.llm.jaccard_join import LIGHT, first_of_groups, similar_groups
 
 
 def shingles(text):
@@ -53,6 +53,10 @@ def test_equals_all_pairs(spark):
                  for r in similar_groups(docs).collect())
     assert got == expected(rows)
     assert 5 <= LIGHT <= 12
+    groups = expected(rows)
+    kept = [r.doc_id for r in first_of_groups(docs).collect()]
+    assert sorted(i for i in kept if i is not None) == sorted({i for (none, i), n, low in groups if not none and (n == 0 or i == low)})
+    assert kept.count(None) == 1
 
 
 def test_long_chain_is_one_component(spark):
