@@ -30,10 +30,12 @@ WINDOW_WORDS = 20
 PERIOD = 13
 COVER = (0, 1, 3, 9)
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
-LAST_ID = 2**63 - 1
 
 IN_COVER = np.isin(np.arange(PERIOD), COVER)
-ROW = "doc long, text_key long"
+# A place in a document is one number: the text's 15-bit key above the word's index.
+KEY_STEP = 1 << 32
+# Rows without an id get one from here on, by their text.
+NO_ID = 1 << 62
 
 
 def _positions(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,11 +58,10 @@ def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, later = np.zeros(len(key), bool), np.zeros(len(key), bool)
         known[order[1:][same]] = known[order[:-1][same]] = True
         later[order[1:][same]] = True
-        doc, text_key = (batch[c].to_numpy(zero_copy_only=False)[text[at]] for c in ("doc", "text_key"))
+        doc = batch["doc"].to_numpy(zero_copy_only=False)[text[at]]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc), pa.array(text_key), signed(spread_known(key, later, text_key)),
-             pa.array(np.where(known, ~place[at], place[at]).astype(np.int32))],
-            ["doc", "text_key", "anchor", "place"])
+            [pa.array(doc), signed(spread_known(key, later, doc)), pa.array(np.where(known, ~place[at], place[at]).astype(np.int32))],
+            ["doc", "anchor", "place"])
 
 
 def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,43 +70,47 @@ def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in parts(batches, "text"):
         words, bounds = hashed_words(batch["text"])
         places = batch["places"]
-        n = places.value_lengths().to_numpy(zero_copy_only=False)
-        anchors = places.flatten().to_numpy(zero_copy_only=False) + np.repeat(bounds[:-1], n)
+        text = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy(zero_copy_only=False))
+        anchors = places.flatten().to_numpy(zero_copy_only=False) + bounds[text]
+        # An id that several texts have also brings the anchors of the other texts.
+        inside = anchors + ANCHOR_WORDS <= bounds[text + 1]
+        text, anchors = text[inside], anchors[inside]
         near = np.zeros(len(words) + 1, np.int32)
-        np.add.at(near, np.maximum(anchors - (WINDOW_WORDS - ANCHOR_WORDS), np.repeat(bounds[:-1], n)), 1)
+        np.add.at(near, np.maximum(anchors - (WINDOW_WORDS - ANCHOR_WORDS), bounds[text]), 1)
         np.add.at(near, anchors + 1, -1)
         at = window_starts(bounds, WINDOW_WORDS)
         at = at[np.cumsum(near)[at] > 0]
         key, check = (range_hashes(words, at, at + WINDOW_WORDS, p) for p in WINDOW_POWERS)
         check = check.astype(np.uint32).view(np.int32)
-        text, place = _positions(bounds)
-        place = place[at].astype(np.int32)
-        doc, text_key = (batch[c].to_numpy(zero_copy_only=False)[text[at]] for c in ("doc", "text_key"))
-        order = np.lexsort((place, text_key, doc, check, key))
+        text, place = (x[at] for x in _positions(bounds))
+        doc = batch["doc"].to_numpy(zero_copy_only=False)[text]
+        place = place + batch["text_key"].to_numpy(zero_copy_only=False)[text] * KEY_STEP
+        order = np.lexsort((place, doc, check, key))
         new = np.ones(len(at), bool)
         new[1:] = (key[order][1:] != key[order][:-1]) | (check[order][1:] != check[order][:-1])
         first = order[np.flatnonzero(new)][np.cumsum(new) - 1] if len(at) else order
         later = np.zeros(len(at), bool)
-        later[order] = (doc[order] != doc[first]) | (text_key[order] != text_key[first]) | (place[order] != place[first])
+        later[order] = (doc[order] != doc[first]) | (place[order] != place[first])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc), pa.array(text_key), signed(spread_known(key, later, text_key)), pa.array(check),
-             pa.array(np.where(later, ~place, place))],
-            ["doc", "text_key", "window", "check", "place"])
+            [pa.array(doc), signed(spread_known(key, later, doc)), pa.array(check), pa.array(np.where(later, ~place, place))],
+            ["doc", "window", "check", "place"])
 
 
 def kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words left of every text, joined by one space. ``first`` is null for later copies of
-    a whole text, of which no window is left."""
+    """The words left of every text, joined by one space. Of a text whose key is not in
+    ``first_texts``, a later copy of a whole text, no window is left."""
     for batch in parts(batches, "text"):
         n_words, n_removed, kept = [], [], []
-        for text, first, places in zip(batch["text"].cast(pa.binary()), batch["first"], batch["places"]):
+        for text, text_key, first, places in zip(batch["text"].cast(pa.binary()), batch["text_key"].to_pylist(),
+                                                 batch["first_texts"].to_pylist(), batch["places"]):
             words = (text.as_py() or b"").split()
             n_words.append(len(words))
-            if not first.is_valid and len(words) >= WINDOW_WORDS:
+            if text_key not in (first or ()) and len(words) >= WINDOW_WORDS:
                 words = []
             elif places.is_valid:
                 keep = np.zeros(len(words) + 1, np.int32)
                 starts = np.unique(places.values.to_numpy(zero_copy_only=False))
+                starts = starts[starts // KEY_STEP == text_key] % KEY_STEP
                 keep[starts] += 1
                 keep[starts + WINDOW_WORDS] -= 1
                 words = [words[i] for i in np.flatnonzero(np.cumsum(keep[:-1]) == 0)]
@@ -122,36 +127,34 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     A null text has no words. Rows without an id come after all others. Repeated rows are one
     document: they get equal results. Rows with one id and different texts are told apart by a
-    hash of the text: 16 bits of it where there is an id, which keeps the shuffled rows short.
+    hash of 15 bits, which keeps the shuffled rows short.
     Other columns are ignored.
     """
-    text_hash = F.xxhash64("text")
-    docs = documents.select(
-        "doc_id", "text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"),
-        F.when(F.col("doc_id").isNull(), text_hash).otherwise(text_hash.bitwiseAND(0xFFFF)).alias("text_key"))
+    docs = documents.selectExpr(
+        "doc_id", "text", f"coalesce(doc_id, {NO_ID} + (xxhash64(text) & {NO_ID - 1})) AS doc", "xxhash64(text) & 32767 AS text_key")
     # All three joins below read this one shuffle of the texts, so they must take the same columns.
-    by_row = docs.repartition("doc", "text_key")
-    row = ["doc", "text_key"]
+    by_doc = docs.repartition("doc")
     place = F.expr("IF(place < 0, -1 - place, place)")
 
     # Later copies of a whole text need no search.
-    first_copies = docs.groupBy(F.md5("text")).agg(F.min(F.struct(*row)).alias("row")).select("row.*")
+    first_copies = (
+        docs.groupBy(F.md5("text")).agg(F.min(F.struct("doc", "text_key")).alias("row"))
+        .groupBy("row.doc").agg(F.collect_set("row.text_key").alias("first_texts")))
 
-    anchors = by_row.join(first_copies, row, "left_semi").mapInArrow(anchor_rows, f"{ROW}, anchor long, place int")
+    first_docs = by_doc.join(first_copies, "doc").filter(F.array_contains("first_texts", F.col("text_key")))
     repeated = (
-        anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
+        first_docs.mapInArrow(anchor_rows, "doc long, anchor long, place int")
+        .withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
         .filter("place < 0 OR n > 1")
-        .groupBy(row).agg(F.collect_list(place).alias("places")))
+        .groupBy("doc").agg(F.collect_list(place).alias("places")))
 
-    windows = by_row.join(repeated, row).mapInArrow(window_rows, f"{ROW}, window long, check int, place int")
-    order = Window.partitionBy("window", "check").orderBy("doc", "text_key", "place")
+    windows = by_doc.join(repeated, "doc").mapInArrow(window_rows, "doc long, window long, check int, place long")
     removed = (
-        windows.withColumn("rank", F.rank().over(order))
+        windows.withColumn("rank", F.rank().over(Window.partitionBy("window", "check").orderBy("doc", "place")))
         .filter("place < 0 OR rank > 1")
-        .groupBy(row).agg(F.collect_list(place).alias("places")))
+        .groupBy("doc").agg(F.collect_list(place).alias("places")))
 
-    found = first_copies.withColumn("first", F.lit(True)).join(removed, row, "left")
-    return by_row.join(found, row, "left").mapInArrow(
+    return by_doc.join(first_copies.join(removed, "doc", "left"), "doc", "left").mapInArrow(
         kept_rows, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
