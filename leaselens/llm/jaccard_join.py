@@ -37,6 +37,8 @@ from leaselens.llm.words import (WINDOW_POWERS, hashed_words, mixed, parts, rang
 SHINGLE_WORDS = 5
 # Share of a set's shingles, the smallest hashes first, that is searched for elsewhere at first.
 SEARCHED_SHARE = 0.35
+# Up to so many ids (8 bytes each) are broadcast to find their texts; more are joined by a shuffle.
+BROADCAST_DOCS = 4_000_000
 
 
 def least_overlap(a: int, b: int) -> int:
@@ -115,11 +117,10 @@ def searched_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          ["doc", "shingle", "known"])
 
 
-def promising_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The whole sets of texts of which enough searched shingles occur elsewhere."""
+def heavy_set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The whole sets of texts, but for sets too small for a heavy partner."""
     for batch in parts(batches, "text"):
-        kept = [(set_id(s), s) for s, found in zip(shingle_sets(batch["text"]), batch["n_found"].to_pylist())
-                if len(s) > LIGHT * 3 // 4 and found >= searched(len(s)) - len(s) // 4]
+        kept = [(set_id(s), s) for s in shingle_sets(batch["text"]) if len(s) > LIGHT * 3 // 4]
         yield pa.RecordBatch.from_arrays(
             [signed(np.array([i for i, _ in kept], np.uint64)), pa.array([len(s) for _, s in kept], pa.int32()),
              pa.array([s.view(np.int64) for _, s in kept], pa.list_(pa.int64()))],
@@ -152,17 +153,21 @@ def light_links(sets: DataFrame) -> DataFrame:
 def heavy_links(documents: DataFrame, first_docs: DataFrame) -> DataFrame:
     """Links with at least one heavy set, complete up to the groups that they form.
 
-    ``first_docs(doc)`` names one document for each distinct set; copies are not searched.
+    ``first_docs(doc, n_shingles)`` names one document for each distinct set; copies go no
+    further than the search for common shingles.
     """
-    # Both joins read this one shuffle of the texts.
-    docs = documents.selectExpr(f"{DOC} AS doc", "text").repartition("doc")
+    docs = documents.selectExpr(f"{DOC} AS doc", "text")
     found = (
-        docs.join(first_docs, "doc", "left_semi").mapInArrow(searched_rows, "doc long, shingle long, known boolean")
+        docs.mapInArrow(searched_rows, "doc long, shingle long, known boolean")
         .withColumn("n", F.count("*").over(Window.partitionBy("shingle")))
         .filter("known OR n > 1").groupBy("doc").agg(F.count("*").alias("n_found")))
+    enough = f"n_found >= least(n_shingles, ceil({SEARCHED_SHARE} * n_shingles) + 1) - n_shingles DIV 4"
+    promising = shared_checkpoint(found.join(first_docs, "doc").filter(enough).select("doc").distinct())
+    if promising.count() <= BROADCAST_DOCS:
+        promising = F.broadcast(promising)
     sets = shared_checkpoint(
-        docs.join(found, "doc").dropDuplicates(["doc", "text"])
-        .mapInArrow(promising_rows, "set_id long, n int, shingles array<long>"))
+        docs.join(promising, "doc").dropDuplicates(["doc", "text"])
+        .mapInArrow(heavy_set_rows, "set_id long, n int, shingles array<long>"))
 
     # Of each set, the shingles that other sets have too, the rarest first.
     shingles = sets.select("set_id", F.explode("shingles").alias("shingle"))
@@ -173,7 +178,10 @@ def heavy_links(documents: DataFrame, first_docs: DataFrame) -> DataFrame:
         shared.withColumn("n_shared", F.size("shared")).filter("4 * n_shared >= 3 * n").select(
             "set_id", "n", "n_shared",
             F.explode(F.expr("slice(shared.shingle, 1, CAST(n_shared - ceil(0.75 * n) + 1 AS INT))")).alias("shingle")))
-    first = lists.groupBy("shingle").agg(F.min("set_id").alias("first"), F.count("*").alias("sets")).filter("sets > 1")
+    # A list's first set is the one with the fewest shingles of its own: in a group of near copies,
+    # that is the text they were copied from, which links with most of them.
+    fewest_own = F.min(F.struct(F.expr("n - n_shared"), "set_id")).set_id
+    first = lists.groupBy("shingle").agg(fewest_own.alias("first"), F.count("*").alias("sets")).filter("sets > 1")
     with_first = lists.join(first, "shingle").select("first", "set_id", "n", "n_shared").distinct()
     compared = shared_checkpoint(with_overlap(with_first.withColumnRenamed("first", "a").withColumnRenamed("set_id", "b"), sets))
 
@@ -228,8 +236,9 @@ def described_with_groups(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     described = shared_checkpoint(documents.selectExpr("doc_id", f"{DOC} AS doc", "xxhash64(text) AS text_key", "text").mapInArrow(
         described_rows, "doc_id long, doc long, text_key long, n_shingles long, set_id long, light array<long>"))
     sets = described.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.min("doc").alias("doc"), F.any_value("light").alias("light"))
-    groups = connected_components(light_links(sets).union(heavy_links(documents, sets.select("doc"))))
+        F.min("doc_id").alias("first_id"), F.min("doc").alias("doc"), F.max("n_shingles").alias("n_shingles"),
+        F.any_value("light").alias("light"))
+    groups = connected_components(light_links(sets).union(heavy_links(documents, sets.select("doc", "n_shingles"))))
     named = sets.select("set_id", "first_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

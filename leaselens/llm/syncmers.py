@@ -70,10 +70,11 @@ def with_next_document(documents: DataFrame) -> DataFrame:
     descending order of ids. Null texts count as empty, null ids as the highest. Repeated
     rows count as one document and get equal results."""
     docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"))
-    # Both joins read this one shuffle of the texts.
-    docs = docs.withColumn("text_key", F.xxhash64("text")).repartition("doc", "text_key")
-    row = ["doc", "text_key"]
-    following = docs.join(previous_rows(docs), row).dropDuplicates(row).select(
+    docs, row = docs.withColumn("text_key", F.xxhash64("text")), ["doc", "text_key"]
+    previous = previous_rows(docs)
+    # Both joins read this one shuffle of the texts, so they must take the same columns.
+    docs = docs.repartition(*row)
+    following = docs.join(previous, row).dropDuplicates(row).select(
         "previous.doc", "previous.text_key", F.expr("substring(text, 1, previous.n DIV 3)").alias("next_start"),
         fingerprint("text").alias("next_fingerprint"))
     return docs.join(following, row).select("doc_id", "text", "next_start", "next_fingerprint")

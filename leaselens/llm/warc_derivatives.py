@@ -34,11 +34,15 @@ def digest(data: bytes) -> str:
 
 def plain_text(markup: str) -> str:
     """The visible text, one line for each block."""
-    text = TAG.sub("", LINE_TAG.sub("\n", HIDDEN.sub(" ", markup)))
+    return visible_text(HIDDEN.sub(" ", markup))
+
+
+def visible_text(shown: str) -> str:
+    text = TAG.sub("", LINE_TAG.sub("\n", shown))
     return LINES.sub("\n", SPACES.sub(" ", html.unescape(text))).strip()
 
 
-def metadata_fields(source: dict, text_id: str) -> str:
+def metadata_fields(source: dict, text_id: str, shown: str) -> str:
     """The block of a metadata record: ``name: value`` lines."""
     payload = source["payload"] or ""
     title = TITLE.search(payload)
@@ -47,7 +51,7 @@ def metadata_fields(source: dict, text_id: str) -> str:
     fields += [("source-header", line) for line in (source["http_headers"] or "").splitlines() if line.strip()]
     if title:
         fields.append(("title", " ".join(html.unescape(title[1]).split())))
-    fields += [("outlink", " ".join(html.unescape(next(filter(None, m.groups()), "")).split())) for m in LINK.finditer(HIDDEN.sub(" ", payload))]
+    fields += [("outlink", " ".join(html.unescape(next(filter(None, m.groups()), "")).split())) for m in LINK.finditer(shown)]
     return "".join(f"{name}: {value}\r\n" for name, value in fields)
 
 
@@ -66,8 +70,9 @@ def record(source: dict, kind: str, record_id: str, content_type: str, block: st
 def derived(source: dict) -> list[dict]:
     ids = ["urn:uuid:" + str(uuid.uuid5(uuid.NAMESPACE_URL, f"{kind} {source['record_id']} {source['target_uri']} {source['warc_date']}"))
            for kind in ("metadata", "conversion")]
-    return [record(source, "metadata", ids[0], "application/warc-fields", metadata_fields(source, ids[1])),
-            record(source, "conversion", ids[1], "text/plain; charset=utf-8", plain_text(source["payload"] or ""))]
+    shown = HIDDEN.sub(" ", source["payload"] or "")
+    return [record(source, "metadata", ids[0], "application/warc-fields", metadata_fields(source, ids[1], shown)),
+            record(source, "conversion", ids[1], "text/plain; charset=utf-8", visible_text(shown))]
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
