@@ -67,9 +67,9 @@ def previous_rows(docs: DataFrame) -> DataFrame:
 def with_next_document(documents: DataFrame) -> DataFrame:
     """``doc_id, text, next_start, next_fingerprint`` for ``documents(doc_id, text)``: the first
     third of as many characters as the text has, and the fingerprint, of the next document in
-    descending order of ids. Null texts count as empty, null ids as the highest. Repeated
+    descending order of ids. Null texts count as empty. Null ids count as the highest number, which itself is not an id. Repeated
     rows count as one document and get equal results."""
-    docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"))
+    docs = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"))
     docs, row = docs.withColumn("text_key", F.xxhash64("text")), ["doc", "text_key"]
     previous = previous_rows(docs)
     # Both joins read this one shuffle of the texts, so they must take the same columns.
@@ -77,7 +77,7 @@ def with_next_document(documents: DataFrame) -> DataFrame:
     following = docs.join(previous, row).dropDuplicates(row).select(
         "previous.doc", "previous.text_key", F.expr("substring(text, 1, previous.n DIV 3)").alias("next_start"),
         fingerprint("text").alias("next_fingerprint"))
-    return docs.join(following, row).select("doc_id", "text", "next_start", "next_fingerprint")
+    return docs.join(following, row).select(F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"), "text", "next_start", "next_fingerprint")
 
 
 def fingerprints_query(spark: SparkSession, data_dir: str) -> DataFrame:
