@@ -141,7 +141,9 @@ def _pearson(x: str, y: str) -> tuple[F.Column, F.Column]:
     xs, ys = F.when(pair, F.col(x).cast("double")), F.when(pair, F.col(y).cast("double"))
     pairs = F.count(xs)
     sxy, sxx, syy = F.regr_sxy(ys, xs), F.regr_sxx(ys, xs), F.regr_syy(ys, xs)
-    corr = F.when((pairs >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    # Merged partial sums leave a tiny remainder for constants, so those are told by their range.
+    varies = (F.min(xs) != F.max(xs)) & (F.min(ys) != F.max(ys))
+    corr = F.when((pairs >= 2) & varies, F.try_divide(sxy, F.sqrt(sxx * syy)))
     return pairs.alias("pairs"), corr.alias("correlation")
 
 

@@ -111,5 +111,5 @@ def replace_snapshot_day(spark: SparkSession, snapshot_path: str, pages: DataFra
     """Upsert one collection day into the stored snapshot: the day is rebuilt from all of its
     pages and only its partition is overwritten, so a re-run replaces rather than duplicates
     it and every other day stays as stored. Returns the stored snapshot."""
-    replace_days(collect_days(pages, catalog, [day]), snapshot_path)
+    replace_days(collect_days(pages, catalog, [day]), snapshot_path, [day])
     return read_day_partitioned(spark, snapshot_path, COLLECTED_SNAPSHOT).select(*extract.SNAPSHOT_OUTPUT)

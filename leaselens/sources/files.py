@@ -39,9 +39,17 @@ def append_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("append").partitionBy(DAY).parquet(path)
 
 
-def replace_days(df: DataFrame, path: str) -> None:
-    """Write ``df`` into the day-partitioned table at ``path``, replacing exactly the days
-    it holds (dynamic partition overwrite); every other day stays as stored."""
+def with_day_markers(df: DataFrame, days: list) -> DataFrame:
+    """``df`` and one row for each day that holds nothing but the day. So a day without any row
+    is stored too, and replaces what was stored of it. Readers drop the markers."""
+    markers = df.sparkSession.createDataFrame([(d,) for d in days], f"{DAY} date")
+    return df.unionByName(markers, allowMissingColumns=True)
+
+
+def replace_days(df: DataFrame, path: str, days: list) -> None:
+    """Replace ``days`` of the day-partitioned table at ``path`` by the rows of ``df`` (dynamic
+    partition overwrite). A day without rows ends up empty; every other day stays as stored."""
+    df = with_day_markers(df, days)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
 
 
@@ -51,8 +59,9 @@ def write_curated(df: DataFrame, path: str) -> None:
 
 
 def read_day_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A day-partitioned table with its declared schema (day column last on disk)."""
-    return spark.read.schema(schema).parquet(path)
+    """A day-partitioned table of listings or complexes with its declared schema (day column
+    last on disk), without the markers of replaced days."""
+    return spark.read.schema(schema).parquet(path).filter("url IS NOT NULL")
 
 
 def _header_name(name: str) -> str:

@@ -47,9 +47,9 @@ def test_replace_days_keeps_other_days(spark, scratch_dir):
     df = spark.createDataFrame(ROWS, COLUMNS)
     append_snapshot(df, path)
     changed = df.filter("day_recorded = date'2022-01-06'").selectExpr("*").withColumn("beds", df["beds"] + 1)
-    replace_days(changed, path)
-    replace_days(changed, path)
-    stored = spark.read.parquet(path)
+    replace_days(changed, path, [dt.date(2022, 1, 6)])
+    replace_days(changed, path, [dt.date(2022, 1, 6)])
+    stored = spark.read.parquet(path).filter("url IS NOT NULL")
     assert stored.count() == 2
     assert {r["day_recorded"]: r["beds"] for r in stored.collect()} == {dt.date(2022, 1, 5): 1, dt.date(2022, 1, 6): 1}
 
