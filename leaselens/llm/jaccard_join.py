@@ -39,6 +39,9 @@ SHINGLE_WORDS = 5
 SEARCHED_SHARE = 0.35
 # Up to so many ids (8 bytes each) are broadcast to find their texts; more are joined by a shuffle.
 BROADCAST_DOCS = 4_000_000
+# Candidates are searched by the upper 48 bits of a hash, which shuffle smaller than 64. Two shingles
+# with equal upper bits can only add a candidate, and links are decided on whole hashes.
+KEY_SHIFT = 16
 
 
 def least_overlap(a: int, b: int) -> int:
@@ -113,7 +116,7 @@ def searched_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         known, later = np.zeros(len(key), bool), np.zeros(len(key), bool)
         known[order[1:][same]] = known[order[:-1][same]] = True
         later[order[1:][same]] = True
-        yield pa.RecordBatch.from_arrays([pa.array(doc), signed(spread_known(key, later, doc)), pa.array(known)],
+        yield pa.RecordBatch.from_arrays([pa.array(doc), signed(spread_known(key, later, doc) >> np.uint64(KEY_SHIFT)), pa.array(known)],
                                          ["doc", "shingle", "known"])
 
 
@@ -169,15 +172,17 @@ def heavy_links(documents: DataFrame, first_docs: DataFrame) -> DataFrame:
         docs.join(promising, "doc").dropDuplicates(["doc", "text"])
         .mapInArrow(heavy_set_rows, "set_id long, n int, shingles array<long>"))
 
-    # Of each set, the shingles that other sets have too, the rarest first.
-    shingles = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    # Of each set, the shingles that other sets have too, the rarest first: above its 48 bits, a
+    # shingle gets the order of magnitude of its frequency.
+    shingles = sets.select("set_id", F.explode("shingles").alias("shingle")).withColumn(
+        "shingle", F.shiftrightunsigned("shingle", KEY_SHIFT))
     frequent = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
     shared = shingles.join(frequent, "shingle").groupBy("set_id").agg(
-        F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("shared")).join(sets.select("set_id", "n"), "set_id")
+        F.sort_array(F.collect_list(F.expr("shiftleft(CAST(log2(sets) AS BIGINT), 48) + shingle"))).alias("shared")).join(sets.select("set_id", "n"), "set_id")
     lists = shared_checkpoint(
         shared.withColumn("n_shared", F.size("shared")).filter("4 * n_shared >= 3 * n").select(
             "set_id", "n", "n_shared",
-            F.explode(F.expr("slice(shared.shingle, 1, CAST(n_shared - ceil(0.75 * n) + 1 AS INT))")).alias("shingle")))
+            F.explode(F.expr("slice(shared, 1, CAST(n_shared - ceil(0.75 * n) + 1 AS INT))")).alias("shingle")))
     # A list's first set is the one with the fewest shingles of its own: in a group of near copies,
     # that is the text they were copied from, which links with most of them.
     fewest_own = F.min(F.struct(F.expr("n - n_shared"), "set_id")).set_id
