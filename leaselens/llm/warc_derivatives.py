@@ -21,8 +21,6 @@ TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
 LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 LINE_TAG = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|title|article|section|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
-SPACES = re.compile(r"[^\S\n]+")
-LINES = re.compile(r" ?\n[ \n]*")
 
 SCHEMA = """record_id string, warc_type string, refers_to string, target_uri string, warc_date string,
             content_type string, block_digest string, content_length long, headers string, block string"""
@@ -38,8 +36,8 @@ def plain_text(markup: str) -> str:
 
 
 def visible_text(shown: str) -> str:
-    text = TAG.sub("", LINE_TAG.sub("\n", shown))
-    return LINES.sub("\n", SPACES.sub(" ", html.unescape(text))).strip()
+    text = html.unescape(TAG.sub("", LINE_TAG.sub("\n", shown)))
+    return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
 def metadata_fields(source: dict, text_id: str, shown: str) -> str:
