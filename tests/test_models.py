@@ -63,6 +63,41 @@ def test_singular_design_gives_min_norm_and_null_inference(spark):
     assert all(v is None for _, v in linear.variance_inflation(fit.stats))
 
 
+def test_summary_matches_numpy(design):
+    df, x, y = design
+    fit = linear.fit_ols(df, ["a", "b", "c"])
+    n, p = x.shape
+    coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+    e = y - x @ coef
+    errors = np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * (e @ e) / (n - p))
+    summary = linear.coefficient_summary(fit)
+    assert np.allclose([r[2] for r in summary], errors, rtol=1e-8)
+    assert np.allclose([r[3] for r in summary], coef / errors, rtol=1e-8)
+    # 1.96597 is the 97.5% point of Student's t with 397 degrees of freedom.
+    assert np.allclose([r[5:] for r in summary], np.column_stack([coef - 1.96597 * errors, coef + 1.96597 * errors]), atol=1e-5)
+
+    r2 = 1 - e @ e / (y @ y)
+    likelihood = -n / 2 * (np.log(2 * np.pi * (e @ e) / n) + 1)
+    z = (e - e.mean()) / e.std()
+    skew, kurtosis = (z ** 3).mean(), (z ** 4).mean()
+    singular = np.linalg.svd(x, compute_uv=False)
+    got = linear.fit_statistics(fit)
+    assert got[:2] == (n, p)
+    assert np.allclose(
+        [got[i] for i in (2, 3, 4, 6, 7, 8, 9, 10, 11, 13)],
+        [r2, 1 - (1 - r2) * n / (n - p), r2 / p / ((1 - r2) / (n - p)), likelihood, 2 * p - 2 * likelihood,
+         p * np.log(n) - 2 * likelihood, skew, kurtosis, n / 6 * (skew ** 2 + (kurtosis - 3) ** 2 / 4), singular[0] / singular[-1]],
+        rtol=1e-6)
+
+
+def test_rare_level_among_very_many_rows_is_no_singular_design():
+    # Ten billion rows with a size of about 1000, ten of them with the rare level.
+    gram = np.array([[1e16, 1e4], [1e4, 10.0]])
+    stats = linear.GramStats(["size", "rare"], gram, gram @ np.array([2.0, 50.0]), 0.0, 10**10)
+    assert np.allclose(linear.solve_least_squares(stats), [2.0, 50.0], rtol=1e-6)
+    assert np.allclose([v for _, v in linear.variance_inflation(stats)], 1.0, rtol=1e-6)
+
+
 def test_distributions_known_values():
     assert dist.t_quantile(0.975, 10) == pytest.approx(2.228138852, abs=1e-6)
     assert dist.t_quantile(0.975, 1e6) == pytest.approx(1.959966, abs=1e-4)
