@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaselens.operators import history, offers, reports
+from leaselens.operators import history, market, offers, reports
 from leaselens.sources.catalog import load_complex_catalog, read_catalog
 from leaselens.sources.snapshots import unify_snapshot_generations
 from leaselens.sources.tables import read_table
@@ -254,3 +254,28 @@ def price_cut_lead_time_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_relisting_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units that leave the listings and come back, with the gap and the prices around it."""
     return reports.unit_relisting(curated_history(spark, data_dir))
+
+
+def complex_price_dispersion_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of effective rent per square foot within each complex and day."""
+    return market.complex_price_dispersion(curated_history(spark, data_dir))
+
+
+def matched_unit_rent_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rent index per city that follows the same units."""
+    return market.matched_unit_rent_index(curated_history(spark, data_dir))
+
+
+def rent_premium_by_notice_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium over each unit's lowest price, by weeks until move-in."""
+    return market.rent_premium_by_notice(curated_history(spark, data_dir))
+
+
+def amenity_rent_effect_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median effective rent with an amenity word against that of all listings."""
+    return market.amenity_rent_effect(curated_history(spark, data_dir))
+
+
+def collection_gaps_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collection days to backfill: a complex is missing, though listed before and after."""
+    return market.collection_gaps(unified_history(spark, data_dir))

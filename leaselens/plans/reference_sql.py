@@ -457,6 +457,59 @@ SELECT unique_id, prev_day AS left_after, day_recorded AS back_on,
        prev_last_price AS price_before, first_price AS price_after
 FROM with_prev WHERE day_recorded - prev_day > 1""".replace("\n, ranked", ", ranked", 1))
 
+COMPLEX_PRICE_DISPERSION_SQL = _with(CURATED_CTES, """
+SELECT url, day_recorded, count(*) AS units, min(rate) AS min_rate, max(rate) AS max_rate, avg(rate) AS mean_rate,
+       stddev_pop(rate) AS stddev_rate
+FROM (SELECT url, day_recorded, unique_id, avg(true_monthly_cost / sq_ft) AS rate FROM curated
+      WHERE day_recorded IS NOT NULL AND true_monthly_cost IS NOT NULL AND sq_ft > 0 GROUP BY ALL)
+GROUP BY url, day_recorded""")
+
+MATCHED_UNIT_RENT_INDEX_SQL = _with("RECURSIVE " + CURATED_CTES, """
+, prices AS (SELECT city, day_recorded, unique_id, avg(price) AS price FROM curated
+             WHERE city IS NOT NULL AND day_recorded IS NOT NULL AND price > 0 GROUP BY ALL),
+days AS (SELECT city, day_recorded, row_number() OVER (PARTITION BY city ORDER BY day_recorded) AS n
+         FROM (SELECT DISTINCT city, day_recorded FROM prices)),
+numbered AS (SELECT p.*, n FROM prices p JOIN days USING (city, day_recorded)),
+changes AS (
+  SELECT d.city, d.day_recorded, d.n, count(b.price) AS matched_units,
+         coalesce(sum(a.price) FILTER (WHERE b.price IS NOT NULL) / sum(b.price), 1.0) AS change
+  FROM days d JOIN numbered a ON a.city = d.city AND a.n = d.n
+  LEFT JOIN numbered b ON b.city = a.city AND b.n = a.n - 1 AND b.unique_id = a.unique_id
+                      AND a.price < 10 * b.price AND b.price < 10 * a.price
+  GROUP BY ALL),
+chain AS (
+  SELECT *, CAST(100.0 AS DOUBLE) AS rent_index FROM changes WHERE n = 1
+  UNION ALL
+  SELECT c.*, p.rent_index * c.change FROM chain p JOIN changes c ON c.city = p.city AND c.n = p.n + 1)
+SELECT city, day_recorded, matched_units, change, rent_index FROM chain""".replace("\n, prices", ", prices", 1))
+
+RENT_PREMIUM_BY_NOTICE_SQL = _with(CURATED_CTES, """
+SELECT city, CAST(floor(days_till_available / 7.0) AS INTEGER) AS weeks_ahead, count(*) AS listings,
+       median(min_price_delta) AS median_premium,
+       count(*) FILTER (WHERE min_price_delta = 0) / count(*) AS share_at_lowest
+FROM curated WHERE city IS NOT NULL AND days_till_available IS NOT NULL AND min_price_delta IS NOT NULL
+GROUP BY 1, 2""")
+
+AMENITY_RENT_EFFECT_SQL = _with(CURATED_CTES, """
+, rented AS (SELECT city, beds, amenity, true_monthly_cost AS cost FROM curated
+             WHERE city IS NOT NULL AND beds IS NOT NULL AND amenity IS NOT NULL AND true_monthly_cost IS NOT NULL),
+totals AS (SELECT city, beds, count(*) AS listings_all, median(cost) AS median_cost_all FROM rented GROUP BY ALL),
+words AS (SELECT city, beds, cost, unnest(list_distinct(amenity)) AS word FROM rented)
+SELECT city, beds, word, count(*) AS listings_with, any_value(listings_all) AS listings_all,
+       median(cost) AS median_cost_with, any_value(median_cost_all) AS median_cost_all
+FROM words JOIN totals USING (city, beds) WHERE word IS NOT NULL
+GROUP BY city, beds, word""".replace("\n, rented", ", rented", 1))
+
+COLLECTION_GAPS_SQL = _with(UNIFIED_CTE, """
+, listed AS (SELECT url, day_recorded, count(*) AS listings FROM unified WHERE day_recorded IS NOT NULL GROUP BY ALL),
+spans AS (SELECT url, day_recorded AS before, listings AS listings_before,
+                 lead(day_recorded) OVER w AS after, lead(listings) OVER w AS listings_after
+          FROM listed WINDOW w AS (PARTITION BY url ORDER BY day_recorded))
+SELECT url, min(d.day_recorded) AS first_missed, max(d.day_recorded) AS last_missed, count(*) AS missed_days,
+       any_value(listings_before) AS listings_before, any_value(listings_after) AS listings_after
+FROM spans JOIN (SELECT DISTINCT day_recorded FROM listed) d ON d.day_recorded > before AND d.day_recorded < after
+GROUP BY url, before""".replace("\n, listed", ", listed", 1))
+
 # Query name -> reference SQL, for the tests.
 HISTORY_REFERENCE_SQL = {
     "unify_snapshot_generations": UNIFY_SNAPSHOT_GENERATIONS_SQL,
@@ -498,6 +551,11 @@ HISTORY_REFERENCE_SQL = {
     "unit_offer_pass_through": UNIT_OFFER_PASS_THROUGH_SQL,
     "price_cut_lead_time": PRICE_CUT_LEAD_TIME_SQL,
     "unit_relisting": UNIT_RELISTING_SQL,
+    "complex_price_dispersion": COMPLEX_PRICE_DISPERSION_SQL,
+    "matched_unit_rent_index": MATCHED_UNIT_RENT_INDEX_SQL,
+    "rent_premium_by_notice": RENT_PREMIUM_BY_NOTICE_SQL,
+    "amenity_rent_effect": AMENITY_RENT_EFFECT_SQL,
+    "collection_gaps": COLLECTION_GAPS_SQL,
 }
 
 # Reference SQL of queries defined outside the curation plan, by query name.
