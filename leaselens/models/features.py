@@ -81,11 +81,6 @@ def as_feature_map(wide: DataFrame, levels: DesignLevels) -> DataFrame:
     return wide.select(*DESIGN_KEY, F.create_map(*entries).alias("features"), "label")
 
 
-def rent_design_matrix(curated: DataFrame) -> DataFrame:
-    wide, levels = design_rows(curated)
-    return as_feature_map(wide, levels)
-
-
 def split_hash(seed: int) -> F.Column:
     """u in [0, 1): the first 16 hex digits of MD5('seed|unique_id|day|file_version|line_no')
     as an unsigned integer over 2^64. Depends only on the row, never on partitioning."""

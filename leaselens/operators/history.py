@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaselens.functions.dates import parse_move_in
@@ -23,6 +23,7 @@ from leaselens.functions.text import strip_ws
 from leaselens.operators.offers import attach_discounts, build_offer_dictionary, effective_rent_columns
 from leaselens.operators.sequence import previous_and_position
 from leaselens.schemas import SNAPSHOT_COLUMNS
+from leaselens.session import materialize
 
 # Move-in "dates" that are debris of the spec layouts rather than dates.
 MOVE_IN_DEBRIS = ["Walk-up", "Level"]
@@ -212,6 +213,22 @@ def sort_history(listings: DataFrame, keys: tuple[str, ...] = ("day_recorded", "
     return listings.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
 
 
+def with_position(listings: DataFrame) -> DataFrame:
+    """The sorted history with each row's ``position`` from 1, without gaps.
+
+    The sorted rows are kept once, numbered within their partition. The rows of the partitions
+    before it, one number per partition, give each partition its start."""
+    ordered = sort_history(listings, tuple(OBSERVATION_ORDER))
+    numbered = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
+    part, row = F.shiftright("_id", 33), F.col("_id").bitwiseAND(F.lit(2 ** 33 - 1))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    # At most one row per partition, so the broadcast stays small; it also keeps the order.
+    placed = numbered.withColumn("_part", part).join(F.broadcast(starts), "_part")
+    return placed.select((F.col("_start") + row + 1).alias("position"), *listings.columns)
+
+
 def stamp_snapshot_day(rows: DataFrame, as_of: dt.date) -> DataFrame:
     """Give rows collected without a day of their own the run's collection day."""
     return rows.withColumn("day_recorded", F.lit(as_of).cast("date"))

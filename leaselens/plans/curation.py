@@ -97,11 +97,6 @@ def duplicate_day_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.duplicate_day_audit(unified_history(spark, data_dir, keep_overlap_day=True))
 
 
-def curate_listing_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated unit-day history."""
-    return curated_history(spark, data_dir)
-
-
 def price_change_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling view with price changes and observation numbers."""
     return modelling_view(spark, data_dir)

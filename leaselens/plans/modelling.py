@@ -14,54 +14,59 @@ from pyspark.sql import functions as F
 from leaselens.models import features as feat
 from leaselens.models import linear, network
 from leaselens.plans.curation import curated_history
+from leaselens.plans.refresh import COLLECTED_VERSION, refresh_curated_history_query
 from leaselens.session import checkpoint_dir, materialize
 
 LINEAR_FRACTION, LINEAR_SEED = 0.7, 100
 NETWORK_FRACTION, NETWORK_SEED = 0.8, 0
 
 
-def _design(spark: SparkSession, data_dir: str, reuse: bool = False):
-    curated = curated_history(spark, data_dir)
-    if reuse:
-        # The level scan and the later passes read the same rows: keep them once.
-        curated = materialize(feat.complete_rows(curated).drop("_weekday", "_month"))
-    return feat.design_rows(curated)
+def _complete_rows(curated: DataFrame) -> DataFrame:
+    """The columns that the linear models read, of every row that has them all. Spark then also
+    leaves out the joins that only other columns need."""
+    used = dict.fromkeys([*feat.DESIGN_KEY, *feat.NUMERIC_FEATURES, "city", feat.LABEL])
+    return feat.complete_rows(curated).select(*used)
 
 
-def _split_design(spark: SparkSession, data_dir: str):
-    # The design rows are already kept; the split is a projection of them.
-    wide, levels = _design(spark, data_dir, reuse=True)
+def _split_design(curated: DataFrame):
+    # The level scan and the later passes read the same rows: keep them once.
+    wide, levels = feat.design_rows(materialize(_complete_rows(curated)))
     return feat.with_membership(wide, LINEAR_FRACTION, LINEAR_SEED), levels
 
 
 def rent_design_matrix_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features, one-hot indicators and the label of every complete history row."""
-    wide, levels = _design(spark, data_dir)
+    wide, levels = feat.design_rows(curated_history(spark, data_dir))
     return feat.as_feature_map(wide, levels)
 
 
 def train_test_membership_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 70/30 assignment of design rows, independent of partitioning."""
-    wide, _ = _design(spark, data_dir)
-    return feat.train_test_membership(wide, LINEAR_FRACTION, LINEAR_SEED)
+    rows = _complete_rows(curated_history(spark, data_dir))
+    return feat.train_test_membership(rows, LINEAR_FRACTION, LINEAR_SEED)
 
 
-def _fit(spark: SparkSession, data_dir: str):
-    split, levels = _split_design(spark, data_dir)
-    names = levels.feature_names()
-    train = split.filter(F.col("in_train"))
-    return split, names, linear.fit_ols(train, names)
+def _fit(curated: DataFrame, with_residuals: bool = False):
+    """The no-intercept fit; only inference and fit statistics need the pass over residuals."""
+    split, levels = _split_design(curated)
+    fit = linear.fit_ols(split.filter(F.col("in_train")), levels.feature_names(), with_residuals=with_residuals)
+    return split, levels, fit
 
 
-def ols_through_origin_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def ols_through_origin(curated: DataFrame) -> DataFrame:
     """No-intercept least squares on the training rows: one row per feature."""
-    _, names, fit = _fit(spark, data_dir)
-    return linear.coefficients_frame(spark, fit.names, fit.coef)
+    _, _, fit = _fit(curated)
+    return linear.coefficients_frame(curated.sparkSession, fit.names, fit.coef)
+
+
+def ols_through_origin_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the no-intercept rent model."""
+    return ols_through_origin(curated_history(spark, data_dir))
 
 
 def ols_coefficient_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard errors, t statistics, p-values and 95% intervals of the no-intercept fit."""
-    _, _, fit = _fit(spark, data_dir)
+    _, _, fit = _fit(curated_history(spark, data_dir), with_residuals=True)
     return spark.createDataFrame(linear.coefficient_summary(fit), linear.COEFFICIENT_SUMMARY_SCHEMA)
 
 
@@ -71,14 +76,14 @@ def _floats(row: tuple) -> tuple:
 
 def ols_fit_statistics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-fit statistics of the no-intercept model."""
-    _, _, fit = _fit(spark, data_dir)
+    _, _, fit = _fit(curated_history(spark, data_dir), with_residuals=True)
     return spark.createDataFrame([_floats(linear.fit_statistics(fit))], linear.FIT_STATISTICS_SCHEMA)
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    split, names, fit = _fit(spark, data_dir)
+def _scored(curated: DataFrame) -> DataFrame:
+    split, _, fit = _fit(curated)
     held_out = split.filter(~F.col("in_train"))
-    pred = linear.prediction(names, fit.coef)
+    pred = linear.prediction(fit.names, fit.coef)
     return held_out.select(
         "file_version", "line_no", "unique_id", "label", pred.alias("prediction"),
     ).withColumn("residual", F.col("label") - F.col("prediction"))
@@ -86,7 +91,7 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_rent_linear_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows scored by the no-intercept model."""
-    return _scored(spark, data_dir)
+    return _scored(curated_history(spark, data_dir))
 
 
 def holdout_metrics(scored: DataFrame, model: str) -> DataFrame:
@@ -101,14 +106,37 @@ def holdout_metrics(scored: DataFrame, model: str) -> DataFrame:
     return stats.select(F.lit(model).alias("model"), "n", r2.alias("r2"), "mae")
 
 
-def holdout_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_holdout_metrics(curated: DataFrame) -> DataFrame:
     """Held-out R² and MAE of the no-intercept model."""
-    return holdout_metrics(_scored(spark, data_dir), "ols_through_origin")
+    return holdout_metrics(_scored(curated), "ols_through_origin")
+
+
+def holdout_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out R² and MAE of the no-intercept rent model."""
+    return linear_holdout_metrics(curated_history(spark, data_dir))
+
+
+def score_new_listings(archive: DataFrame, listings: DataFrame) -> DataFrame:
+    """Score curated ``listings`` with the model fitted on the ``archive``. A city, weekday or
+    month that the archive never saw adds nothing."""
+    _, levels, fit = _fit(archive)
+    own = ["url", "day_recorded", "unique_id", "apartment_name", "city", "beds", feat.LABEL]
+    features = [c.alias(n) for n, c in feat.feature_columns(levels).items()]
+    rows = feat.complete_rows(listings).select(F.struct(*own).alias("listing"), *features)
+    return rows.select("listing.*", linear.prediction(fit.names, fit.coef).alias("prediction")).withColumn(
+        "residual", F.col(feat.LABEL) - F.col("prediction"))
+
+
+def score_new_listings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly collected listings with the rent that the archive's model expects."""
+    refreshed = refresh_curated_history_query(spark, data_dir)
+    return score_new_listings(curated_history(spark, data_dir),
+                              refreshed.filter(F.col("file_version") == COLLECTED_VERSION))
 
 
 def variance_inflation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncentred VIF of each training feature, largest first."""
-    _, _, fit = _fit(spark, data_dir)
+    _, _, fit = _fit(curated_history(spark, data_dir))
     rows = linear.variance_inflation(fit.stats)
     df = spark.createDataFrame(rows, "feature string, vif double").withColumn("vif", F.bround("vif", 2))
     order = Window.orderBy(F.col("vif").desc_nulls_last(), "feature")
@@ -117,7 +145,7 @@ def variance_inflation_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_with_intercept_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares with an intercept on every design row (the split is not used)."""
-    wide, levels = _design(spark, data_dir, reuse=True)
+    wide, levels = _split_design(curated_history(spark, data_dir))
     fit = linear.fit_ols(wide, levels.feature_names(), intercept=True, with_residuals=False)
     return linear.coefficients_frame(spark, fit.names, fit.coef)
 
@@ -126,7 +154,8 @@ def linear_rent_model_report_query(spark: SparkSession, data_dir: str) -> DataFr
     """The whole linear modelling run as one long table (section, feature, statistic,
     value): coefficients with inference, fit statistics, held-out metrics, VIFs and the
     all-rows intercept fit."""
-    split, names, fit = _fit(spark, data_dir)
+    split, levels, fit = _fit(curated_history(spark, data_dir), with_residuals=True)
+    names = levels.feature_names()
     rows = []
     for feature, coef, se, t, p, lo, hi in linear.coefficient_summary(fit):
         for stat, value in (("coef", coef), ("std_err", se), ("t", t), ("p_value", p), ("ci_low", lo), ("ci_high", hi)):

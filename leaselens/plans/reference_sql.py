@@ -457,6 +457,10 @@ SELECT unique_id, prev_day AS left_after, day_recorded AS back_on,
        prev_last_price AS price_before, first_price AS price_after
 FROM with_prev WHERE day_recorded - prev_day > 1""".replace("\n, ranked", ", ranked", 1))
 
+EXPORT_SORTED_HISTORY_SQL = _with(CURATED_CTES, f"""
+SELECT row_number() OVER (ORDER BY {OBS_ORDER_SQL.replace('FIRST', 'LAST')}) AS position, {CURATED_COLUMNS_SQL}
+FROM curated""")
+
 COMPLEX_PRICE_DISPERSION_SQL = _with(CURATED_CTES, """
 SELECT url, day_recorded, count(*) AS units, min(rate) AS min_rate, max(rate) AS max_rate, avg(rate) AS mean_rate,
        stddev_pop(rate) AS stddev_rate
@@ -524,7 +528,6 @@ HISTORY_REFERENCE_SQL = {
     "unit_min_price": UNIT_MIN_PRICE_SQL,
     "listings_without_catalog": LISTINGS_WITHOUT_CATALOG_SQL,
     "duplicate_day_audit": DUPLICATE_DAY_AUDIT_SQL,
-    "curate_listing_history": CURATE_LISTING_HISTORY_SQL,
     "price_change_history": PRICE_CHANGE_HISTORY_SQL,
     "avg_rent_by_day_beds": AVG_RENT_BY_DAY_BEDS_SQL,
     "rent_trend_report": RENT_TREND_REPORT_SQL,
@@ -560,6 +563,8 @@ HISTORY_REFERENCE_SQL = {
 
 # Reference SQL of queries defined outside the curation plan, by query name.
 OTHER_REFERENCE_SQL = {
+    "curate_listing_history": CURATE_LISTING_HISTORY_SQL,
+    "export_sorted_history": EXPORT_SORTED_HISTORY_SQL,
     "duplicate_page_fetches": DUPLICATE_PAGE_FETCHES_SQL,
     "pages_outside_catalog": PAGES_OUTSIDE_CATALOG_SQL,
     "train_test_membership": TRAIN_TEST_MEMBERSHIP_SQL,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leaselens.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS
+from leaselens.schemas import SNAPSHOT_COLUMNS
 from leaselens.session import checkpoint_dir
 from leaselens.sources.snapshots import name_by_position, typed_from_text
 
@@ -68,13 +68,21 @@ def _header_name(name: str) -> str:
     return name.strip().lower().replace(".", "_").replace(" ", "_")
 
 
+# Quotes are doubled, white space is kept, and both NULL and empty text are an empty field.
+CSV_FORMAT = {"escape": '"', "lineSep": "\n", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
+
+
+def _null_if_empty(text: DataFrame) -> DataFrame:
+    return text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in text.columns])
+
+
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     """A snapshot CSV with a header, read as text and matched to the snapshot columns by
     header name (trimmed, case-insensitive, ``sq.ft`` as ``sq_ft``), then typed; quoted
-    fields may hold newlines and white space is kept exactly. Columns the file lacks (the
-    offer column of the first generation) are NULL, and so is ``line_no`` when absent."""
-    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False,
-                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    fields may hold newlines, white space is kept exactly and an empty field is NULL. Columns the
+    file lacks (the offer column of the first generation) are NULL, and so is ``line_no`` when absent."""
+    raw = _null_if_empty(spark.read.csv(path, header=True, multiLine=True, inferSchema=False, **CSV_FORMAT))
     by_name = {_header_name(c): c for c in raw.columns}
     cols = [F.col(f"`{by_name['line_no']}`").try_cast("bigint").alias("line_no") if "line_no" in by_name
             else F.lit(None).cast("bigint").alias("line_no")]
@@ -84,28 +92,31 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
+def read_headerless_text(spark: SparkSession, path: str) -> DataFrame:
+    """A headerless snapshot CSV as text columns ``c01`` to ``c15`` behind ``line_no``."""
+    names = ["line_no"] + [f"c{i:02d}" for i in range(1, 16)]
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    raw = _null_if_empty(spark.read.schema(schema).csv(path, header=False, multiLine=True, **CSV_FORMAT))
+    return raw.withColumn("line_no", F.col("line_no").try_cast("bigint"))
+
+
 def read_headerless_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headerless snapshot CSV whose columns take the snapshot names by position."""
-    schema = T.StructType([T.StructField("line_no", T.LongType())] +
-                          [T.StructField(f"c{i:02d}", T.StringType()) for i in range(1, 16)])
-    raw = spark.read.schema(schema).csv(path, header=False, multiLine=True, escape='"',
-                                        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    return name_by_position(raw)
+    return name_by_position(read_headerless_text(spark, path))
+
+
+def _printed_word(word: F.Column) -> F.Column:
+    quote = F.when(word.contains("'"), '"').otherwise("'")
+    return F.concat(quote, word, quote)
 
 
 def write_listings_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Write snapshot rows as CSV: the amenity list printed as ``['a', 'b']``, quotes and
-    newlines escaped, white space kept."""
-    fields = {f.name: f for f in SNAPSHOT_FIELDS}
+    """Write listing rows as CSV, replacing the last files: lists printed as ``['a', 'b']``,
+    quotes and newlines escaped, white space kept, NULL and empty text as an empty field."""
     cols = []
-    for c in df.columns:
-        if c in fields and isinstance(fields[c].dataType, T.ArrayType):
-            cols.append(F.when(F.col(c).isNotNull(), F.concat(
-                F.lit("["), F.array_join(F.transform(c, lambda w: F.concat(F.lit("'"), w, F.lit("'"))), ", "),
-                F.lit("]"))).alias(c))
-        else:
-            cols.append(F.col(c).cast("string").alias(c))
-    df.select(*cols).write.mode("overwrite").csv(
-        path, header=header, escape='"', quoteAll=False,
-        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-    )
+    for field in df.schema.fields:
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.ArrayType):
+            value = F.concat(F.lit("["), F.array_join(F.transform(value, _printed_word), ", "), F.lit("]"))
+        cols.append(value.cast("string").alias(field.name))
+    df.select(*cols).write.mode("overwrite").csv(path, header=header, **CSV_FORMAT)

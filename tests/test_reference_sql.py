@@ -28,6 +28,8 @@ def test_query_matches_reference(spark, folder, name):
 
 
 OTHER_QUERIES = {
+    "curate_listing_history": "stored_history",
+    "export_sorted_history": "stored_history",
     "duplicate_page_fetches": "collection",
     "pages_outside_catalog": "collection",
     "train_test_membership": "modelling",
@@ -37,9 +39,9 @@ OTHER_QUERIES = {
 
 @pytest.mark.parametrize("name", sorted(OTHER_QUERIES))
 def test_other_query_matches_reference(spark, folder, name):
-    from leaselens.plans import collection, modelling
+    from leaselens.plans import collection, modelling, stored_history
     from leaselens.plans.reference_sql import OTHER_REFERENCE_SQL
 
-    module = {"collection": collection, "modelling": modelling}[OTHER_QUERIES[name]]
+    module = {"collection": collection, "modelling": modelling, "stored_history": stored_history}[OTHER_QUERIES[name]]
     path, con = folder
     assert_same(getattr(module, f"{name}_query")(spark, path), con, OTHER_REFERENCE_SQL[name])
