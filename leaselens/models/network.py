@@ -1,17 +1,15 @@
 """A 64-64-1 ReLU rent network trained data-parallel on Spark.
 
-MLlib has no neural regressor, so training is written as Spark jobs: the standardized rows
-stay partitioned on the executors (written to the shared checkpoint folder when one is set,
-so a lost executor re-reads them instead of recomputing the history), and each epoch is one
-job. Every partition starts from the broadcast weights, takes Adam steps over its own rows
-in mini-batches, and returns its weights and Adam moments scaled by its row count; Spark
-sums those vectors on the executors (``Summarizer``), and the driver divides by the rows to
-get the next weights (parameter averaging, as in federated averaging). Only model-sized
-vectors ever reach the driver. The same job measures the loss of the incoming weights, so
-the loss after epoch e is read in job e + 1 and one last evaluation pass closes the table.
-
-Loss is mean absolute error. The label is standardized for training and the losses are
-reported in label units.
+MLlib has no neural regressor, so training is written as Spark jobs. The standardized rows stay
+partitioned on the executors, kept once so that a lost executor reads them again. Every epoch
+goes through a fixed number of mini-batches, to which a hash of its key assigns each row. One
+mini-batch is one job: each task sums the gradient over its rows of the mini-batch, Spark adds
+those sums (``Summarizer``) and the driver takes one Adam step. So the result doesn't depend on
+how the rows are partitioned, and only model-sized vectors reach the driver.
+
+An epoch's first job also measures the loss of the weights it was given: the loss after epoch e
+is read in epoch e + 1, and one last pass closes the table. Loss is mean absolute error. The
+label is standardized for training and the losses are reported in label units.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leaselens.session import checkpoint_dir
+from leaselens.session import materialize
 
 
 @dataclass
@@ -36,10 +34,9 @@ class NetworkConfig:
     hidden: tuple[int, ...] = (64, 64)
     epochs: int = 100
     learning_rate: float = 1e-3
-    batch_size: int = 32
+    batches_per_epoch: int = 2
     validation_fraction: float = 0.2
     seed: int = 0
-    rows_per_partition: int = 20000
     beta1: float = 0.9
     beta2: float = 0.999
     epsilon: float = 1e-7
@@ -87,9 +84,9 @@ def forward(params: list[np.ndarray], x: np.ndarray):
 
 
 def mae_gradient(params: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
-    """Gradient of mean |prediction - y| over the batch."""
+    """Gradient of the sum of |prediction - y| over the rows."""
     pred, acts = forward(params, x)
-    delta = (np.sign(pred - y) / len(y))[:, None]
+    delta = np.sign(pred - y)[:, None]
     grads = [None] * len(params)
     layers = len(params) // 2
     for i in reversed(range(layers)):
@@ -100,45 +97,28 @@ def mae_gradient(params: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> list
     return grads
 
 
-def _train_partition(state_bc, shapes, cfg: NetworkConfig, train: bool):
+def _partial_sums(params_bc, shapes, batch: int | None, with_loss: bool):
+    """Per task: loss and number of the training and of the validation rows, number of the rows in
+    mini-batch ``batch`` and the sum of their gradients. Holds one Arrow batch at a time."""
     def run(frames):
-        state = state_bc.value
-        flat, m, v, t = state["params"].copy(), state["m"].copy(), state["v"].copy(), state["t"]
-        xs, ys, roles = [], [], []
-        for pdf in frames:
-            if len(pdf):
-                xs.append(np.stack(pdf["x"].to_numpy()))
-                ys.append(pdf["y"].to_numpy(dtype=float))
-                roles.append(pdf["role"].to_numpy())
-        if not xs:
-            return
-        x, y, role = np.concatenate(xs), np.concatenate(ys), np.concatenate(roles)
+        flat = params_bc.value
         params = unflatten(flat, shapes)
-        pred, _ = forward(params, x)
-        err = np.abs(pred - y)
-        is_val = role == "val"
-        loss_train, n_train = float(err[~is_val].sum()), int((~is_val).sum())
-        loss_val, n_val = float(err[is_val].sum()), int(is_val.sum())
-        steps = 0
-        if train and n_train:
-            xt, yt = x[~is_val], y[~is_val]
-            rng = np.random.default_rng([cfg.seed, state["epoch"], int(abs(hash(float(yt.sum()))) % (2 ** 31))])
-            order = rng.permutation(n_train)
-            b1, b2 = cfg.beta1, cfg.beta2
-            for start in range(0, n_train, cfg.batch_size):
-                idx = order[start:start + cfg.batch_size]
-                grads = np.concatenate([g.ravel() for g in mae_gradient(unflatten(flat, shapes), xt[idx], yt[idx])])
-                t += 1
-                steps += 1
-                m = b1 * m + (1 - b1) * grads
-                v = b2 * v + (1 - b2) * grads * grads
-                m_hat = m / (1 - b1 ** t)
-                v_hat = v / (1 - b2 ** t)
-                flat = flat - cfg.learning_rate * m_hat / (np.sqrt(v_hat) + cfg.epsilon)
-        weight = float(n_train)
-        head = np.array([weight, loss_train, float(n_train), loss_val, float(n_val), steps * weight])
-        vec = np.concatenate([head, flat * weight, m * weight, v * weight])
-        yield pd.DataFrame({"v": [vec.tolist()]})
+        losses, n_batch, gradient = np.zeros(4), 0, np.zeros_like(flat)
+        for pdf in frames:
+            if not with_loss:
+                pdf = pdf[pdf["batch"] == batch]
+            if len(pdf) == 0:
+                continue
+            x, y = np.stack(pdf["x"].to_numpy()), pdf["y"].to_numpy(dtype=float)
+            val = (pdf["role"] == "val").to_numpy()
+            if with_loss:
+                error = np.abs(forward(params, x)[0] - y)
+                losses += [error[~val].sum(), (~val).sum(), error[val].sum(), val.sum()]
+            chosen = ~val & (pdf["batch"] == batch).to_numpy()
+            if chosen.any():
+                n_batch += int(chosen.sum())
+                gradient += np.concatenate([g.ravel() for g in mae_gradient(params, x[chosen], y[chosen])])
+        yield pd.DataFrame({"v": [np.concatenate([losses, [n_batch], gradient]).tolist()]})
 
     return run
 
@@ -156,49 +136,46 @@ class TrainedNetwork:
     model_path: str | None = None
 
 
-def _persist_rows(rows: DataFrame) -> DataFrame:
-    """Keep the training rows for the epochs: in the shared checkpoint folder when the
-    cluster names one (lineage cut, survives lost executors), else cached."""
-    if checkpoint_dir(rows.sparkSession):
-        return rows.checkpoint(eager=True)
-    return rows.persist()
-
-
 def train_network(rows: DataFrame, cfg: NetworkConfig, feature_names: list[str], feature_mean: np.ndarray,
                   feature_std: np.ndarray, label_mean: float, label_std: float,
-                  model_dir: str | None = None) -> TrainedNetwork:
-    """Train on ``rows`` (columns ``x`` standardized features array, ``y`` standardized
-    label, ``role`` 'train' or 'val')."""
+                  model_dir: str) -> TrainedNetwork:
+    """Train on ``rows``: ``x`` standardized features array, ``y`` standardized label, ``role``
+    'train' or 'val', ``batch`` the row's mini-batch from 0. The weights are saved in ``model_dir``."""
     spark = rows.sparkSession
-    sc = spark.sparkContext
-    n_rows = rows.count()
-    parts = max(1, min(sc.defaultParallelism, math.ceil(n_rows / cfg.rows_per_partition)))
-    data = _persist_rows(rows.repartition(parts))
+    data = materialize(rows)
     shapes = layer_shapes(len(feature_names), cfg.hidden)
     flat = init_params(shapes, cfg.seed)
+
+    def sums(batch: int | None, with_loss: bool) -> np.ndarray:
+        bc = spark.sparkContext.broadcast(flat)
+        parts = data.mapInPandas(_partial_sums(bc, shapes, batch, with_loss), "v array<double>")
+        total = parts.select(Summarizer.sum(array_to_vector("v")).alias("s")).first()["s"].toArray()
+        bc.destroy()
+        return total
+
+    def losses(epoch: int, total: np.ndarray) -> tuple[int, float, float]:
+        train, n_train, val, n_val = total[:4]
+        return epoch, train / max(n_train, 1) * label_std, val / max(n_val, 1) * label_std
+
     m, v, t = np.zeros_like(flat), np.zeros_like(flat), 0
-    size = flat.size
     history = []
-    for epoch in range(1, cfg.epochs + 2):
-        last = epoch == cfg.epochs + 1
-        bc = sc.broadcast({"params": flat, "m": m, "v": v, "t": t, "epoch": epoch})
-        out = data.mapInPandas(_train_partition(bc, shapes, cfg, train=not last), "v array<double>")
-        total = out.select(Summarizer.sum(array_to_vector("v")).alias("s")).first()["s"].toArray()
-        bc.destroy()
-        weight, loss_tr, n_tr, loss_val, n_val, steps_w = total[:6]
-        if epoch > 1:
-            history.append((epoch - 1, loss_tr / max(n_tr, 1) * label_std, loss_val / max(n_val, 1) * label_std))
-        if not last and weight > 0:
-            body = total[6:]
-            flat = body[:size] / weight
-            m = body[size:2 * size] / weight
-            v = body[2 * size:] / weight
-            t += int(round(steps_w / weight))
-    if isinstance(data, DataFrame):
-        data.unpersist()
+    for epoch in range(cfg.epochs):
+        for batch in range(cfg.batches_per_epoch):
+            total = sums(batch, with_loss=batch == 0)
+            if batch == 0 and epoch > 0:
+                history.append(losses(epoch, total))
+            if total[4] == 0:
+                continue
+            gradient = total[5:] / total[4]
+            t += 1
+            m = cfg.beta1 * m + (1 - cfg.beta1) * gradient
+            v = cfg.beta2 * v + (1 - cfg.beta2) * gradient * gradient
+            m_hat, v_hat = m / (1 - cfg.beta1 ** t), v / (1 - cfg.beta2 ** t)
+            flat = flat - cfg.learning_rate * m_hat / (np.sqrt(v_hat) + cfg.epsilon)
+    history.append(losses(cfg.epochs, sums(None, with_loss=True)))
+    data.unpersist()
     net = TrainedNetwork(shapes, flat, feature_names, feature_mean, feature_std, label_mean, label_std, history)
-    if model_dir:
-        net.model_path = save_weights(spark, net, model_dir)
+    net.model_path = save_weights(spark, net, model_dir)
     return net
 
 

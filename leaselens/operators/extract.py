@@ -97,21 +97,12 @@ def _parse_batches(section_types):
     return parse
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound, so it should use every core. A large page table scans into
-    many splits and is parsed where it is read; a small one (a few files, a few row groups)
-    may scan into fewer splits than the cluster has cores, and only then is it spread by
-    page id first. The check is a planning-time split count, not a job."""
-    splits = pages.rdd.getNumPartitions()
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores, "page_id") if splits < cores else pages
-
-
 def parse_sections(pages: DataFrame, section_types=DEFAULT_SECTION_TYPES) -> DataFrame:
     """One row per bedroom section found on each page, with its cards and the raw id slices
-    of its ``div.units`` markup. Pages without markup or sections give no row."""
-    source = spread_for_parsing(pages.select(*PAGE_INPUT_COLUMNS))
-    parsed = source.mapInArrow(_parse_batches(tuple(section_types)), PARSED_SECTION)
+    of its ``div.units`` markup. Pages without markup or sections give no row.
+
+    Pages are parsed in the partitions they come in."""
+    parsed = pages.select(*PAGE_INPUT_COLUMNS).mapInArrow(_parse_batches(tuple(section_types)), PARSED_SECTION)
     return parsed.withColumns(
         {
             "unit_slices": identity.id_slices("units_markup", identity.UNIT_MARKER),

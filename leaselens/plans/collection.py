@@ -1,6 +1,7 @@
 """The collection job: stored complex pages + catalog -> daily listing snapshot.
 
-Query functions take ``(spark, data_dir)``; ``run_collection`` writes the snapshot.
+Query functions take ``(spark, data_dir)``. Pages are parsed where they are read. Where a table
+has fewer row groups than the cluster has cores, ``page_partitions`` spreads them first.
 """
 
 from __future__ import annotations
@@ -12,12 +13,15 @@ from leaselens.operators import extract
 from leaselens.schemas import COLLECTED_SNAPSHOT
 from leaselens.session import materialize
 from leaselens.sources.catalog import read_catalog
-from leaselens.sources.files import read_day_partitioned, replace_days
+from leaselens.sources.files import read_day_partitioned, replace_days, work_dir
 from leaselens.sources.tables import read_table
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "listing_pages"), read_catalog(spark, data_dir)
+def _inputs(spark: SparkSession, data_dir: str, page_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    pages = read_table(spark, data_dir, "listing_pages")
+    if page_partitions:
+        pages = pages.repartition(page_partitions, "page_id")
+    return pages, read_catalog(spark, data_dir)
 
 
 def collected_cards(pages: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -55,9 +59,9 @@ def parse_unit_specs_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.parse_unit_specs(collected_cards(pages, catalog))
 
 
-def estimate_vacancy_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_vacancy_query(spark: SparkSession, data_dir: str, page_partitions: int | None = None) -> DataFrame:
     """Cards per complex and day over the complex's units, with the day's complex number."""
-    pages, catalog = _inputs(spark, data_dir)
+    pages, catalog = _inputs(spark, data_dir, page_partitions)
     return extract.estimate_vacancy(collected_cards(pages, catalog), catalog)
 
 
@@ -91,10 +95,11 @@ def pages_outside_catalog_query(spark: SparkSession, data_dir: str) -> DataFrame
     return extract.pages_outside_catalog(pages, catalog)
 
 
-def collect_daily_snapshot_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily listing snapshot built from every stored page."""
-    pages, catalog = _inputs(spark, data_dir)
-    return snapshot_from_pages(pages, catalog)
+def collect_daily_snapshot_query(spark: SparkSession, data_dir: str, page_partitions: int | None = None) -> DataFrame:
+    """The daily listing snapshot built from every stored page, stored by day."""
+    pages, catalog = _inputs(spark, data_dir, page_partitions)
+    folder = f"{work_dir(spark, 'collection')}/snapshot"
+    return store_days(pages, catalog, folder).select(*extract.SNAPSHOT_OUTPUT)
 
 
 # ---- stored snapshot -------------------------------------------------------------------------
@@ -106,6 +111,14 @@ def collect_days(pages: DataFrame, catalog: DataFrame, days) -> DataFrame:
     return snapshot_from_pages(day_pages, catalog)
 
 
+def store_days(pages: DataFrame, catalog: DataFrame, snapshot_path: str) -> DataFrame:
+    """Collect ``pages`` into the stored snapshot, replacing every day they hold, and return
+    the stored snapshot."""
+    days = [r.day_recorded for r in pages.select("day_recorded").distinct().collect()]
+    replace_days(snapshot_from_pages(pages, catalog), snapshot_path, days)
+    return read_day_partitioned(pages.sparkSession, snapshot_path, COLLECTED_SNAPSHOT)
+
+
 def replace_snapshot_day(spark: SparkSession, snapshot_path: str, pages: DataFrame, catalog: DataFrame,
                          day) -> DataFrame:
     """Upsert one collection day into the stored snapshot: the day is rebuilt from all of its

@@ -15,7 +15,8 @@ from leaselens.models import features as feat
 from leaselens.models import linear, network
 from leaselens.plans.curation import curated_history
 from leaselens.plans.refresh import COLLECTED_VERSION, refresh_curated_history_query
-from leaselens.session import checkpoint_dir, materialize
+from leaselens.session import materialize
+from leaselens.sources.files import work_dir
 
 LINEAR_FRACTION, LINEAR_SEED = 0.7, 100
 NETWORK_FRACTION, NETWORK_SEED = 0.8, 0
@@ -220,7 +221,7 @@ def fit_rent_network(spark: SparkSession, data_dir: str, cfg: network.NetworkCon
                      model_dir: str | None = None):
     """Train the rent network, score the held-out units and report their mean absolute error
     against predicting the training median; weights and metrics are saved under
-    ``model_dir`` (default: the shared checkpoint folder)."""
+    ``model_dir`` (default: a new folder under the shared checkpoint folder)."""
     cfg = cfg or network.NetworkConfig()
     split, names = _network_rows(spark, data_dir)
     _, mean, std = _standardization(split, names)
@@ -231,8 +232,9 @@ def fit_rent_network(spark: SparkSession, data_dir: str, cfg: network.NetworkCon
     rows = split.filter(F.col("in_train")).select(
         x.alias("x"), ((F.col("label") - label_mean) / label_std).alias("y"),
         F.when(val, "val").otherwise("train").alias("role"),
+        F.floor(feat.split_hash(cfg.seed + 2) * cfg.batches_per_epoch).cast("int").alias("batch"),
     )
-    model_dir = model_dir or checkpoint_dir(spark)
+    model_dir = model_dir or work_dir(spark, "rent-network")
     net = network.train_network(rows, cfg, names, mean, std, label_mean, label_std, model_dir)
     held_out = split.filter(~F.col("in_train")).select("unique_id", F.col("label").alias("actual"), x.alias("x"))
     scored = materialize(network.predict(net, held_out).select(
@@ -244,9 +246,8 @@ def fit_rent_network(spark: SparkSession, data_dir: str, cfg: network.NetworkCon
         F.avg(F.abs("residual")).alias("held_out_mae"),
         F.avg(F.abs(F.col("actual") - F.lit(median))).alias("median_baseline_mae"),
     ).first().asDict()
-    if net.model_path:
-        spark.createDataFrame([metrics], "held_out_rows bigint, held_out_mae double, median_baseline_mae double") \
-            .coalesce(1).write.mode("errorifexists").parquet(net.model_path + "-metrics")
+    spark.createDataFrame([metrics], "held_out_rows bigint, held_out_mae double, median_baseline_mae double") \
+        .coalesce(1).write.mode("errorifexists").parquet(net.model_path + "-metrics")
     return net, scored, metrics
 
 
