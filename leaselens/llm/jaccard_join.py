@@ -58,6 +58,12 @@ def searched(n: int) -> int:
     return min(n, ceil(SEARCHED_SHARE * n) + 1)
 
 
+def least_found(n: int) -> int:
+    """The searched shingles of a set of ``n`` that are sure to be found with a partner. Shingles
+    that only one of the two has can push common ones out of what is searched of either."""
+    return min(min(searched(n) - n, searched(m) - m) + least_overlap(n, m) for m in range(ceil(0.75 * n), 4 * n // 3 + 1))
+
+
 def light_limit() -> int:
     """The boundary between light and heavy sets: rows written for subsets against rows
     written for inverted lists."""
@@ -68,6 +74,9 @@ def light_limit() -> int:
 
 
 LIGHT = light_limit()
+# The least numbers found for small sets. From this size on, a set's own other shingles, at most a
+# quarter, always push out more than a partner's do.
+LEAST_FOUND = [0, *map(least_found, range(1, 60))]
 
 # Documents without an id are told apart by their text.
 DOC = "coalesce(doc_id, xxhash64(text))"
@@ -164,7 +173,8 @@ def heavy_links(documents: DataFrame, first_docs: DataFrame) -> DataFrame:
         docs.mapInArrow(searched_rows, "doc long, shingle long, known boolean")
         .withColumn("n", F.count("*").over(Window.partitionBy("shingle")))
         .filter("known OR n > 1").groupBy("doc").agg(F.count("*").alias("n_found")))
-    enough = f"n_found >= least(n_shingles, ceil({SEARCHED_SHARE} * n_shingles) + 1) - n_shingles DIV 4"
+    enough = f"""n_found >= coalesce(get(array({", ".join(map(str, LEAST_FOUND))}), CAST(n_shingles AS INT)),
+        ceil({SEARCHED_SHARE} * n_shingles) + 1 - n_shingles DIV 4)"""
     promising = shared_checkpoint(found.join(first_docs, "doc").filter(enough).select("doc").distinct())
     if promising.count() <= BROADCAST_DOCS:
         promising = F.broadcast(promising)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
+
+import pyarrow as pa
 
 from leaselens.llm.components import connected_components
-from leaselens.llm.jaccard_join import LIGHT, first_of_groups, similar_groups
+from leaselens.llm.jaccard_join import (LEAST_FOUND, LIGHT, first_of_groups, least_found, searched, shingle_sets,
+                                        similar_groups)
 
 
 def shingles(text):
@@ -59,6 +63,27 @@ def test_equals_all_pairs(spark):
     assert kept.count(None) == 1
 
 
+def test_links_hold_wherever_the_longer_texts_own_shingles_sort(spark):
+    rng, pairs = random.Random(8), {}
+    while len(pairs) < 28:
+        words = ["".join(rng.choice("abcdefghij") for _ in range(8)) for _ in range(12)]
+        texts = " ".join(words[:10]), " ".join(words)
+        short, long = map(set, shingle_sets(pa.array(texts)))
+        pairs.setdefault(tuple(i for i, s in enumerate(sorted(long)) if s not in short), texts)
+    rows = [(2 * i + k, text) for i, texts in enumerate(pairs.values()) for k, text in enumerate(texts)]
+    got = {r.doc_id: r.component_id for r in similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i // 2 * 2 for i, _ in rows}
+
+
+def test_no_layout_finds_fewer_shingles_than_demanded():
+    for n, m in [(6, 8), (15, 20)]:
+        for own in combinations(range(m), m - n):
+            common = [i for i in range(m) if i not in own]
+            found = len(set(common[:searched(n)]) & set(range(searched(m))))
+            assert found >= max(LEAST_FOUND[n], LEAST_FOUND[m])
+    assert all(least_found(n) == searched(n) - n // 4 for n in range(len(LEAST_FOUND), 2000))
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([((i * 37) % 101, ((i + 1) * 37) % 101) for i in range(100)] + [(500, 501)], "a long, b long")
     got = {(r.node, r.component) for r in connected_components(links).collect()}
