@@ -23,7 +23,10 @@ from leaselens.llm.tables import read_corpus
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops texts of which no language can be told: null, empty, or without a letter."""
-    found = with_language(docs, train_network(docs))
+    network = train_network(docs)
+    if network is None:  # no text has a label to learn from
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = with_language(docs, network)
     return found.filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

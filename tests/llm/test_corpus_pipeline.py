@@ -6,6 +6,13 @@ import importlib
 import random
 
 
+def test_texts_without_any_language_label_stay(spark):
+    pipeline = importlib.import_module("corpus_pipeline")
+    rows = [(1, None, None), (2, "", None), (3, "12 !", None), (4, "plain words", None), (5, "слово", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(pipeline.identify_language(spark, docs, "").collect()) == rows[3:]
+
+
 def test_stages_decide_and_keep_the_rest(spark, tmp_path):
     pipeline, rng = importlib.import_module("corpus_pipeline"), random.Random(1)
     prose = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 8))) for _ in range(n))
