@@ -1,4 +1,4 @@
-"""Token ids of a public byte-level BPE vocabulary. Special tokens' strings are ordinary text."""
+"""Token ids of a public byte-level BPE vocabulary. Its end-of-text marker is one token of its own."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ import numpy as np
 # The split pattern of the vocabulary, as published with it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 
 
 @cache
@@ -20,8 +21,8 @@ def encoding(folder: str):
 
     with open(os.path.join(folder, RANKS_FILE), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
 def token_ids(text: str, folder: str) -> np.ndarray:
-    return np.array(encoding(folder).encode_ordinary(text), "<u4")
+    return np.array(encoding(folder).encode(text, allowed_special="all"), "<u4")

@@ -29,8 +29,7 @@ def test_pieces_hold_the_reference_ids_without_gaps(spark):
 
     folder, rng = os.environ["TOKENIZER_DIR"], random.Random(2)
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [None, "", " ", "a  b\n\n c", "<|endoftext|> it's", "日本語 é́", "word " * 5000]
+    texts = [None, "", " ", "a  b\n\n c", "<|endoftext|> it's", "a<|endoftext|>b  <|endoftext|><|endoftext|", "日本語 é́", "word " * 5000]
     texts += ["".join(rng.choice("abc dé1!\n") for _ in range(rng.randrange(3000))) for _ in range(60)]
     rows = list(enumerate(texts)) + [(3, texts[3]), (None, "x")]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, length int").repartition(3)
