@@ -1,6 +1,6 @@
 """Replacement of personal data by keyed surrogates, in DataFrame functions only.
 
-E-mail addresses, IPv4 addresses, phone and payment card numbers, long hexadecimal secrets and
+E-mail addresses, IPv4 addresses, phone and payment card numbers, long secret keys and
 names after a form of address are found by one pattern. Each gets a surrogate of its own kind:
 the same layout of digits and letters, a valid address or check digit, a family name in the same
 script and a given name of the gender that the form of address tells. Surrogates follow from a
@@ -17,14 +17,26 @@ from pyspark.sql import functions as F
 from leaselens.llm.tables import read_corpus, shared_checkpoint
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)+"
-SECRET = r"(?<!\w)(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{16,128}(?!\w)"
+# Hexadecimal digests, upper-case keys, mixed-case keys with two digits or more, and 40-character keys in base 64.
+SECRET = (r"(?<!\w)(?=\w{16})(?:(?=[A-Fa-f]*\d)(?=\d*[A-Fa-f])[0-9A-Fa-f]{16,128}|(?=[A-Z]*\d)(?=\d*[A-Z])[0-9A-Z]{16,128}"
+          r"|(?=\w*[a-z])(?=\w*[A-Z])(?=(?:[A-Za-z_]*\d){2})\w{20,128})(?!\w)"
+          r"|(?<![\w/+.=-])(?=[\w/+]{40}(?![\w/+]))(?=[\w/+]*[a-z])(?=[\w/+]*[A-Z])(?=[\w/+]*\d)[A-Za-z0-9/+]{40}")
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)"
+# Three groups; international numbers, of a fixed length where the country has one; an area code
+# with 0 and the rest in one piece; and pairs of digits after 0 and a digit, or after three digits.
+PHONE = (r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}"
+         r"|\+(?:1(?:[ ./()-]{0,2}\d){10}|3[34](?: ?\(0\))?(?:[ .-]?\d){9}|[2-9](?:[ ./()-]{0,2}\d){8,14})"
+         r"|0[1-9]\d{1,3}[ /-]\d{5,8}|(?:0[1-9](?=(?:.\d\d){4}(?!\d))|[6-9]\d\d(?=.\d\d.\d\d.\d\d(?!.?\d)))(?<gap>[ .-])\d\d(?:\k<gap>\d\d){2,3})(?!\w)")
 CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
 # Forms of address for men and for women.
 MALE = r"Mr|Herr|Monsieur|Señor|Господин|Κύριος"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа|Κυρία"
-NAME = rf"(?<!\w)(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
+# A capitalized word, also hyphenated or with an apostrophe, and what can stand inside a family name.
+WORD = r"\p{Lu}(?:[\p{L}\p{M}]|-\p{L}|['’]\p{Lu})+"
+PARTICLE = "von|van|vom|zu|der|den|de|del|della|di|da|dos|du|la|le"
+NAME = rf"(?<!\w)(?:{MALE}|{FEMALE})\.? (?:(?:{WORD}|\p{{Lu}}\.?|{PARTICLE}) ){{0,5}}{WORD}"
+# Country codes, which surrogates of phone numbers keep.
+COUNTRY = "^[+](?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, SECRET, ADDRESS, CARD, PHONE, NAME))
 
 # Given names by script and gender, and syllables of which family names are made.
@@ -60,8 +72,10 @@ def kind(entity: Column) -> Column:
 
 
 def identity(entity: Column) -> Column:
-    """What two mentions of one entity have in common: the family name, or the text in lower case."""
-    return F.when(kind(entity) == "name", F.regexp_extract(entity, r"(\p{L}+)$", 1)).otherwise(F.lower(entity))
+    """What two mentions of one entity have in common: the family name, the key as written where its
+    case matters, or the text in lower case."""
+    return (F.when(kind(entity) == "name", F.regexp_extract(entity, rf" ((?:(?:{PARTICLE}) )*{WORD})$", 1))
+            .when((kind(entity) == "secret") & ~entity.rlike("^[0-9A-Fa-f]+$"), entity).otherwise(F.lower(entity)))
 
 
 def draw(key: str) -> str:
@@ -76,9 +90,11 @@ def draw(key: str) -> str:
         WHEN substring({text}, i, 1) RLIKE '\\\\p{{L}}' THEN {letter} ELSE substring({text}, i, 1) END), '')"""
     letter = f"substring('abcdefghijklmnopqrstuvwxyz', 1 + ({byte('1 + (i * 7) % 63')}) % 26, 1)"
     hex_letter = f"substring('abcdef', 1 + {nibble(place)} % 6, 1)"
+    key_letter = f"""CASE WHEN identity RLIKE '^[0-9a-f]+$' THEN {hex_letter}
+        WHEN substring(identity, i, 1) BETWEEN 'A' AND 'Z' THEN upper({letter}) ELSE {letter} END"""
     local = "substring_index(identity, '@', 1)"
     more = "IF(attempt > 2, substring(digest, 33, 2 * attempt), '')"  # short ones run out of free surrogates
-    country = "regexp_extract(identity, '^[+][0-9]{1,3}', 0)"
+    country = f"regexp_extract(identity, '{COUNTRY}', 0)"
     body = f"substring(identity, 1 + length({country}))"
     doubled = "IF((length(d) - i) % 2 = 0, 2 * int(substring(d, i, 1)), int(substring(d, i, 1)))"
     check = f"""element_at(transform(array(regexp_replace(c, '[^0-9]', '')), d ->
@@ -89,7 +105,7 @@ def draw(key: str) -> str:
                         for s, v in SYLLABLES.items()}, "identity")
     return f"""element_at(transform(array({digest}), digest -> CASE kind
         WHEN 'email' THEN concat({same_layout(local, letter)}, {more}, '@example.', substring_index(identity, '.', -1))
-        WHEN 'secret' THEN {same_layout('identity', hex_letter)}
+        WHEN 'secret' THEN {same_layout('identity', key_letter)}
         WHEN 'address' THEN concat_ws('.', 1 + {byte(1)} % 223, {byte(3)}, {byte(5)}, {byte(7)})
         WHEN 'card' THEN {card}
         WHEN 'name' THEN {family}
@@ -115,11 +131,12 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def replacement(entity: str, surrogate: str) -> str:
-    """A mention rewritten: for names, the form of address stays and a given name is matched."""
+    """A mention rewritten: upper-case keys stay so; for names, the form of address stays and a given name is matched."""
     given = {s: "element_at(IF({e} RLIKE '^({m})[. ]', {a}, {b}), CAST(1 + pmod(xxhash64({e}), 8) AS INT))".format(
         e=entity, m=MALE, a=sql_list(a), b=sql_list(b)) for s, (a, b) in GIVEN.items()}
     parts = f"split({entity}, ' ')"
-    return f"""IF(kind != 'name', {surrogate}, concat_ws(' ', element_at({parts}, 1),
+    cased = f"IF(kind = 'secret' AND {entity} = upper({entity}), upper({surrogate}), {surrogate})"
+    return f"""IF(kind != 'name', {cased}, concat_ws(' ', element_at({parts}, 1),
         IF(size({parts}) > 2, {by_script(given, entity)}, NULL), {surrogate}))"""
 
 
