@@ -35,6 +35,8 @@ FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа|Κυρία"
 WORD = r"\p{Lu}(?:[\p{L}\p{M}]|-\p{L}|['’]\p{Lu})+"
 PARTICLE = "von|van|vom|zu|der|den|de|del|della|di|da|dos|du|la|le"
 NAME = rf"(?<!\w)(?:{MALE}|{FEMALE})\.? (?:(?:{WORD}|\p{{Lu}}\.?|{PARTICLE}) ){{0,5}}{WORD}"
+# The form of address, given names if any, and the family name.
+NAME_PARTS = rf"^(\S+ )(?:(.+?) )??((?:(?:{PARTICLE}) )*{WORD})$"
 # Country codes, which surrogates of phone numbers keep.
 COUNTRY = "^[+](?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, SECRET, ADDRESS, CARD, PHONE, NAME))
@@ -72,10 +74,27 @@ def kind(entity: Column) -> Column:
 
 
 def identity(entity: Column) -> Column:
-    """What two mentions of one entity have in common: the family name, the key as written where its
-    case matters, or the text in lower case."""
-    return (F.when(kind(entity) == "name", F.regexp_extract(entity, rf" ((?:(?:{PARTICLE}) )*{WORD})$", 1))
-            .when((kind(entity) == "secret") & ~entity.rlike("^[0-9A-Fa-f]+$"), entity).otherwise(F.lower(entity)))
+    """What two mentions of one entity have in common: the key as written where its case matters,
+    or the text in lower case."""
+    return F.when((kind(entity) == "secret") & ~entity.rlike("^[0-9A-Fa-f]+$"), entity).otherwise(F.lower(entity))
+
+
+def named_parts(mentions: DataFrame) -> DataFrame:
+    """``_text_key, mention`` with ``kind, identity`` of everything in it that gets a surrogate, and
+    the form of address to put ``before`` that.
+
+    A family name is one entity wherever it occurs. A given name is one among the men or the women
+    of its family, whatever the form of address; its kind names these.
+    """
+    mention = F.col("mention")
+    part = lambda i: F.regexp_extract(mention, NAME_PARTS, i)
+    row = lambda kind, identity, before: F.struct(kind.alias("kind"), identity.alias("identity"), before.alias("before"))
+    gender = F.when(mention.rlike(f"^(?:{MALE})[. ]"), "m").otherwise("f")
+    family = lambda before: row(F.lit("name"), part(3), before)
+    given = row(F.concat_ws(" ", F.lit("given"), gender, part(3)), F.regexp_replace(part(2), "[.]", ""), part(1))
+    parts = (F.when(kind(mention) != "name", F.array(row(kind(mention), identity(mention), F.lit(""))))
+             .when(part(2) == "", F.array(family(part(1)))).otherwise(F.array(given, family(F.lit("")))))
+    return mentions.select("_text_key", "mention", F.inline(parts))
 
 
 def draw(key: str) -> str:
@@ -103,12 +122,17 @@ def draw(key: str) -> str:
         {same_layout('substring(identity, 2, length(identity) - 2)', "''")})), c -> concat(c, {check})), 1)"""
     family = by_script({s: f"initcap(array_join(transform(sequence(1, 4 + attempt), i -> element_at({sql_list(v)}, 1 + {nibble(place)})), ''))"
                         for s, v in SYLLABLES.items()}, "identity")
-    return f"""element_at(transform(array({digest}), digest -> CASE kind
+    # A plain given name at first; one of eight is soon taken in a large family, so syllables are added.
+    given = by_script({s: f"""concat(element_at(IF(kind LIKE 'given m%', {sql_list(a)}, {sql_list(b)}), 1 + {nibble(1)} % 8), IF(attempt = 0, '',
+        array_join(transform(sequence(1, 2 * attempt), i -> element_at({sql_list(SYLLABLES[s])}, 1 + {nibble('1 + i % 64')})), '')))"""
+                       for s, (a, b) in GIVEN.items()}, "identity")
+    return f"""element_at(transform(array({digest}), digest -> CASE substring_index(kind, ' ', 1)
         WHEN 'email' THEN concat({same_layout(local, letter)}, {more}, '@example.', substring_index(identity, '.', -1))
         WHEN 'secret' THEN {same_layout('identity', key_letter)}
         WHEN 'address' THEN concat_ws('.', 1 + {byte(1)} % 223, {byte(3)}, {byte(5)}, {byte(7)})
         WHEN 'card' THEN {card}
         WHEN 'name' THEN {family}
+        WHEN 'given' THEN {given}
         ELSE concat({country}, {same_layout(body, "''")}) END), 1)"""
 
 
@@ -130,16 +154,6 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
         drawn = judged.withColumn("attempt", F.col("attempt") + F.col("again").cast("int"))
 
 
-def replacement(entity: str, surrogate: str) -> str:
-    """A mention rewritten: upper-case keys stay so; for names, the form of address stays and a given name is matched."""
-    given = {s: "element_at(IF({e} RLIKE '^({m})[. ]', {a}, {b}), CAST(1 + pmod(xxhash64({e}), 8) AS INT))".format(
-        e=entity, m=MALE, a=sql_list(a), b=sql_list(b)) for s, (a, b) in GIVEN.items()}
-    parts = f"split({entity}, ' ')"
-    cased = f"IF(kind = 'secret' AND {entity} = upper({entity}), upper({surrogate}), {surrogate})"
-    return f"""IF(kind != 'name', {cased}, concat_ws(' ', element_at({parts}, 1),
-        IF(size({parts}) > 2, {by_script(given, entity)}, NULL), {surrogate}))"""
-
-
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents(text, ...)`` with all personal data in ``text`` replaced, and ``n_replaced``.
 
@@ -152,15 +166,16 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     marked = found.filter("size(_found) > 0").withColumn("_text_key", F.md5("text"))
 
     mentions = shared_checkpoint(
-        marked.select("_text_key", F.explode("_found").alias("mention")).distinct()
-        .withColumns({"kind": kind(F.col("mention")), "identity": identity(F.col("mention"))}))
+        named_parts(marked.select("_text_key", F.explode("_found").alias("mention")).distinct()))
     surrogates = distinct_surrogates(mentions.select("kind", "identity").distinct(), key)
-    rewritten = mentions.join(surrogates, ["kind", "identity"]).groupBy("_text_key").agg(F.map_from_entries(
-        F.collect_list(F.struct("mention", F.expr(replacement("mention", "surrogate")).alias("to")))).alias("_to"))
+    rewritten = mentions.join(surrogates, ["kind", "identity"]).withColumn(
+        "to", F.expr("concat(before, IF(kind = 'secret' AND mention = upper(mention), upper(surrogate), surrogate))")).groupBy("_text_key").agg(
+        F.expr("map_from_entries(collect_list(struct(mention, to)) FILTER (WHERE kind NOT LIKE 'given %')) AS _to"),
+        F.expr("map_from_entries(collect_list(struct(mention, concat(to, ' '))) FILTER (WHERE kind LIKE 'given %')) AS _given"))
 
     # The text between the mentions, and after each piece but the last the mention's surrogate.
     between = F.split("text", ENTITY, -1)
-    text = F.array_join(F.zip_with(between, F.transform("_found", lambda m: F.col("_to")[m]),
+    text = F.array_join(F.zip_with(between, F.transform("_found", lambda m: F.concat(F.coalesce(F.col("_given")[m], F.lit("")), F.col("_to")[m])),
                                    lambda piece, to: F.concat(piece, F.coalesce(to, F.lit("")))), "")
     replaced = marked.join(rewritten, "_text_key").withColumns({"text": text, "n_replaced": F.size("_found")})
     return clean.unionByName(replaced.select(*columns, "n_replaced"))
