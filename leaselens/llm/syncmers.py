@@ -1,8 +1,7 @@
 """Document fingerprints made of closed syncmers, in DataFrame functions only.
 
-A text is read as a sequence of units: its words, long ones in pieces of 12 characters, or the
-characters themselves where a text is short. Of all runs of 8 units, those are kept whose smallest
-inner run of 2 units, by hash, lies at the start or at the end. That depends on the run alone, not
+Of all runs of 12 characters, those are kept whose smallest inner run of 4 characters, by hash, lies
+at the start or at the end. That depends on the run alone, not
 on what surrounds it, so a passage yields the same anchors wherever it stands. The fingerprint
 lists the anchors' hashes in text order.
 """
@@ -14,9 +13,8 @@ from pyspark.sql import functions as F
 
 from leaselens.llm.tables import read_corpus
 
-ANCHOR_UNITS = 8
-INNER_UNITS = 2
-SHORT_CHARS = 200
+ANCHOR_CHARS = 12
+INNER_CHARS = 4
 ANCHOR_DIGITS = 8
 # Ranges of ids in which neighbours are looked up; only ids and lengths are sorted there.
 ID_RANGES = 128
@@ -25,17 +23,15 @@ LAST_ID = 2**63 - 1
 
 def fingerprint(text: str) -> Column:
     """The anchors of a text column as one string of 8 hexadecimal digits each. A text with fewer
-    than 8 units has one anchor, the whole text; an empty text has none."""
-    last = ANCHOR_UNITS - INNER_UNITS
+    than 12 characters has one anchor, the whole text; an empty text has none."""
+    last = ANCHOR_CHARS - INNER_CHARS
     inner = " , ".join(f"inner[i + {k}]" for k in range(last + 1))
     # Binding each array to a lambda variable computes it once.
     return F.expr(f"""CASE WHEN {text} = '' THEN '' ELSE element_at(transform(transform(array(
-        transform(regexp_extract_all({text}, IF(length({text}) <= {SHORT_CHARS}, '(?s).', '\\\\S{{1,12}}'), 0), u -> xxhash64(u))),
-        units -> IF(size(units) < {ANCHOR_UNITS}, array(hex(xxhash64({text}))),
-            element_at(transform(array(transform(sequence(0, size(units) - {INNER_UNITS}), i -> xxhash64(units[i], units[i + 1]))),
-                inner -> transform(filter(sequence(0, size(units) - {ANCHOR_UNITS}),
-                    i -> least(inner[i], inner[i + {last}]) = least({inner})),
-                    i -> hex(xxhash64(slice(inner, i + 1, {last + 1}))))), 1))),
+        transform(regexp_extract_all({text}, '(?s)(?=(.{{{INNER_CHARS}}}))', 1), run -> xxhash64(run))),
+        inner -> IF(size(inner) <= {last}, array(hex(xxhash64({text}))),
+            transform(filter(sequence(0, size(inner) - {last + 1}), i -> least(inner[i], inner[i + {last}]) = least({inner})),
+                i -> hex(xxhash64(slice(inner, i + 1, {last + 1})))))),
         anchors -> array_join(transform(anchors, a -> right(concat('0000000', a), {ANCHOR_DIGITS})), '')), 1) END""")
 
 

@@ -35,6 +35,17 @@ def test_anchors_do_not_depend_on_what_surrounds_them(spark):
     assert inside in found[0].b
 
 
+def test_length_and_lack_of_spaces_do_not_matter(spark):
+    rng = random.Random(7)
+    prose = " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(60))
+    unspaced = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(400))
+    rows = [(prose[:210], prose[:190]), (unspaced, unspaced[:3] + "x" + unspaced[3:])]
+    found = spark.createDataFrame(rows + [(prose[60:220], prose)], "a string, b string").select(
+        fingerprint("a").alias("a"), fingerprint("b").alias("b")).select("a", "b", likeness("a", "b").alias("near")).collect()
+    assert found[0].near > 0.8 and found[1].near > 0.9
+    assert found[2].a and found[2].a in found[2].b
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c")], "doc_id long, text string")
     assert with_next_document(docs).count() == 3
