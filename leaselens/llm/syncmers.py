@@ -16,23 +16,46 @@ from leaselens.llm.tables import read_corpus
 ANCHOR_CHARS = 12
 INNER_CHARS = 4
 ANCHOR_DIGITS = 8
-# Ranges of ids in which neighbours are looked up; only ids and lengths are sorted there.
-ID_RANGES = 128
+# Documents are put in order in ranges of ids with about so many rows. Each row is compared with the
+# cuts between ranges, so beyond the second number ranges grow instead.
+RANGE_ROWS = 10_000
+MOST_RANGES = 20_000
 LAST_ID = 2**63 - 1
 
 
-def fingerprint(text: str) -> Column:
-    """The anchors of a text column as one string of 8 hexadecimal digits each. A text with fewer
+def anchors(text: str) -> Column:
+    """The anchors of a text as an array of ``at, digits``: place, from 0, and hash. A text with fewer
     than 12 characters has one anchor, the whole text; an empty text has none."""
     last = ANCHOR_CHARS - INNER_CHARS
     inner = " , ".join(f"inner[i + {k}]" for k in range(last + 1))
-    # Binding each array to a lambda variable computes it once.
-    return F.expr(f"""CASE WHEN {text} = '' THEN '' ELSE element_at(transform(transform(array(
+    digits = lambda hashed: f"right(concat('0000000', hex(xxhash64({hashed}))), {ANCHOR_DIGITS})"
+    # Binding the array to a lambda variable computes it once.
+    return F.expr(f"""CASE WHEN {text} = '' THEN CAST(array() AS array<struct<at: int, digits: string>>) ELSE element_at(transform(array(
         transform(regexp_extract_all({text}, '(?s)(?=(.{{{INNER_CHARS}}}))', 1), run -> xxhash64(run))),
-        inner -> IF(size(inner) <= {last}, array(hex(xxhash64({text}))),
+        inner -> IF(size(inner) <= {last}, array(struct(0 AS at, {digits(text)} AS digits)),
             transform(filter(sequence(0, size(inner) - {last + 1}), i -> least(inner[i], inner[i + {last}]) = least({inner})),
-                i -> hex(xxhash64(slice(inner, i + 1, {last + 1})))))),
-        anchors -> array_join(transform(anchors, a -> right(concat('0000000', a), {ANCHOR_DIGITS})), '')), 1) END""")
+                i -> struct(i AS at, {digits(f"slice(inner, i + 1, {last + 1})")} AS digits)))), 1) END""")
+
+
+def joined(found: str | Column) -> Column:
+    """Anchors as one string of 8 hexadecimal digits each."""
+    return F.array_join(F.transform(found, lambda a: a.digits), "")
+
+
+def fingerprint(text: str) -> Column:
+    """The fingerprint of a text column."""
+    return joined(anchors(text))
+
+
+def with_edited_anchors(rows: DataFrame) -> DataFrame:
+    """``rows(text, anchors, kept, edited, ...)`` with ``edited_anchors``, for an ``edited`` text that
+    begins with the first ``kept`` characters of ``text``. Anchors that lie in these stay; only
+    runs that reach beyond are read."""
+    before = ANCHOR_CHARS - 1
+    stays = f"kept > {before}"
+    return rows.withColumn("_rest", F.expr(f"substring(edited, greatest(kept - {before}, 0) + 1)")).withColumn(
+        "_new", F.when(F.expr(f"{stays} AND length(_rest) <= {before}"), F.expr("slice(anchors, 1, 0)")).otherwise(anchors("_rest"))).withColumn(
+        "edited_anchors", F.expr(f"concat(IF({stays}, filter(anchors, a -> a.at + {ANCHOR_CHARS} <= kept), slice(anchors, 1, 0)), _new)")).drop("_rest", "_new")
 
 
 def likeness(a: str, b: str) -> Column:
@@ -43,47 +66,50 @@ def likeness(a: str, b: str) -> Column:
         s -> CAST(2 * size(array_intersect(s.a, s.b)) AS DOUBLE) / (size(s.a) + size(s.b))), 1) END""")
 
 
-def previous_rows(docs: DataFrame) -> DataFrame:
-    """For every distinct row ``doc, text_key``, the row before it in descending order and that
-    row's length; the first follows the last."""
-    ids = docs.select("doc", "text_key", F.length("text").alias("n")).distinct()
-    cuts = ids.agg(F.percentile_approx("doc", [k / ID_RANGES for k in range(1, ID_RANGES)], 10_000)).first()[0] or [0]
+def in_ranges(docs: DataFrame) -> DataFrame:
+    """``docs(doc, text_key, ...)`` with ``range``, which rises with ``doc``, and ``copied``: the highest
+    row of each range stands once more in the range above, and that of the highest in the lowest."""
+    n_ranges = min(docs.count() // RANGE_ROWS + 1, MOST_RANGES)
+    cuts = docs.agg(F.percentile_approx("doc", [k / n_ranges for k in range(1, n_ranges)] or [1.0], 100 * n_ranges)).first()[0] or [0]
     cuts = F.array(*[F.lit(c).cast("long") for c in sorted(set(cuts))])
-    ranged = ids.withColumns({"range": F.size(F.filter(cuts, lambda c: c <= F.col("doc"))), "row": F.struct("doc", "text_key", "n")})
-    ends = ranged.groupBy("range").agg(F.min("row").alias("lowest"))
-    # At most one row for each range.
-    above = Window.orderBy(F.desc("range"))
-    ends = ends.select("range", F.coalesce(F.lag("lowest").over(above), F.last("lowest").over(
-        above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("before"))
-    inside = F.lag("row").over(Window.partitionBy("range").orderBy(F.desc("doc"), F.desc("text_key")))
-    return ranged.withColumn("inside", inside).join(F.broadcast(ends), "range").select(
-        "doc", "text_key", F.coalesce("inside", "before").alias("previous"))
+    ranged = docs.withColumn("range", F.size(F.filter(cuts, lambda c: c < F.col("doc"))))
+    highest = ranged.groupBy("range").agg(F.max(F.struct("doc", "text_key")).alias("row"))
+    # One row for each range.
+    order = Window.orderBy("range")
+    lowest = F.first("range").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    highest = highest.select("row.*", F.coalesce(F.lead("range").over(order), lowest).alias("above"))
+    places = F.expr("filter(array(struct(range, false AS copied), struct(above AS range, true AS copied)), p -> p.range IS NOT NULL)")
+    return ranged.join(F.broadcast(highest), ["doc", "text_key"], "left").select(*docs.columns, F.inline(places))
 
 
 def with_next_document(documents: DataFrame) -> DataFrame:
-    """``doc_id, text, next_start, next_fingerprint`` for ``documents(doc_id, text)``: the first
-    third of as many characters as the text has, and the fingerprint, of the next document in
-    descending order of ids. Null texts count as empty. Null ids count as the highest number, which itself is not an id. Repeated
-    rows count as one document and get equal results."""
+    """``doc_id, text, anchors, next`` for ``documents(doc_id, text)``: ``next`` holds the ``text`` and the
+    ``anchors`` of the next document in descending order of ids; the first follows the last.
+
+    Null texts count as empty. Null ids count as the highest number, which itself is not an id.
+    Repeated rows count as one document and get equal results. The texts are shuffled once, and each
+    is searched for anchors once.
+    """
     docs = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"))
-    docs, row = docs.withColumn("text_key", F.xxhash64("text")), ["doc", "text_key"]
-    previous = previous_rows(docs)
-    # Both joins read this one shuffle of the texts, so they must take the same columns.
-    docs = docs.repartition(*row)
-    following = docs.join(previous, row).dropDuplicates(row).select(
-        "previous.doc", "previous.text_key", F.expr("substring(text, 1, previous.n DIV 3)").alias("next_start"),
-        fingerprint("text").alias("next_fingerprint"))
-    return docs.join(following, row).select(F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"), "text", "next_start", "next_fingerprint")
+    rows = in_ranges(docs.withColumn("text_key", F.xxhash64("text"))).repartition("range").withColumn("anchors", anchors("text"))
+    order = Window.partitionBy("range").orderBy(F.desc("copied"), "doc", "text_key")
+    rows = rows.withColumn("below", F.lag(F.struct("doc", "text_key", "copied", "text", "anchors")).over(order))
+    other = F.expr("below.copied OR below.doc != doc OR below.text_key != text_key")
+    following = F.last(F.when(other, F.struct("below.text", "below.anchors")), ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.withColumn("next", following).filter("NOT copied").select(
+        F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"), "text", "anchors", "next")
 
 
 def fingerprints_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose last third is taken from the next
     document, and how alike they are to each other and to the next document's."""
-    edited = F.expr("concat(substring(text, 1, n_chars - n_chars DIV 3), next_start)")
+    docs = with_next_document(read_corpus(spark, data_dir, "documents")).withColumn("n_chars", F.length("text").cast("long"))
+    edited = docs.withColumn("kept", F.expr("CAST(n_chars - n_chars DIV 3 AS INT)")).withColumn(
+        "edited", F.expr("concat(substring(text, 1, kept), substring(next.text, 1, CAST(n_chars DIV 3 AS INT)))"))
     return (
-        with_next_document(read_corpus(spark, data_dir, "documents"))
-        .withColumn("n_chars", F.length("text").cast("long")).withColumn("edited", edited)
-        .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint("text").alias("fingerprint"),
-                fingerprint("edited").alias("edited_fingerprint"), "next_fingerprint")
+        with_edited_anchors(edited)
+        .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), joined("anchors").alias("fingerprint"),
+                joined("edited_anchors").alias("edited_fingerprint"), joined("next.anchors").alias("next_fingerprint"))
         .withColumns({"near_edited": likeness("fingerprint", "edited_fingerprint"), "near_next": likeness("fingerprint", "next_fingerprint")})
         .drop("next_fingerprint"))

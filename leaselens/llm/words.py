@@ -21,7 +21,7 @@ BYTE_CODES = _random.integers(1, 2**64, 256, np.uint64)
 FOLDED_CODES = BYTE_CODES.copy()
 FOLDED_CODES[ord("A"):ord("Z") + 1] = BYTE_CODES[ord("a"):ord("z") + 1]
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 class Powers:
@@ -107,7 +107,7 @@ def window_starts(word_bounds: np.ndarray, size: int) -> np.ndarray:
     return whole[whole + size <= np.repeat(word_bounds[1:], n)]
 
 
-def parts(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def parts(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``max_bytes`` of text each (or one row)."""
     for batch in batches:
         sizes = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))

@@ -3,10 +3,17 @@ from __future__ import annotations
 import hashlib
 import random
 
-from leaselens.llm.syncmers import fingerprint, fingerprints_query, likeness, with_next_document
+import pytest
 
+from pyspark.sql import functions as F
 
-def test_next_document_and_edited_text(spark, tmp_path):
+from leaselens.llm import syncmers
+from leaselens.llm.syncmers import anchors, fingerprint, fingerprints_query, joined, likeness, with_edited_anchors, with_next_document
+
+
+@pytest.mark.parametrize("range_rows", [7, 100_000])
+def test_next_document_and_edited_text(spark, tmp_path, monkeypatch, range_rows):
+    monkeypatch.setattr(syncmers, "RANGE_ROWS", range_rows)
     rng = random.Random(4)
     rows = [(i * 7, "".join(rng.choice("ab é\n") for _ in range(rng.randrange(900)))) for i in range(300)] + [(-5, None), (3, "")]
     spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
@@ -50,3 +57,34 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c")], "doc_id long, text string")
     assert with_next_document(docs).count() == 3
     assert with_next_document(docs.limit(0)).count() == 0
+    assert {r.next.text for r in with_next_document(docs.limit(1)).collect()} == {docs.first().text}
+
+
+def test_anchors_are_those_of_a_plain_search(spark):
+    rng = random.Random(9)
+    texts = ["".join(rng.choice("ab cé\n") for _ in range(n)) for n in [0, 1, 5, 11, 12, 13, *range(20, 200, 9)]]
+    runs = sorted({text[i:i + 4] for text in texts for i in range(len(text) - 3)})
+    table = spark.createDataFrame([(r,) for r in runs], "run string").select("run", F.xxhash64("run").alias("hash"))
+    hashes = dict(table.collect())
+    documents = spark.createDataFrame([(t,) for t in texts], "text string")
+    for text, found in documents.select("text", anchors("text").getField("at")).collect():
+        inner = [hashes[text[i:i + 4]] for i in range(len(text) - 3)]
+        want = [i for i in range(len(text) - 11) if min(inner[i:i + 9]) in (inner[i], inner[i + 8])]
+        assert found == (want if len(text) >= 12 else [0] if text else [])
+
+
+def test_an_edited_text_has_the_anchors_of_a_new_one(spark):
+    rng = random.Random(10)
+    rows = []
+    for n in [0, 1, 8, 11, 12, 13, 20, 40, 300]:
+        for kept in {0, n // 2, max(n - 1, 0), n}:
+            text = "".join(rng.choice("abc ") for _ in range(n))
+            rows += [(text, kept, text[:kept] + "".join(rng.choice("abc ") for _ in range(m))) for m in (0, 1, 12, 50)]
+    table = spark.createDataFrame(rows, "text string, kept int, edited string").withColumn("anchors", anchors("text"))
+    for row in with_edited_anchors(table).select("*", joined("edited_anchors").alias("found"), fingerprint("edited").alias("want")).collect():
+        assert row.found == row.want, row
+
+
+def test_a_very_long_text(spark):
+    text = "many words and no end of them, " * 30_000
+    assert len(spark.createDataFrame([(text,)], "text string").select(fingerprint("text")).first()[0]) > len(text)
