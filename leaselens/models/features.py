@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.functions.dates import month_name, weekday_name
+from leaselens.operators.sequence import nulls_last
 
 NUMERIC_FEATURES = ["lease_term", "beds", "baths", "sq_ft", "est_vacancy", "days_till_available"]
 LABEL = "true_monthly_cost"
@@ -107,8 +108,7 @@ def representative_row_per_unit(curated: DataFrame, by: str = "min_price") -> Da
     shuffle and no unit's rows ever gather in one place."""
     # Copies made by a url listed twice in the catalog differ only in the catalog columns,
     # which break the remaining ties.
-    order = F.struct(F.col(by), F.col("day_recorded"), F.col("url"), F.col("file_version"), F.col("line_no"),
-                     F.col("apartment_name"), F.col("city"), F.col("address"))
+    order = nulls_last([by, "day_recorded", "url", "file_version", "line_no", "apartment_name", "city", "address"])
     picked = (
         curated.filter(F.col(by).isNotNull())
         .groupBy("unique_id")

@@ -15,15 +15,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.functions.dates import parse_move_in
 from leaselens.functions.text import strip_ws
 from leaselens.operators.offers import attach_discounts, build_offer_dictionary, effective_rent_columns
-from leaselens.operators.sequence import previous_and_position
+from leaselens.operators.sequence import previous_and_position, with_global_position
 from leaselens.schemas import SNAPSHOT_COLUMNS
-from leaselens.session import materialize
 
 # Move-in "dates" that are debris of the spec layouts rather than dates.
 MOVE_IN_DEBRIS = ["Walk-up", "Level"]
@@ -110,17 +109,20 @@ def kept_listing_rows(unified: DataFrame) -> DataFrame:
     return drop_move_in_debris(with_clean_ids(unified))
 
 
-def curate_listing_history(unified: DataFrame, catalog: DataFrame,
-                           offer_rows: DataFrame | None = None) -> DataFrame:
-    """The curated unit-day history (27 columns).
+def costed_listings(kept: DataFrame, offer_rows: DataFrame | None = None) -> DataFrame:
+    """Kept rows with their discounts, costs, move-in date and days until then. All of it follows
+    from the row itself.
 
     ``offer_rows`` are the rows the offer dictionary is built from; by default the kept rows.
     """
-    kept = kept_listing_rows(unified)
     dictionary = build_offer_dictionary(offer_rows if offer_rows is not None else kept)
-    costed = attach_discounts(kept, dictionary).withColumns(effective_rent_columns())
-    dated = with_move_in(costed)
-    priced = with_unit_min_price(dated)
+    return with_move_in(attach_discounts(kept, dictionary).withColumns(effective_rent_columns()))
+
+
+def curate_listing_history(unified: DataFrame, catalog: DataFrame,
+                           offer_rows: DataFrame | None = None) -> DataFrame:
+    """The curated unit-day history (27 columns)."""
+    priced = with_unit_min_price(costed_listings(kept_listing_rows(unified), offer_rows))
     return attach_complex_info(priced, catalog).select(*CURATED_COLUMNS)
 
 
@@ -214,19 +216,8 @@ def sort_history(listings: DataFrame, keys: tuple[str, ...] = ("day_recorded", "
 
 
 def with_position(listings: DataFrame) -> DataFrame:
-    """The sorted history with each row's ``position`` from 1, without gaps.
-
-    The sorted rows are kept once, numbered within their partition. The rows of the partitions
-    before it, one number per partition, give each partition its start."""
-    ordered = sort_history(listings, tuple(OBSERVATION_ORDER))
-    numbered = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
-    part, row = F.shiftright("_id", 33), F.col("_id").bitwiseAND(F.lit(2 ** 33 - 1))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).select(
-        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    # At most one row per partition, so the broadcast stays small; it also keeps the order.
-    placed = numbered.withColumn("_part", part).join(F.broadcast(starts), "_part")
-    return placed.select((F.col("_start") + row + 1).alias("position"), *listings.columns)
+    """The sorted history with each row's ``position`` from 1, without gaps."""
+    return with_global_position(listings, [F.col(k).asc_nulls_last() for k in OBSERVATION_ORDER])
 
 
 def stamp_snapshot_day(rows: DataFrame, as_of: dt.date) -> DataFrame:

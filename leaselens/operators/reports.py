@@ -134,7 +134,7 @@ def vacancy_premium_points(curated: DataFrame) -> DataFrame:
     )
 
 
-def _pearson(x: str, y: str) -> tuple[F.Column, F.Column]:
+def pearson(x: str, y: str) -> tuple[F.Column, F.Column]:
     """Pair count and sample Pearson correlation of complete pairs; NULL when fewer than two
     pairs or either variable is constant (Spark's ``corr`` would raise or give NaN)."""
     pair = F.col(x).isNotNull() & F.col(y).isNotNull()
@@ -149,13 +149,13 @@ def _pearson(x: str, y: str) -> tuple[F.Column, F.Column]:
 
 def vacancy_price_correlation(curated: DataFrame, apartment_name: str) -> DataFrame:
     """Correlation of vacancy with the premium over the unit minimum within one complex."""
-    pairs, corr = _pearson("est_vacancy", "min_price_delta")
+    pairs, corr = pearson("est_vacancy", "min_price_delta")
     return curated.filter(F.col("apartment_name") == apartment_name).agg(pairs, corr)
 
 
 def complex_vacancy_price_correlations(curated: DataFrame) -> DataFrame:
     """The same correlation for every complex at once, one row per url."""
-    pairs, corr = _pearson("est_vacancy", "min_price_delta")
+    pairs, corr = pearson("est_vacancy", "min_price_delta")
     return curated.groupBy("url").agg(F.min("apartment_name").alias("apartment_name"), pairs, corr)
 
 

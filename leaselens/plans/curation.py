@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaselens.operators import history, market, offers, reports
+from leaselens.operators import history, market, offers, outlook, reports
 from leaselens.sources.catalog import load_complex_catalog, read_catalog
 from leaselens.sources.snapshots import unify_snapshot_generations
 from leaselens.sources.tables import read_table
@@ -274,3 +274,18 @@ def amenity_rent_effect_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_gaps_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collection days to backfill: a complex is missing, though listed before and after."""
     return market.collection_gaps(unified_history(spark, data_dir))
+
+
+def waiting_payoff_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a renter gains or risks by waiting 1 to 28 days, per city."""
+    return outlook.waiting_payoff(curated_history(spark, data_dir))
+
+
+def vacancy_leads_price_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether high vacancy is followed by price cuts one to four weeks later, per complex."""
+    return outlook.vacancy_leads_price(curated_history(spark, data_dir))
+
+
+def repair_misread_prices_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices whose cents were read as dollars, put right, with costs and minimum prices redone."""
+    return outlook.repair_misread_prices(unified_history(spark, data_dir))

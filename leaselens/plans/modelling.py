@@ -7,6 +7,8 @@ shared checkpoint folder when the cluster names one, cached otherwise.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -81,6 +83,24 @@ def ols_fit_statistics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([_floats(linear.fit_statistics(fit))], linear.FIT_STATISTICS_SCHEMA)
 
 
+def residual_diagnostics(curated: DataFrame) -> DataFrame:
+    """Whether the no-intercept model's errors are normally distributed, and whether rows next to
+    each other in time share them. One row."""
+    split, _, fit = _fit(curated, with_residuals=True)
+    error = (F.col("label") - linear.prediction(fit.names, fit.coef)).alias("e")
+    rows = split.filter(F.col("in_train")).select("day_recorded", "file_version", "line_no", error)
+    spread = rows.agg(F.min("e") == F.max("e")).first()[0]
+    k2 = None if spread else linear.omnibus(fit.stats.n, fit.residuals.skew, fit.residuals.kurtosis)
+    order = [F.asc_nulls_last(c) for c in ("day_recorded", "file_version", "line_no", "e")]
+    row = (fit.stats.n, k2, None if k2 is None else math.exp(-k2 / 2), linear.durbin_watson(rows, order))
+    return curated.sparkSession.createDataFrame([row], "n bigint, omnibus double, omnibus_pvalue double, durbin_watson double")
+
+
+def ols_residual_diagnostics_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normality and serial correlation of the no-intercept model's errors."""
+    return residual_diagnostics(curated_history(spark, data_dir))
+
+
 def _scored(curated: DataFrame) -> DataFrame:
     split, _, fit = _fit(curated)
     held_out = split.filter(~F.col("in_train"))

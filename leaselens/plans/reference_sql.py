@@ -125,8 +125,8 @@ curated AS (
           .replace('url,', 'k.url,', 1)}
   FROM costed2 k LEFT JOIN complexes c ON k.url = c.url)"""
 
-OBS_ORDER_SQL = ("day_recorded NULLS FIRST, url NULLS FIRST, file_version NULLS FIRST, line_no NULLS FIRST, "
-                 "apartment_name NULLS FIRST, city NULLS FIRST, address NULLS FIRST")
+OBS_ORDER_SQL = ("day_recorded NULLS LAST, url NULLS LAST, file_version NULLS LAST, line_no NULLS LAST, "
+                 "apartment_name NULLS LAST, city NULLS LAST, address NULLS LAST")
 
 CHANGES_CTE = f"""
 changes AS (
@@ -382,9 +382,9 @@ _REPRESENTATIVE_COLUMNS = ", ".join(_REPRESENTATIVE_FIRST + [
 
 REPRESENTATIVE_ROW_PER_UNIT_SQL = _with(CURATED_CTES, f"""
 SELECT {_REPRESENTATIVE_COLUMNS}
-FROM (SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY min_price, day_recorded NULLS FIRST,
-                                   url NULLS FIRST, file_version NULLS FIRST, line_no NULLS FIRST,
-                                   apartment_name NULLS FIRST, city NULLS FIRST, address NULLS FIRST) AS pick
+FROM (SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY min_price, day_recorded NULLS LAST,
+                                   url NULLS LAST, file_version NULLS LAST, line_no NULLS LAST,
+                                   apartment_name NULLS LAST, city NULLS LAST, address NULLS LAST) AS pick
       FROM curated WHERE min_price IS NOT NULL)
 WHERE pick = 1""")
 
@@ -514,6 +514,44 @@ SELECT url, min(d.day_recorded) AS first_missed, max(d.day_recorded) AS last_mis
 FROM spans JOIN (SELECT DISTINCT day_recorded FROM listed) d ON d.day_recorded > before AND d.day_recorded < after
 GROUP BY url, before""".replace("\n, listed", ", listed", 1))
 
+WAITING_PAYOFF_SQL = _with(CURATED_CTES, """
+, costs AS (SELECT city, url, unique_id, day_recorded, min(true_monthly_cost) AS cost FROM curated
+            WHERE city IS NOT NULL AND true_monthly_cost IS NOT NULL AND day_recorded > DATE '2021-12-31' GROUP BY ALL),
+collected AS (SELECT DISTINCT city, url, day_recorded FROM costs),
+waited AS (SELECT a.city, CAST(w.d AS INTEGER) AS days_waited, b.cost - a.cost AS change
+           FROM costs a CROSS JOIN range(1, 29) w(d)
+           JOIN collected c ON c.city = a.city AND c.url = a.url AND c.day_recorded = a.day_recorded + CAST(w.d AS INTEGER)
+           LEFT JOIN costs b ON b.city = a.city AND b.url = a.url AND b.unique_id = a.unique_id AND b.day_recorded = c.day_recorded)
+SELECT city, days_waited, count(*) AS cases, count(change) AS still_listed, count(change) / count(*) AS share_listed,
+       median(change) AS median_change, avg(CASE WHEN change IS NOT NULL THEN CAST(change < 0 AS INTEGER) END) AS share_cheaper
+FROM waited GROUP BY ALL""".replace("\n, costs", ", costs", 1))
+
+VACANCY_LEADS_PRICE_SQL = _with(CURATED_CTES, """
+, prices AS (SELECT url, unique_id, day_recorded, min(price) AS price FROM curated WHERE price > 0 GROUP BY ALL),
+vacancies AS (SELECT url, day_recorded, max(est_vacancy) AS vacancy FROM curated WHERE price > 0 GROUP BY ALL),
+pairs AS (SELECT a.url, CAST(w.k AS INTEGER) AS weeks_later, vacancy, b.price / a.price - 1 AS change
+          FROM prices a CROSS JOIN range(1, 5) w(k)
+          JOIN prices b ON b.url = a.url AND b.unique_id = a.unique_id AND b.day_recorded = a.day_recorded + CAST(7 * w.k AS INTEGER)
+          JOIN vacancies v ON v.url = a.url AND v.day_recorded = a.day_recorded
+          WHERE vacancy IS NOT NULL AND greatest(a.price, b.price) < 10 * least(a.price, b.price))
+SELECT url, weeks_later, count(*) AS pairs, avg(change) AS mean_change,
+       CASE WHEN min(vacancy) < max(vacancy) AND min(change) < max(change) THEN corr(vacancy, change) END AS correlation
+FROM pairs GROUP BY ALL""".replace("\n, prices", ", prices", 1))
+
+REPAIR_MISREAD_PRICES_SQL = _with(f"{UNIFIED_CTE},{CLEAN_IDS_CTE},{KEPT_CTE},{_dictionary_ctes('kept')}", f"""
+, judged AS (
+  SELECT k.*, coalesce(d.month_discount, 0.0) AS month_discount, coalesce(d.move_in_discount, 0.0) AS move_in_discount,
+         coalesce(k.price >= 10 * median(k.price) OVER (PARTITION BY url, beds), false) AS misread
+  FROM kept k LEFT JOIN dictionary d ON k.special_offer = d.special_offer),
+repaired AS (
+  SELECT * REPLACE (CASE WHEN misread THEN price // 100 ELSE price END AS price), price AS listed_price FROM judged)
+SELECT file_version, line_no, unique_id, listed_price AS price, misread, price AS repaired_price,
+       CASE WHEN {COST_VALID.replace('price', 'repaired.price')} THEN {TOTAL_EXPR.replace('price', 'repaired.price')} END AS total_cost,
+       CASE WHEN {COST_VALID.replace('price', 'repaired.price')} THEN ({TOTAL_EXPR.replace('price', 'repaired.price')}) / CAST(lease_term AS DOUBLE) END AS true_monthly_cost,
+       min(repaired.price) OVER (PARTITION BY unique_id) AS min_price,
+       repaired.price - min(repaired.price) OVER (PARTITION BY unique_id) AS min_price_delta
+FROM repaired""".replace("\n, judged", ", judged", 1))
+
 # Query name -> reference SQL, for the tests.
 HISTORY_REFERENCE_SQL = {
     "unify_snapshot_generations": UNIFY_SNAPSHOT_GENERATIONS_SQL,
@@ -559,6 +597,9 @@ HISTORY_REFERENCE_SQL = {
     "rent_premium_by_notice": RENT_PREMIUM_BY_NOTICE_SQL,
     "amenity_rent_effect": AMENITY_RENT_EFFECT_SQL,
     "collection_gaps": COLLECTION_GAPS_SQL,
+    "waiting_payoff": WAITING_PAYOFF_SQL,
+    "vacancy_leads_price": VACANCY_LEADS_PRICE_SQL,
+    "repair_misread_prices": REPAIR_MISREAD_PRICES_SQL,
 }
 
 # Reference SQL of queries defined outside the curation plan, by query name.

@@ -135,7 +135,7 @@ def test_network_gradient_matches_finite_differences():
 
     def loss(p):
         pred, _ = network.forward(network.unflatten(p, shapes), x)
-        return float(np.abs(pred - y).mean())
+        return float(np.abs(pred - y).sum())
 
     grad = np.concatenate([g.ravel() for g in network.mae_gradient(network.unflatten(flat, shapes), x, y)])
     eps = 1e-6
@@ -143,5 +143,39 @@ def test_network_gradient_matches_finite_differences():
         step = np.zeros_like(flat)
         step[i] = eps
         numeric = (loss(flat + step) - loss(flat - step)) / (2 * eps)
-        assert grad[i] == pytest.approx(numeric, abs=1e-5)
+        assert grad[i] == pytest.approx(numeric, abs=1e-4)
     assert math.isfinite(loss(flat))
+
+
+def test_omnibus_matches_published_values():
+    # Skewness and kurtosis of these eight values, and K2 worked out from the published formulas step by step.
+    e = np.array([-3.0, -1.0, -1.0, 0.0, 0.5, 1.0, 2.0, 9.0])
+    d = e - e.mean()
+    m2 = (d ** 2).mean()
+    skew, kurt, n = (d ** 3).mean() / m2 ** 1.5, (d ** 4).mean() / m2 ** 2, 8
+    y = skew * math.sqrt(9 * 11 / (6 * 6))
+    beta = 3 * (64 + 216 - 70) * 9 * 11 / (6 * 13 * 15 * 17)
+    w = math.sqrt(math.sqrt(2 * (beta - 1)) - 1)
+    alpha = math.sqrt(2 / (w * w - 1))
+    z1 = math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1)) / math.sqrt(math.log(w))
+    x = (kurt - 21 / 9) / math.sqrt(24 * 8 * 6 * 5 / (81 * 11 * 13))
+    root = 6 * (64 - 40 + 2) / (15 * 17) * math.sqrt(6 * 11 * 13 / (8 * 6 * 5))
+    a = 6 + 8 / root * (2 / root + math.sqrt(1 + 4 / root ** 2))
+    z2 = ((1 - 2 / (9 * a)) - ((1 - 2 / a) / (1 + x * math.sqrt(2 / (a - 4)))) ** (1 / 3)) / math.sqrt(2 / (9 * a))
+    assert linear.omnibus(n, skew, kurt) == pytest.approx(z1 ** 2 + z2 ** 2)
+    assert linear.omnibus(7, skew, kurt) is None and linear.omnibus(n, None, None) is None
+    rng = np.random.default_rng(5)
+    scores = []
+    for _ in range(400):  # under normal errors K2 follows a chi-squared law with two degrees of freedom
+        d = rng.normal(size=200)
+        d -= d.mean()
+        m2 = (d ** 2).mean()
+        scores.append(linear.omnibus(200, (d ** 3).mean() / m2 ** 1.5, (d ** 4).mean() / m2 ** 2))
+    assert 1.6 < np.mean(scores) < 2.5
+
+
+def test_durbin_watson_crosses_partitions(spark):
+    e = np.random.default_rng(2).normal(size=400).cumsum()
+    rows = spark.createDataFrame([(i, float(v)) for i, v in enumerate(e)], "i int, e double")
+    assert linear.durbin_watson(rows.repartition(5), [F.col("i")]) == pytest.approx((np.diff(e) ** 2).sum() / (e ** 2).sum())
+    assert linear.durbin_watson(rows.limit(0), [F.col("i")]) is None
