@@ -21,7 +21,9 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)+"
 SECRET = (r"(?<!\w)(?=\w{16})(?:(?=[A-Fa-f]*\d)(?=\d*[A-Fa-f])[0-9A-Fa-f]{16,128}|(?=[A-Z]*\d)(?=\d*[A-Z])[0-9A-Z]{16,128}"
           r"|(?=\w*[a-z])(?=\w*[A-Z])(?=(?:[A-Za-z_]*\d){2})\w{20,128})(?!\w)"
           r"|(?<![\w/+.=-])(?=[\w/+]{40}(?![\w/+]))(?=[\w/+]*[a-z])(?=[\w/+]*[A-Z])(?=[\w/+]*\d)[A-Za-z0-9/+]{40}")
-ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)"
+# Four numbers up to 255 that aren't a version.
+OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+ADDRESS = rf"(?<![\w.])(?<![Vv]ersion )(?:{OCTET}\.){{3}}{OCTET}(?!\.?\w)"
 # Three groups; international numbers, of a fixed length where the country has one; an area code
 # with 0 and the rest in one piece; and pairs of digits after 0 and a digit, or after three digits.
 PHONE = (r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}"
@@ -79,6 +81,14 @@ def identity(entity: Column) -> Column:
     return F.when((kind(entity) == "secret") & ~entity.rlike("^[0-9A-Fa-f]+$"), entity).otherwise(F.lower(entity))
 
 
+def is_entity(mention: str) -> Column:
+    """False for long numbers without the check digit of a payment card: article numbers, time stamps."""
+    doubled = "IF((length(d) - i) % 2 = 1, 2 * int(substring(d, i, 1)), int(substring(d, i, 1)))"
+    valid = f"""element_at(transform(array(regexp_replace({mention}, '[^0-9]', '')), d ->
+        aggregate(transform(sequence(1, length(d)), i -> {doubled}), 0, (a, x) -> a + x - IF(x > 9, 9, 0)) % 10 = 0), 1)"""
+    return F.when(kind(F.col(mention)) == "card", F.expr(valid)).otherwise(True)
+
+
 def named_parts(mentions: DataFrame) -> DataFrame:
     """``_text_key, mention`` with ``kind, identity`` of everything in it that gets a surrogate, and
     the form of address to put ``before`` that.
@@ -157,27 +167,29 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents(text, ...)`` with all personal data in ``text`` replaced, and ``n_replaced``.
 
-    Null and empty texts stay as they are. Only texts with an entity are shuffled. An existing
+    Null and empty texts stay as they are. Texts are searched once, and only those with an entity are shuffled. An existing
     column ``n_replaced`` is replaced; all others are kept.
     """
     columns = [c for c in documents.columns if c != "n_replaced"]
-    found = documents.select(*columns).withColumn("_found", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+    found = shared_checkpoint(documents.select(*columns).withColumn("_found", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))))
     clean = found.filter("text IS NULL OR size(_found) = 0").select(*columns, F.lit(0).alias("n_replaced"))
     marked = found.filter("size(_found) > 0").withColumn("_text_key", F.md5("text"))
 
     mentions = shared_checkpoint(
-        named_parts(marked.select("_text_key", F.explode("_found").alias("mention")).distinct()))
+        named_parts(marked.select("_text_key", F.explode("_found").alias("mention")).distinct().filter(is_entity("mention"))))
     surrogates = distinct_surrogates(mentions.select("kind", "identity").distinct(), key)
     rewritten = mentions.join(surrogates, ["kind", "identity"]).withColumn(
         "to", F.expr("concat(before, IF(kind = 'secret' AND mention = upper(mention), upper(surrogate), surrogate))")).groupBy("_text_key").agg(
         F.expr("map_from_entries(collect_list(struct(mention, to)) FILTER (WHERE kind NOT LIKE 'given %')) AS _to"),
         F.expr("map_from_entries(collect_list(struct(mention, concat(to, ' '))) FILTER (WHERE kind LIKE 'given %')) AS _given"))
 
-    # The text between the mentions, and after each piece but the last the mention's surrogate.
+    # The text between the mentions, and after each piece but the last the mention's surrogate, or
+    # the mention itself if it is none.
     between = F.split("text", ENTITY, -1)
-    text = F.array_join(F.zip_with(between, F.transform("_found", lambda m: F.concat(F.coalesce(F.col("_given")[m], F.lit("")), F.col("_to")[m])),
+    text = F.array_join(F.zip_with(between, F.transform("_found", lambda m: F.coalesce(F.concat(F.coalesce(F.col("_given")[m], F.lit("")), F.col("_to")[m]), m)),
                                    lambda piece, to: F.concat(piece, F.coalesce(to, F.lit("")))), "")
-    replaced = marked.join(rewritten, "_text_key").withColumns({"text": text, "n_replaced": F.size("_found")})
+    n_replaced = F.size(F.filter("_found", lambda m: F.col("_to")[m].isNotNull()))
+    replaced = marked.join(rewritten, "_text_key", "left").withColumns({"text": text, "n_replaced": n_replaced})
     return clean.unionByName(replaced.select(*columns, "n_replaced"))
 
 
