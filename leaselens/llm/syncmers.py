@@ -18,7 +18,7 @@ INNER_CHARS = 4
 ANCHOR_DIGITS = 8
 # Documents are put in order in ranges of ids with about so many rows. Each row is compared with the
 # cuts between ranges, so beyond the second number ranges grow instead.
-RANGE_ROWS = 10_000
+RANGE_ROWS = 4_000
 MOST_RANGES = 20_000
 LAST_ID = 2**63 - 1
 
@@ -37,6 +37,13 @@ def anchors(text: str) -> Column:
                 i -> struct(i AS at, {digits(f"slice(inner, i + 1, {last + 1})")} AS digits)))), 1) END""")
 
 
+def with_anchors(rows: DataFrame, text: str) -> DataFrame:
+    """``rows`` with the ``fingerprint`` of a text, its anchors' hashes in a row, and their places ``at``. These take
+    a quarter of the memory of the anchors themselves."""
+    found = rows.withColumn("_anchors", anchors(text))
+    return found.withColumns({"fingerprint": joined("_anchors"), "at": F.col("_anchors.at")}).drop("_anchors")
+
+
 def joined(found: str | Column) -> Column:
     """Anchors as one string of 8 hexadecimal digits each."""
     return F.array_join(F.transform(found, lambda a: a.digits), "")
@@ -47,15 +54,16 @@ def fingerprint(text: str) -> Column:
     return joined(anchors(text))
 
 
-def with_edited_anchors(rows: DataFrame) -> DataFrame:
-    """``rows(text, anchors, kept, edited, ...)`` with ``edited_anchors``, for an ``edited`` text that
+def with_edited_fingerprint(rows: DataFrame) -> DataFrame:
+    """``rows(text, fingerprint, at, kept, edited, ...)`` with ``edited_fingerprint``, for an ``edited`` text that
     begins with the first ``kept`` characters of ``text``. Anchors that lie in these stay; only
     runs that reach beyond are read."""
     before = ANCHOR_CHARS - 1
     stays = f"kept > {before}"
-    return rows.withColumn("_rest", F.expr(f"substring(edited, greatest(kept - {before}, 0) + 1)")).withColumn(
-        "_new", F.when(F.expr(f"{stays} AND length(_rest) <= {before}"), F.expr("slice(anchors, 1, 0)")).otherwise(anchors("_rest"))).withColumn(
-        "edited_anchors", F.expr(f"concat(IF({stays}, filter(anchors, a -> a.at + {ANCHOR_CHARS} <= kept), slice(anchors, 1, 0)), _new)")).drop("_rest", "_new")
+    rest = rows.withColumn("_rest", F.expr(f"substring(edited, greatest(kept - {before}, 0) + 1)"))
+    new = F.when(F.expr(f"{stays} AND length(_rest) <= {before}"), "").otherwise(fingerprint("_rest"))
+    old = F.expr(f"IF({stays}, left(fingerprint, {ANCHOR_DIGITS} * size(filter(at, a -> a + {ANCHOR_CHARS} <= kept))), '')")
+    return rest.withColumn("edited_fingerprint", F.concat(old, new)).drop("_rest")
 
 
 def likeness(a: str, b: str) -> Column:
@@ -83,22 +91,17 @@ def in_ranges(docs: DataFrame) -> DataFrame:
 
 
 def with_next_document(documents: DataFrame) -> DataFrame:
-    """``doc_id, text, anchors, next`` for ``documents(doc_id, text)``: ``next`` holds the ``text`` and the
-    ``anchors`` of the next document in descending order of ids; the first follows the last.
+    """``doc_id, text, fingerprint, at, next`` for ``documents(doc_id, text)``: ``next`` holds the ``text`` and the
+    ``fingerprint`` of the next document in descending order of ids; the first follows the last.
 
     Null texts count as empty. Null ids count as the highest number, which itself is not an id.
-    Repeated rows count as one document and get equal results. The texts are shuffled once, and each
-    is searched for anchors once.
+    Repeated rows follow each other. The texts are shuffled once, and each is searched once.
     """
     docs = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"))
-    rows = in_ranges(docs.withColumn("text_key", F.xxhash64("text"))).repartition("range").withColumn("anchors", anchors("text"))
+    rows = with_anchors(in_ranges(docs.withColumn("text_key", F.xxhash64("text"))).repartition("range"), "text")
     order = Window.partitionBy("range").orderBy(F.desc("copied"), "doc", "text_key")
-    rows = rows.withColumn("below", F.lag(F.struct("doc", "text_key", "copied", "text", "anchors")).over(order))
-    other = F.expr("below.copied OR below.doc != doc OR below.text_key != text_key")
-    following = F.last(F.when(other, F.struct("below.text", "below.anchors")), ignorenulls=True).over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return rows.withColumn("next", following).filter("NOT copied").select(
-        F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"), "text", "anchors", "next")
+    return rows.withColumn("next", F.lag(F.struct("text", "fingerprint")).over(order)).filter("NOT copied").select(
+        F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"), "text", "fingerprint", "at", "next")
 
 
 def fingerprints_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +110,6 @@ def fingerprints_query(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = with_next_document(read_corpus(spark, data_dir, "documents")).withColumn("n_chars", F.length("text").cast("long"))
     edited = docs.withColumn("kept", F.expr("CAST(n_chars - n_chars DIV 3 AS INT)")).withColumn(
         "edited", F.expr("concat(substring(text, 1, kept), substring(next.text, 1, CAST(n_chars DIV 3 AS INT)))"))
-    return (
-        with_edited_anchors(edited)
-        .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), joined("anchors").alias("fingerprint"),
-                joined("edited_anchors").alias("edited_fingerprint"), joined("next.anchors").alias("next_fingerprint"))
-        .withColumns({"near_edited": likeness("fingerprint", "edited_fingerprint"), "near_next": likeness("fingerprint", "next_fingerprint")})
-        .drop("next_fingerprint"))
+    return with_edited_fingerprint(edited).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"), likeness("fingerprint", "next.fingerprint").alias("near_next"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leaselens.llm import syncmers
-from leaselens.llm.syncmers import anchors, fingerprint, fingerprints_query, joined, likeness, with_edited_anchors, with_next_document
+from leaselens.llm.syncmers import anchors, fingerprint, fingerprints_query, likeness, with_anchors, with_edited_fingerprint, with_next_document
 
 
 @pytest.mark.parametrize("range_rows", [7, 100_000])
@@ -80,9 +80,9 @@ def test_an_edited_text_has_the_anchors_of_a_new_one(spark):
         for kept in {0, n // 2, max(n - 1, 0), n}:
             text = "".join(rng.choice("abc ") for _ in range(n))
             rows += [(text, kept, text[:kept] + "".join(rng.choice("abc ") for _ in range(m))) for m in (0, 1, 12, 50)]
-    table = spark.createDataFrame(rows, "text string, kept int, edited string").withColumn("anchors", anchors("text"))
-    for row in with_edited_anchors(table).select("*", joined("edited_anchors").alias("found"), fingerprint("edited").alias("want")).collect():
-        assert row.found == row.want, row
+    table = with_anchors(spark.createDataFrame(rows, "text string, kept int, edited string"), "text")
+    for row in with_edited_fingerprint(table).withColumn("want", fingerprint("edited")).collect():
+        assert row.edited_fingerprint == row.want, row
 
 
 def test_a_very_long_text(spark):
