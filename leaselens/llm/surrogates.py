@@ -24,9 +24,9 @@ SECRET = (r"(?<!\w)(?=\w{16})(?:(?=[A-Fa-f]*\d)(?=\d*[A-Fa-f])[0-9A-Fa-f]{16,128
 # Four numbers up to 255 that aren't a version.
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<![\w.])(?<![Vv]ersion )(?:{OCTET}\.){{3}}{OCTET}(?!\.?\w)"
-# Three groups; international numbers, of a fixed length where the country has one; an area code
+# Three groups that aren't part of four numbers with dots; international numbers, of a fixed length where the country has one; an area code
 # with 0 and the rest in one piece; and pairs of digits after 0 and a digit, or after three digits.
-PHONE = (r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}"
+PHONE = (r"(?<![\w+])(?:(?<!\d\.)(?!(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}"
          r"|\+(?:1(?:[ ./()-]{0,2}\d){10}|3[34](?: ?\(0\))?(?:[ .-]?\d){9}|[2-9](?:[ ./()-]{0,2}\d){8,14})"
          r"|0[1-9]\d{1,3}[ /-]\d{5,8}|(?:0[1-9](?=(?:.\d\d){4}(?!\d))|[6-9]\d\d(?=.\d\d.\d\d.\d\d(?!.?\d)))(?<gap>[ .-])\d\d(?:\k<gap>\d\d){2,3})(?!\w)")
 CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
