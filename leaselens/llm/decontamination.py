@@ -20,15 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.llm.jaccard_join import shingle_sets
-from leaselens.llm.tables import read_corpus
+from leaselens.llm.tables import read_corpus, shared_checkpoint
 from leaselens.llm.words import WINDOW_POWERS, hashed_words, parts, range_hashes, with_column
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.75
 BLOCK = 8
 MINHASHES = 48
-# Items searched for in one pass over the documents, by the size of their texts.
-PASS_BYTES = 16 << 20
+# An index takes about so many bytes for each item and for each byte of its text. Items are searched
+# for in as many passes over the documents as keep every index below the limit.
+ITEM_BYTES, TEXT_FACTOR = 1200, 2
+INDEX_BYTES = 64 << 20
 
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(0, 2**31, MINHASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -48,17 +50,16 @@ class ItemIndex:
         self.ids, self.sets = [i for i, _ in found], [s for _, s in found]
         self.partitions = []
         sizes = np.array([max(BLOCK, 1 << (len(s) - 1).bit_length()) for s in self.sets], int)
-        self.mask = np.uint32((1 << max(12, (64 * len(found)).bit_length())) - 1)
         for size in np.unique(sizes):
             members = np.flatnonzero(sizes == size)
-            tables = []
+            tables, mask = [], np.uint32((1 << max(10, (8 * len(members)).bit_length())) - 1)
             for k in range(MINHASHES):
                 minima = np.array([permuted(self.sets[m], k).min() for m in members], np.uint32)
                 order = np.argsort(minima)
-                seen = np.zeros(int(self.mask) + 1, bool)
-                seen[minima & self.mask] = True
-                tables.append((seen, minima[order], members[order]))
-            self.partitions.append((int(size) // BLOCK + 1, tables))
+                seen = np.zeros(int(mask) + 1, bool)
+                seen[minima & mask] = True
+                tables.append((seen, minima[order], members[order].astype(np.int32)))
+            self.partitions.append((int(size) // BLOCK + 1, mask, tables))
 
     def candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
         """Pairs of a text and an item that agree in a MinHash value of some window."""
@@ -73,12 +74,14 @@ class ItemIndex:
         pairs = set()
         for k in range(MINHASHES):
             minima = permuted(grid, k).min(axis=0)
-            for width, tables in self.partitions:
+            for width, mask, tables in self.partitions:
                 seen, values, members = tables[k]
                 window = window_minima(minima, width)
-                for b in np.flatnonzero(seen[window & self.mask]).tolist():
-                    lo, hi = np.searchsorted(values, window[b], "left"), np.searchsorted(values, window[b], "right")
-                    pairs.update((int(text[b]), int(m)) for m in members[lo:hi])
+                maybe = np.flatnonzero(seen[window & mask])
+                lo, hi = (np.searchsorted(values, window[maybe], side) for side in ("left", "right"))
+                for b in np.flatnonzero(lo < hi).tolist():
+                    i = int(text[maybe[b]])
+                    pairs.update((i, m) for m in members[lo[b]:hi[b]].tolist())
         return pairs
 
     def matches(self, batch: pa.RecordBatch) -> list[list[dict]]:
@@ -117,10 +120,13 @@ def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFr
     already called ``benchmark_matches`` is replaced; all others are kept.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text")).filter("text IS NOT NULL")
-    passes = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES
+    n_items, text_bytes = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    passes = 1 + (ITEM_BYTES * n_items + TEXT_FACTOR * text_bytes) // INDEX_BYTES
     base = documents.drop("benchmark_matches").withColumn("benchmark_matches", F.expr(
         "CAST(array() AS array<struct<item_id: long, containment: double>>)"))
     for k in range(passes):
+        if k:  # otherwise all passes would run at once, each with its index
+            base = shared_checkpoint(base)
         part = items.filter(F.expr(f"pmod(xxhash64(item_id, text), {passes}) = {k}")).toArrow()
         index = ItemIndex(part["item_id"].to_pylist(), part["text"])
 

@@ -110,7 +110,11 @@ def train_network(labelled: DataFrame) -> LanguageNetwork | None:
     """A network trained on one passage of each of at most ``SAMPLE_TEXTS`` texts of
     ``labelled(doc_id, text, lang)``, picked by a hash of the id; None if there are none."""
     hashed = F.xxhash64("doc_id", F.lit("sample"))
-    sample = labelled.filter(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").select(
+    labelled = labelled.filter("lang IS NOT NULL")
+    # Only about twice as many texts as needed, those with the lowest hashes, are sorted.
+    share = min(1.0, 2 * SAMPLE_TEXTS / max(labelled.count(), 1))
+    highest = min(int(2**64 * share) - 2**63, 2**63 - 1)
+    sample = labelled.filter((hashed <= highest) & F.col("text").rlike(r"\p{L}")).select(
         "lang", hashed.alias("order"),
         F.expr(f"substring(text, 1 + pmod(xxhash64(doc_id), greatest(length(text) - {PASSAGE_CHARS}, 1)), {PASSAGE_CHARS})").alias("text"),
     ).orderBy("order", "lang").limit(SAMPLE_TEXTS).toArrow().combine_chunks()

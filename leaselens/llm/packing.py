@@ -134,7 +134,8 @@ def numbered_within_length(pieces: DataFrame) -> DataFrame:
     groups, each after the groups before it, so that none gathers in one task."""
     groups = F.ceil(F.count("*") / NUMBERED_TOGETHER)
     lengths = pieces.groupBy("length").agg(groups.alias("groups"))
-    grouped = pieces.join(lengths, "length").withColumn(
+    # At most one row per length. A shuffle by length would put a common length into one task.
+    grouped = pieces.join(F.broadcast(lengths), "length").withColumn(
         "group", F.expr("pmod(xxhash64(doc_id, start, ids_crc32), groups)")).drop("groups")
     before = grouped.groupBy("length", "group").agg(F.count("*").alias("n")).select(
         "length", "group", (F.sum("n").over(Window.partitionBy("length").orderBy("group")) - F.col("n")).alias("before"))

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from leaselens.llm.tokens import encoding
+from leaselens.llm.tokens import token_counts
 from leaselens.llm.words import parts
 
 LEAF_CHARS = 400
@@ -41,7 +41,7 @@ class TokenTree:
         half = 1 << (len(leaves) - 1).bit_length()
         empty = [0] * (half - len(leaves))
         tree = cls([0] * half + [len(x) for x in leaves] + empty,
-                   [0] * half + [len(x) for x in encoding(folder).encode_ordinary_batch(leaves, num_threads=1)] + empty)
+                   [0] * half + token_counts(leaves, folder) + empty)
         for i in range(half - 1, 0, -1):
             tree.add_up(i)
         return tree
@@ -76,7 +76,7 @@ class TokenTree:
         again = after[lo:hi + len(after) - len(text)]
         for i in range(first, last + 1):
             self.chars[i] = self.tokens[i] = 0
-        self.chars[first], self.tokens[first] = len(again), len(encoding(folder).encode_ordinary(again))
+        self.chars[first], self.tokens[first] = len(again), token_counts([again], folder)[0]
         while first > 1:
             first, last = first // 2, last // 2
             for i in range(first, last + 1):

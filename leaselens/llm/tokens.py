@@ -24,5 +24,9 @@ def encoding(folder: str):
     return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
+def token_counts(texts: list[str], folder: str) -> list[int]:
+    return [len(ids) for ids in encoding(folder).encode_batch(texts, num_threads=1, allowed_special="all")]
+
+
 def token_ids(text: str, folder: str) -> np.ndarray:
     return np.array(encoding(folder).encode(text, allowed_special="all"), "<u4")

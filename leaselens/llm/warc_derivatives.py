@@ -12,15 +12,20 @@ import html
 import re
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-LINE_TAG = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|title|article|section|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
-TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
+# A tag behind its '<'. A quote opens a value only behind '=', and a value may hold '>'. Nothing is
+# tried twice, so the time is linear in the tag's length.
+TAG = re.compile(r"""(/?)([a-z][^\s/>]*+)((?>[^>"'=]++|=\s*+(?>"[^"]*"|'[^']*')?|["'])*+)>""", re.I)
+HREF = re.compile(r"""(?<![^\s/"'])href\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*))""", re.I)
+CLOSING = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in ("script", "style", "noscript", "template", "title")}
+LINE_TAGS = frozenset("""address article aside blockquote body br caption dd details div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody tfoot thead title tr ul""".split())
+# These stand apart on one line.
+CELL_TAGS = frozenset(["td", "th", "option", "button", "textarea"])
 
 SCHEMA = """record_id string, warc_type string, refers_to string, target_uri string, warc_date string,
             content_type string, block_digest string, content_length long, headers string, block string"""
@@ -30,26 +35,75 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def plain_text(markup: str) -> str:
-    """The visible text, one line for each block."""
-    return visible_text(HIDDEN.sub(" ", markup))
+class Page(NamedTuple):
+    text: str
+    title: str | None
+    links: list[str]
+
+
+def read_page(markup: str) -> Page:
+    """The visible text, one line for each block, the title and the links of a page, in one pass.
+
+    Comments, scripts, styles and templates are hidden, up to the page's end if they aren't closed.
+    A tag that never ends is text, with all that follows it.
+    """
+    shown, links, title, at = [], [], None, 0
+    while (start := markup.find("<", at)) >= 0:
+        shown.append(html.unescape(markup[at:start]))
+        if markup.startswith("<!--", start):
+            end = markup.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(markup)
+            continue
+        tag = TAG.match(markup, start + 1)
+        if tag is None:
+            at, follows = start, markup[start + 1:start + 3]
+            if follows[:1] in ("!", "?") or follows[:1] == "/" and not follows[1:].isalpha():
+                end = markup.find(">", start)
+                if end >= 0:
+                    at = end + 1
+                    continue
+            elif not follows.lstrip("/")[:1].isalpha():
+                shown.append("<")
+                at = start + 1
+                continue
+            break
+        at, name = tag.end(), tag[2].lower()
+        shown.append("\n" if name in LINE_TAGS else " " if name in CELL_TAGS else "")
+        if tag[1]:
+            continue
+        if name == "a" and (link := HREF.search(tag[3])):
+            links.append(one_line(next(filter(None, link.groups()), "")))
+        elif name == "title" and title is None:
+            close = CLOSING[name].search(markup, at)
+            title = one_line(markup[at:close.start()]) if close else ""
+            if close:  # a title holds no tags
+                shown.append(html.unescape(markup[at:close.start()]))
+                at = close.start()
+        elif name in CLOSING and name != "title":
+            close = CLOSING[name].search(markup, at)
+            at = close.start() if close else len(markup)
+    shown.append(html.unescape(markup[at:]))
+    lines = (" ".join(line.split()) for line in "".join(shown).split("\n"))
+    return Page("\n".join(filter(None, lines)), title, links)
+
+
+def one_line(text: str) -> str:
+    return " ".join(html.unescape(text).split())
 
 
-def visible_text(shown: str) -> str:
-    text = html.unescape(TAG.sub("", LINE_TAG.sub("\n", shown)))
-    return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
+def plain_text(markup: str) -> str:
+    return read_page(markup).text
 
 
-def metadata_fields(source: dict, text_id: str, shown: str) -> str:
+def metadata_fields(source: dict, text_id: str, page: Page) -> str:
     """The block of a metadata record: ``name: value`` lines."""
     payload = source["payload"] or ""
-    title = TITLE.search(payload)
     fields = [("conversion-record", text_id), ("source-payload-digest", digest(payload.encode())),
               ("source-block-digest", digest(((source["http_headers"] or "") + "\r\n" + payload).encode()))]
     fields += [("source-header", line) for line in (source["http_headers"] or "").splitlines() if line.strip()]
-    if title:
-        fields.append(("title", " ".join(html.unescape(title[1]).split())))
-    fields += [("outlink", " ".join(html.unescape(next(filter(None, m.groups()), "")).split())) for m in LINK.finditer(shown)]
+    if page.title is not None:
+        fields.append(("title", page.title))
+    fields += [("outlink", link) for link in page.links]
     return "".join(f"{name}: {value}\r\n" for name, value in fields)
 
 
@@ -68,9 +122,9 @@ def record(source: dict, kind: str, record_id: str, content_type: str, block: st
 def derived(source: dict) -> list[dict]:
     ids = ["urn:uuid:" + str(uuid.uuid5(uuid.NAMESPACE_URL, f"{kind} {source['record_id']} {source['target_uri']} {source['warc_date']}"))
            for kind in ("metadata", "conversion")]
-    shown = HIDDEN.sub(" ", source["payload"] or "")
-    return [record(source, "metadata", ids[0], "application/warc-fields", metadata_fields(source, ids[1], shown)),
-            record(source, "conversion", ids[1], "text/plain; charset=utf-8", visible_text(shown))]
+    page = read_page(source["payload"] or "")
+    return [record(source, "metadata", ids[0], "application/warc-fields", metadata_fields(source, ids[1], page)),
+            record(source, "conversion", ids[1], "text/plain; charset=utf-8", page.text)]
 
 
 def derive_records(responses: DataFrame) -> DataFrame:

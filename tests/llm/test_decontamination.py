@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import pickle
 import random
 
-from leaselens.llm.decontamination import with_benchmark_matches
+import pyarrow as pa
+
+from leaselens.llm import decontamination
+from leaselens.llm.decontamination import ItemIndex, with_benchmark_matches
 from test_jaccard_join import shingles
 
 
@@ -36,3 +40,19 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert with_benchmark_matches(docs, none).first().benchmark_matches == []
     assert with_benchmark_matches(docs.limit(0), none).count() == 0
+
+
+def test_an_index_stays_within_its_estimate():
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.choice([6, 30, 90]))) for _ in range(5000)]
+    size = len(pickle.dumps(ItemIndex(list(range(len(texts))), pa.array(texts))))
+    assert size < decontamination.ITEM_BYTES * len(texts) + decontamination.TEXT_FACTOR * sum(map(len, texts))
+
+
+def test_more_passes_find_the_same(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"{i} a b c d e {i} f g h") for i in range(20)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, f"{i} a b c d e {i}") for i in range(20)], "item_id long, text string")
+    rows = lambda: sorted((r.doc_id, sorted(m.item_id for m in r.benchmark_matches)) for r in with_benchmark_matches(docs, items).collect())
+    want = rows()
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 10_000)
+    assert rows() == want == [(i, [i]) for i in range(20)]

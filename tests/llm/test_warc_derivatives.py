@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
+import time
+from html.parser import HTMLParser
 
-from leaselens.llm.warc_derivatives import derive_records, plain_text
+from leaselens.llm.warc_derivatives import CELL_TAGS, LINE_TAGS, derive_records, plain_text, read_page
 
 PAGE = """<!DOCTYPE html><html><head><title>A &amp; B</title><style>p{}</style><script>var t="</p>";</script></head>
 <body><!-- note --><p>One <b>two</b>&nbsp;three</p><div>5 < 6<br>last</div><a class="x" href="/a?b=1&amp;c=2">link</a></body></html>"""
@@ -32,3 +35,54 @@ def test_broken_markup():
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "record_id string, target_uri string, warc_date string, http_headers string, payload string")
     assert derive_records(empty).count() == 0
+
+
+class VisibleText(HTMLParser):
+    """The same text by the standard library's parser."""
+
+    def __init__(self, markup: str):
+        super().__init__()
+        self.shown, self.hidden, self.links = [], 0, []
+        self.feed(markup)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.hidden += tag in ("script", "style")
+        self.gap(tag)
+        if tag == "a" and dict(attrs).get("href"):
+            self.links.append(dict(attrs)["href"])
+
+    def handle_endtag(self, tag):
+        self.hidden -= tag in ("script", "style")
+        self.gap(tag)
+
+    def gap(self, tag):
+        self.shown.append("\n" if tag in LINE_TAGS else " " if tag in CELL_TAGS else "")
+
+    def handle_data(self, data):
+        self.shown.append("" if self.hidden else data)
+
+
+def test_equals_the_standard_parser():
+    rng = random.Random(4)
+    pieces = ["word", " ", "12", "&amp;", "&eacute;t", "5 < 6", "<p>", "</p>", "<b>", "</b>", "<td>", "</td>", "<br/>", "<tr>", "<li>", "\n",
+              '<a href="/x?a=1&amp;b=2">', "</a>", "<a title='1 > 0' href=plain>", '<img alt="a > b">', "<!-- <p>no</p> -->", "<!DOCTYPE html>",
+              "<script>if (a < b) '<p>'</script>", "<STYLE>p > a {}</STYLE>", "<title>T &lt; U</title>", '<i data-href="no" >', "</i>"]
+    for _ in range(400):
+        markup = "".join(rng.choice(pieces) for _ in range(rng.randrange(30)))
+        page, want = read_page(markup), VisibleText(markup)
+        lines = (" ".join(line.split()) for line in "".join(want.shown).split("\n"))
+        assert (page.text, page.links) == ("\n".join(filter(None, lines)), want.links), markup
+
+
+def test_cells_titles_and_quoted_marks():
+    assert plain_text("<table><tr><td>Price</td><td>12</td><td>34</td></tr></table>") == "Price 12 34"
+    assert read_page("<!-- <title>old</title> --><title>new</title>").title == "new"
+    assert plain_text('<img alt="1 > 0">x') == "x"
+
+
+def test_time_is_linear_on_unclosed_markup():
+    for piece in ("<a ", "<title>", "<script ", "<!--", "<a href=\"", "<", "</", "<!", "<a =", "<p><title>", "<a b='"):
+        start = time.perf_counter()
+        read_page(piece * (1_000_000 // len(piece)))
+        assert time.perf_counter() - start < 10, piece
