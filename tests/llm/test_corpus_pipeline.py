@@ -30,3 +30,15 @@ def test_stages_decide_and_keep_the_rest(spark, tmp_path):
     assert kept == [[3, 4, 5, 6, 7], [3, 5, 6, 7], [3, 6, 7], [3, 6, 7]]
     assert "some.one" not in docs.filter("doc_id = 6").first().text
     assert {r.doc_id for r in pipeline.run(spark, str(tmp_path)).collect()} == {3, 6, 7}
+
+
+def test_other_columns_come_back_unchanged(spark, tmp_path):
+    pipeline = importlib.import_module("corpus_pipeline")
+    names = ["score", "lang_pred", "_doc", "_text_key", "benchmark_matches", "n_replaced", "column_0"]
+    docs = spark.createDataFrame([(i, f"{i} plain words in one short text", "en", *names) for i in (1, 1, 2)],
+                                 "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and {tuple(r[n] for n in names) for r in kept.collect()} == {tuple(names)}
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
