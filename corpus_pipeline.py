@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,24 @@ from leaselens.llm.packing import pack_documents
 from leaselens.llm.surrogates import replace_personal_data
 from leaselens.llm.tables import read_corpus
 
+KNOWN_COLUMNS = ("doc_id", "text", "lang", "n_chars")
 
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """The stage with every column that it doesn't know renamed by place while it runs, so that none
+    clashes with a column that it adds."""
+    @wraps(stage)
+    def with_plain_names(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        names = [c if c in KNOWN_COLUMNS else f"column_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), data_dir).toDF(*docs.columns)
+
+    return with_plain_names
+
+
+@keeping_columns
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops texts of which no language can be told: null, empty, or without a letter."""
     network = train_network(docs)
@@ -30,17 +49,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return found.filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
+@keeping_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document, that with the smallest id, of each group of near copies."""
     return first_of_groups(docs)
 
 
+@keeping_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
     found = with_benchmark_matches(docs, read_corpus(spark, data_dir, "benchmark"))
     return found.filter(F.size("benchmark_matches") == 0).select(*docs.columns)
 
 
+@keeping_columns
 def replace_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces personal data by surrogates and counts the characters anew."""
     key = os.environ.get("SURROGATE_KEY", "corpus-release")
