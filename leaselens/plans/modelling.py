@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leaselens.models import features as feat
 from leaselens.models import linear, network
+from leaselens.models.backtest import backtest_rent_forecast
 from leaselens.plans.curation import curated_history
 from leaselens.plans.refresh import COLLECTED_VERSION, refresh_curated_history_query
 from leaselens.session import materialize
@@ -155,6 +156,11 @@ def score_new_listings_query(spark: SparkSession, data_dir: str) -> DataFrame:
                               refreshed.filter(F.col("file_version") == COLLECTED_VERSION))
 
 
+def backtest_rent_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly forecast errors of the rent model, next to those of each unit's last cost."""
+    return backtest_rent_forecast(materialize(_complete_rows(curated_history(spark, data_dir))))
+
+
 def variance_inflation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncentred VIF of each training feature, largest first."""
     _, _, fit = _fit(curated_history(spark, data_dir))
