@@ -64,7 +64,7 @@ def read_day_partitioned(spark: SparkSession, path: str, schema: T.StructType) -
     return spark.read.schema(schema).parquet(path).filter("url IS NOT NULL")
 
 
-def _header_name(name: str) -> str:
+def header_name(name: str) -> str:
     return name.strip().lower().replace(".", "_").replace(" ", "_")
 
 
@@ -83,7 +83,7 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     fields may hold newlines, white space is kept exactly and an empty field is NULL. Columns the
     file lacks (the offer column of the first generation) are NULL, and so is ``line_no`` when absent."""
     raw = _null_if_empty(spark.read.csv(path, header=True, multiLine=True, inferSchema=False, **CSV_FORMAT))
-    by_name = {_header_name(c): c for c in raw.columns}
+    by_name = {header_name(c): c for c in raw.columns}
     cols = [F.col(f"`{by_name['line_no']}`").try_cast("bigint").alias("line_no") if "line_no" in by_name
             else F.lit(None).cast("bigint").alias("line_no")]
     for name in SNAPSHOT_COLUMNS:
@@ -110,13 +110,18 @@ def _printed_word(word: F.Column) -> F.Column:
     return F.concat(quote, word, quote)
 
 
-def write_listings_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Write listing rows as CSV, replacing the last files: lists printed as ``['a', 'b']``,
-    quotes and newlines escaped, white space kept, NULL and empty text as an empty field."""
+def printed_listings(df: DataFrame) -> DataFrame:
+    """Listing rows as text columns, lists printed as ``['a', 'b']``."""
     cols = []
     for field in df.schema.fields:
         value = F.col(field.name)
         if isinstance(field.dataType, T.ArrayType):
             value = F.concat(F.lit("["), F.array_join(F.transform(value, _printed_word), ", "), F.lit("]"))
         cols.append(value.cast("string").alias(field.name))
-    df.select(*cols).write.mode("overwrite").csv(path, header=header, **CSV_FORMAT)
+    return df.select(*cols)
+
+
+def write_listings_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """Write listing rows as CSV, replacing the last files: lists printed as ``['a', 'b']``,
+    quotes and newlines escaped, white space kept, NULL and empty text as an empty field."""
+    printed_listings(df).write.mode("overwrite").csv(path, header=header, **CSV_FORMAT)
