@@ -23,6 +23,7 @@ then stripped.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 SECTION_ID = "bedroom-type-{}"
@@ -98,7 +99,7 @@ class Element:
 # or a declaration / processing instruction.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(/?)([a-zA-Z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(/?)([a-zA-Z][^\t\n\f\r />]*+)((?>[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<![^>]*>|<\?[^>]*>",
     re.S,
 )
@@ -120,13 +121,18 @@ def _attributes(text: str) -> dict:
 def parse_tree(html: str) -> Element:
     """The element tree of ``html`` with each element's source span, read with one compiled
     tag pattern. Unclosed elements end where an enclosing end tag or the page ends; stray end
-    tags are ignored; text keeps entities decoded; comments are kept out of the text."""
+    tags are ignored; text keeps entities decoded; comments are kept out of the text.
+
+    No tag ends behind the last '>', so unclosed ones aren't tried there. The time is linear."""
     root = Element("#document", {}, "", 0)
-    stack = [root]
+    stack, open_tags = [root], Counter()
+    last_end = html.rfind(">") + 1
     size = len(html)
+    comment = html.find("<!--", last_end)
+    text_end = comment if comment >= 0 else size
     pos = 0
     skip_to = 0
-    for m in _TOKEN.finditer(html):
+    for m in _TOKEN.finditer(html, 0, last_end):
         start = m.start()
         if start < skip_to:
             continue
@@ -136,14 +142,17 @@ def parse_tree(html: str) -> Element:
         pos = m.end()
         name = m.group(2)
         if name is None:
+            if html.startswith("<!--", start) and not html.endswith("-->", start + 4, pos):
+                pos = size  # a comment that never ends
             continue
         tag = name.lower()
         if m.group(1):
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if open_tags[tag] else ():
                 if stack[i].tag == tag:
                     for inner in stack[i + 1:]:
                         inner.end = start
                     stack[i].end = pos
+                    open_tags.subtract(inner.tag for inner in stack[i:])
                     del stack[i:]
                     break
             continue
@@ -161,8 +170,9 @@ def parse_tree(html: str) -> Element:
             pos = skip_to = node.end
         else:
             stack.append(node)
-    if pos < size:
-        chunk = html[pos:]
+            open_tags[tag] += 1
+    if pos < text_end:
+        chunk = html[pos:text_end]
         stack[-1].children.append(unescape(chunk) if "&" in chunk else chunk)
     for node in stack[1:]:
         node.end = size

@@ -389,10 +389,11 @@ def listing_turnover(curated: DataFrame) -> DataFrame:
 def offer_price_effect(curated: DataFrame) -> DataFrame:
     """Per complex: rows with and without a promotional offer, the mean listed price and
     mean effective monthly cost of each, and the mean monthly saving the offers imply
-    (listed minus effective, over rows with an offer). One grouped aggregation."""
+    (listed minus effective, over rows with an offer). One grouped aggregation. Rows of the first
+    file generation are left out: it has no offer column, so whether they had an offer is unknown."""
     with_offer = F.col("special_offer").isNotNull()
     return (
-        curated.filter(F.col("url").isNotNull())
+        curated.filter("url IS NOT NULL AND file_version > 1")
         .groupBy("url")
         .agg(
             F.count(F.lit(1)).alias("listings"),
@@ -409,9 +410,10 @@ def offer_price_effect(curated: DataFrame) -> DataFrame:
 def unit_offer_pass_through(curated: DataFrame) -> DataFrame:
     """Per unit seen both with and without an offer: rows of each kind and the mean listed
     price and effective monthly cost of each, so an offer's effect is read on the same unit
-    rather than across a changing mix of units. One grouped aggregation by unit."""
+    rather than across a changing mix of units. One grouped aggregation by unit, without the
+    first file generation, whose offers are unknown."""
     with_offer = F.col("special_offer").isNotNull()
-    per_unit = curated.filter(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(
+    per_unit = curated.filter("unique_id IS NOT NULL AND file_version > 1").groupBy("unique_id").agg(
         F.count(F.when(with_offer, 1)).alias("rows_with_offer"),
         F.count(F.when(~with_offer, 1)).alias("rows_without_offer"),
         F.avg(F.when(with_offer, F.col("price"))).alias("avg_price_with_offer"),
@@ -441,27 +443,34 @@ def price_cut_lead_time(curated: DataFrame) -> DataFrame:
 
 
 def unit_relisting(curated: DataFrame) -> DataFrame:
-    """Each return of a unit to the listings after at least one day away: the last day it
-    was seen before, the day it came back, the days away, and its last price before and
-    first price after (in observation order). Built on a (unit, day) aggregate, so the
-    window runs over at most one row per unit and calendar day."""
+    """Each return of a unit to its complex's listings after it was missing from at least one
+    collection of them: the last day it was seen before, the day it came back, on how many collected
+    days it was away, and its last price before and first price after (in observation order). Days on
+    which the complex wasn't collected tell nothing and don't count.
+
+    Built on a (unit, day) aggregate, so the windows run over at most one row per unit, or complex,
+    and calendar day."""
     order = F.struct(*[F.col(c) for c in OBSERVATION_ORDER[1:]])
     per_day = (
-        curated.filter(F.col("unique_id").isNotNull() & F.col("day_recorded").isNotNull())
-        .groupBy("unique_id", "day_recorded")
+        curated.filter(F.col("url").isNotNull() & F.col("unique_id").isNotNull() & F.col("day_recorded").isNotNull())
+        .groupBy("url", "unique_id", "day_recorded")
         .agg(F.min_by("price", order).alias("first_price"), F.max_by("price", order).alias("last_price"))
     )
-    days = Window.partitionBy("unique_id").orderBy("day_recorded")
-    with_prev = per_day.select(
-        "unique_id", "day_recorded", "first_price",
+    collected = per_day.select("url", "day_recorded").distinct().withColumn(
+        "nth", F.row_number().over(Window.partitionBy("url").orderBy("day_recorded")))
+    days = Window.partitionBy("url", "unique_id").orderBy("day_recorded")
+    with_prev = per_day.join(collected, ["url", "day_recorded"]).select(
+        "url", "unique_id", "day_recorded", "first_price",
         F.lag("day_recorded").over(days).alias("prev_day"),
         F.lag("last_price").over(days).alias("prev_last_price"),
+        (F.col("nth") - F.lag("nth").over(days) - 1).alias("days_away"),
     )
-    return with_prev.filter(F.datediff("day_recorded", "prev_day") > 1).select(
+    return with_prev.filter("days_away > 0").select(
         "unique_id",
         F.col("prev_day").alias("left_after"),
         F.col("day_recorded").alias("back_on"),
-        (F.datediff("day_recorded", "prev_day") - 1).alias("days_away"),
+        "days_away",
         F.col("prev_last_price").alias("price_before"),
         F.col("first_price").alias("price_after"),
+        "url",
     )

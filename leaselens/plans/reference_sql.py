@@ -413,7 +413,7 @@ SELECT url, count(*) AS listings, count(special_offer) AS with_offer,
        avg(CASE WHEN special_offer IS NOT NULL THEN true_monthly_cost END) AS avg_cost_with_offer,
        avg(CASE WHEN special_offer IS NULL THEN true_monthly_cost END) AS avg_cost_without_offer,
        avg(CASE WHEN special_offer IS NOT NULL THEN price - true_monthly_cost END) AS avg_monthly_saving
-FROM curated WHERE url IS NOT NULL GROUP BY url""")
+FROM curated WHERE url IS NOT NULL AND file_version > 1 GROUP BY url""")
 
 UNIT_OFFER_PASS_THROUGH_SQL = _with(CURATED_CTES, """
 SELECT * FROM (
@@ -424,7 +424,7 @@ SELECT * FROM (
          avg(CASE WHEN special_offer IS NULL THEN price END) AS avg_price_without_offer,
          avg(CASE WHEN special_offer IS NOT NULL THEN true_monthly_cost END) AS avg_cost_with_offer,
          avg(CASE WHEN special_offer IS NULL THEN true_monthly_cost END) AS avg_cost_without_offer
-  FROM curated WHERE unique_id IS NOT NULL GROUP BY unique_id)
+  FROM curated WHERE unique_id IS NOT NULL AND file_version > 1 GROUP BY unique_id)
 WHERE rows_with_offer > 0 AND rows_without_offer > 0""")
 
 PRICE_CUT_LEAD_TIME_SQL = _with(CURATED_CTES, f"""
@@ -440,22 +440,23 @@ FROM (SELECT unique_id, count(*) FILTER (WHERE price < prev_price) AS price_cuts
 WHERE price_cuts > 0""".replace("\n, ordered", ", ordered", 1))
 
 UNIT_RELISTING_SQL = _with(CURATED_CTES, f"""
-, ranked AS (SELECT unique_id, day_recorded, price,
-                    row_number() OVER (PARTITION BY unique_id, day_recorded ORDER BY {OBS_ORDER_SQL}) AS first_rank,
-                    row_number() OVER (PARTITION BY unique_id, day_recorded
+, ranked AS (SELECT url, unique_id, day_recorded, price,
+                    row_number() OVER (PARTITION BY url, unique_id, day_recorded ORDER BY {OBS_ORDER_SQL}) AS first_rank,
+                    row_number() OVER (PARTITION BY url, unique_id, day_recorded
                                        ORDER BY {OBS_ORDER_SQL.replace('NULLS FIRST', 'DESC NULLS LAST')}) AS last_rank
-             FROM curated WHERE unique_id IS NOT NULL AND day_recorded IS NOT NULL),
-per_day AS (SELECT unique_id, day_recorded,
+             FROM curated WHERE url IS NOT NULL AND unique_id IS NOT NULL AND day_recorded IS NOT NULL),
+per_day AS (SELECT url, unique_id, day_recorded,
                    max(CASE WHEN first_rank = 1 THEN price END) AS first_price,
                    max(CASE WHEN last_rank = 1 THEN price END) AS last_price
-            FROM ranked GROUP BY unique_id, day_recorded),
-with_prev AS (SELECT *, lag(day_recorded) OVER (PARTITION BY unique_id ORDER BY day_recorded) AS prev_day,
-                        lag(last_price) OVER (PARTITION BY unique_id ORDER BY day_recorded) AS prev_last_price
-              FROM per_day)
-SELECT unique_id, prev_day AS left_after, day_recorded AS back_on,
-       CAST(day_recorded - prev_day - 1 AS INTEGER) AS days_away,
-       prev_last_price AS price_before, first_price AS price_after
-FROM with_prev WHERE day_recorded - prev_day > 1""".replace("\n, ranked", ", ranked", 1))
+            FROM ranked GROUP BY ALL),
+with_prev AS (SELECT *, lag(day_recorded) OVER unit AS prev_day, lag(last_price) OVER unit AS prev_last_price
+              FROM per_day WINDOW unit AS (PARTITION BY url, unique_id ORDER BY day_recorded)),
+away AS (SELECT *, (SELECT count(DISTINCT d.day_recorded) FROM per_day d
+                    WHERE d.url = p.url AND d.day_recorded > p.prev_day AND d.day_recorded < p.day_recorded) AS days_away
+         FROM with_prev p WHERE day_recorded - prev_day > 1)
+SELECT unique_id, prev_day AS left_after, day_recorded AS back_on, CAST(days_away AS INTEGER) AS days_away,
+       prev_last_price AS price_before, first_price AS price_after, url
+FROM away WHERE days_away > 0""".replace("\n, ranked", ", ranked", 1))
 
 EXPORT_SORTED_HISTORY_SQL = _with(CURATED_CTES, f"""
 SELECT row_number() OVER (ORDER BY {OBS_ORDER_SQL.replace('FIRST', 'LAST')}) AS position, {CURATED_COLUMNS_SQL}

@@ -4,12 +4,13 @@ pages and on awkward markup made up for the test."""
 from __future__ import annotations
 
 import os
+import time
 
 import duckdb
 import pytest
 
 from leaselens.operators import page_parser
-from leaselens.operators.page_parser import page_sections
+from leaselens.operators.page_parser import page_sections, parse_tree
 
 from conftest import sf_dir
 from reference_tree import reference_tree
@@ -51,3 +52,16 @@ def test_stored_pages_match_reference():
     rows = duckdb.connect().execute(f"SELECT html FROM read_parquet('{path}')").fetchall()
     for (html,) in rows:
         assert page_sections(html) == _sections(reference_tree, html)
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div", "<a \"", "<!--", "<div></b>", "<div>", "</", "<!", "<script "])
+def test_time_is_linear_on_broken_markup(piece):
+    start = time.perf_counter()
+    parse_tree(piece * (300_000 // len(piece)))
+    parse_tree(piece * (300_000 // len(piece)) + ">")
+    assert time.perf_counter() - start < 10
+
+
+def test_text_behind_the_last_tag():
+    assert parse_tree("<p>a</p> b <c").text() == "a b <c"
+    assert parse_tree("<p>a</p> b <!-- c").text() == parse_tree("<p>a</p> b <!-- c <i>d</i> e").text() == "a b "
