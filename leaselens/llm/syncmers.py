@@ -1,9 +1,8 @@
 """Document fingerprints made of closed syncmers, in DataFrame functions only.
 
 Of all runs of 12 characters, those are kept whose smallest inner run of 4 characters, by hash, lies
-at the start or at the end. That depends on the run alone, not
-on what surrounds it, so a passage yields the same anchors wherever it stands. The fingerprint
-lists the anchors' hashes in text order.
+at the start or at the end. That depends on the run alone, not on what surrounds it, so a passage
+yields the same anchors wherever it stands. The fingerprint lists the anchors' hashes in text order.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from leaselens.llm.tables import read_corpus
 
 ANCHOR_CHARS = 12
 INNER_CHARS = 4
-ANCHOR_DIGITS = 8
 # Documents are put in order in ranges of ids with about so many rows. Each row is compared with the
 # cuts between ranges, so beyond the second number ranges grow instead.
 RANGE_ROWS = 4_000
@@ -24,54 +22,44 @@ LAST_ID = 2**63 - 1
 
 
 def anchors(text: str) -> Column:
-    """The anchors of a text as an array of ``at, digits``: place, from 0, and hash. A text with fewer
-    than 12 characters has one anchor, the whole text; an empty text has none."""
+    """The anchors of a text: arrays of their places ``at``, from 0, and of their 32-bit ``hashes``. A text with
+    fewer than 12 characters has one anchor, the whole text; an empty text has none."""
     last = ANCHOR_CHARS - INNER_CHARS
-    inner = " , ".join(f"inner[i + {k}]" for k in range(last + 1))
-    digits = lambda hashed: f"right(concat('0000000', hex(xxhash64({hashed}))), {ANCHOR_DIGITS})"
-    # Binding the array to a lambda variable computes it once.
-    return F.expr(f"""CASE WHEN {text} = '' THEN CAST(array() AS array<struct<at: int, digits: string>>) ELSE element_at(transform(array(
-        transform(regexp_extract_all({text}, '(?s)(?=(.{{{INNER_CHARS}}}))', 1), run -> xxhash64(run))),
-        inner -> IF(size(inner) <= {last}, array(struct(0 AS at, {digits(text)} AS digits)),
-            transform(filter(sequence(0, size(inner) - {last + 1}), i -> least(inner[i], inner[i + {last}]) = least({inner})),
-                i -> struct(i AS at, {digits(f"slice(inner, i + 1, {last + 1})")} AS digits)))), 1) END""")
-
-
-def with_anchors(rows: DataFrame, text: str) -> DataFrame:
-    """``rows`` with the ``fingerprint`` of a text, its anchors' hashes in a row, and their places ``at``. These take
-    a quarter of the memory of the anchors themselves."""
-    found = rows.withColumn("_anchors", anchors(text))
-    return found.withColumns({"fingerprint": joined("_anchors"), "at": F.col("_anchors.at")}).drop("_anchors")
-
-
-def joined(found: str | Column) -> Column:
-    """Anchors as one string of 8 hexadecimal digits each."""
-    return F.array_join(F.transform(found, lambda a: a.digits), "")
-
-
-def fingerprint(text: str) -> Column:
-    """The fingerprint of a text column."""
-    return joined(anchors(text))
-
-
-def with_edited_fingerprint(rows: DataFrame) -> DataFrame:
-    """``rows(text, fingerprint, at, kept, edited, ...)`` with ``edited_fingerprint``, for an ``edited`` text that
-    begins with the first ``kept`` characters of ``text``. Anchors that lie in these stay; only
-    runs that reach beyond are read."""
+    between = ", ".join(f"inner[i + {k}]" for k in range(1, last))
+    # All characters take 4 bytes in UTF-32, so a run is cut out without a search for its place. Binding an
+    # array to a lambda variable computes it once.
+    bound = lambda value, name, body: f"element_at(transform(array({value}), {name} -> {body}), 1)"
+    inner = f"transform(sequence(1, length(units) - {4 * INNER_CHARS - 1}, 4), i -> xxhash64(substring(units, i, {4 * INNER_CHARS})))"
+    at = f"filter(sequence(0, size(inner) - {last + 1}), i -> least(inner[i], inner[i + {last}]) <= least({between}))"
+    hashes = f"transform(at, i -> hash(substring(units, 4 * i + 1, {4 * ANCHOR_CHARS})))"
+    found = bound(inner, "inner", bound(at, "at", f"struct(at, {hashes} AS hashes)"))
+    unless_empty = lambda value: f"IF(length(units) = 0, CAST(array() AS array<int>), array({value}))"
+    whole = f"struct({unless_empty('0')} AS at, {unless_empty('hash(units)')} AS hashes)"
+    return F.expr(bound(f"encode({text}, 'UTF-32')", "units", f"IF(length(units) < {4 * ANCHOR_CHARS}, {whole}, {found})"))
+
+
+def fingerprint(hashes: str | Column) -> Column:
+    """Anchors' hashes as one string of 8 hexadecimal digits each."""
+    # With 2^33 added, every hash has nine digits, the last eight of which are its own.
+    return F.array_join(F.transform(hashes, lambda h: F.substring(F.hex(h + F.lit(2**33)), 2, 8)), "")
+
+
+def with_edited_hashes(rows: DataFrame) -> DataFrame:
+    """``rows(at, hashes, kept, edited, ...)`` with the ``edited_hashes`` of an ``edited`` text that begins with the
+    first ``kept`` characters of the text whose anchors are given. Anchors that lie in these stay; only runs that
+    reach beyond are read."""
     before = ANCHOR_CHARS - 1
     stays = f"kept > {before}"
     rest = rows.withColumn("_rest", F.expr(f"substring(edited, greatest(kept - {before}, 0) + 1)"))
-    new = F.when(F.expr(f"{stays} AND length(_rest) <= {before}"), "").otherwise(fingerprint("_rest"))
-    old = F.expr(f"IF({stays}, left(fingerprint, {ANCHOR_DIGITS} * size(filter(at, a -> a + {ANCHOR_CHARS} <= kept))), '')")
-    return rest.withColumn("edited_fingerprint", F.concat(old, new)).drop("_rest")
+    new = F.when(F.expr(f"{stays} AND length(_rest) <= {before}"), F.expr("CAST(array() AS array<int>)")).otherwise(anchors("_rest").hashes)
+    old = F.expr(f"slice(hashes, 1, IF({stays}, size(filter(at, a -> a + {ANCHOR_CHARS} <= kept)), 0))")
+    return rest.withColumn("edited_hashes", F.concat(old, new)).drop("_rest")
 
 
 def likeness(a: str, b: str) -> Column:
-    """Twice the common distinct anchors over the distinct anchors of both; 1 for equal texts."""
-    anchors = lambda f: f"array_distinct(regexp_extract_all({f}, '.{{{ANCHOR_DIGITS}}}', 0))"
-    return F.expr(f"""CASE WHEN {a} = {b} THEN 1.0D WHEN {a} = '' OR {b} = '' THEN 0.0D ELSE element_at(transform(
-        array(struct({anchors(a)} AS a, {anchors(b)} AS b)),
-        s -> CAST(2 * size(array_intersect(s.a, s.b)) AS DOUBLE) / (size(s.a) + size(s.b))), 1) END""")
+    """Twice the common distinct anchors over the distinct anchors of both, from their hashes; 1 for equal texts."""
+    return F.expr(f"""CASE WHEN {a} = {b} THEN 1.0D ELSE
+        CAST(2 * size(array_intersect({a}, {b})) AS DOUBLE) / (size(array_distinct({a})) + size(array_distinct({b}))) END""")
 
 
 def in_ranges(docs: DataFrame) -> DataFrame:
@@ -91,17 +79,17 @@ def in_ranges(docs: DataFrame) -> DataFrame:
 
 
 def with_next_document(documents: DataFrame) -> DataFrame:
-    """``doc_id, text, fingerprint, at, next`` for ``documents(doc_id, text)``: ``next`` holds the ``text`` and the
-    ``fingerprint`` of the next document in descending order of ids; the first follows the last.
+    """``doc_id, text, at, hashes, next`` for ``documents(doc_id, text)``: ``next`` holds the ``text`` and the anchors'
+    ``hashes`` of the next document in descending order of ids; the first follows the last.
 
     Null texts count as empty. Null ids count as the highest number, which itself is not an id.
     Repeated rows follow each other. The texts are shuffled once, and each is searched once.
     """
     docs = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"))
-    rows = with_anchors(in_ranges(docs.withColumn("text_key", F.xxhash64("text"))).repartition("range"), "text")
+    rows = in_ranges(docs.withColumn("text_key", F.xxhash64("text"))).repartition("range").withColumn("found", anchors("text"))
     order = Window.partitionBy("range").orderBy(F.desc("copied"), "doc", "text_key")
-    return rows.withColumn("next", F.lag(F.struct("text", "fingerprint")).over(order)).filter("NOT copied").select(
-        F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"), "text", "fingerprint", "at", "next")
+    return rows.withColumn("next", F.lag(F.struct("text", "found.hashes")).over(order)).filter("NOT copied").select(
+        F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"), "text", "found.*", "next")
 
 
 def fingerprints_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +98,7 @@ def fingerprints_query(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = with_next_document(read_corpus(spark, data_dir, "documents")).withColumn("n_chars", F.length("text").cast("long"))
     edited = docs.withColumn("kept", F.expr("CAST(n_chars - n_chars DIV 3 AS INT)")).withColumn(
         "edited", F.expr("concat(substring(text, 1, kept), substring(next.text, 1, CAST(n_chars DIV 3 AS INT)))"))
-    return with_edited_fingerprint(edited).select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-        likeness("fingerprint", "edited_fingerprint").alias("near_edited"), likeness("fingerprint", "next.fingerprint").alias("near_next"))
+    return with_edited_hashes(edited).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint("hashes").alias("fingerprint"), fingerprint("edited_hashes").alias("edited_fingerprint"),
+        likeness("hashes", "edited_hashes").alias("near_edited"), likeness("hashes", "next.hashes").alias("near_next"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leaselens.llm import syncmers
-from leaselens.llm.syncmers import anchors, fingerprint, fingerprints_query, likeness, with_anchors, with_edited_fingerprint, with_next_document
+from leaselens.llm.syncmers import anchors, fingerprint, fingerprints_query, likeness, with_edited_hashes, with_next_document
 
 
 @pytest.mark.parametrize("range_rows", [7, 100_000])
@@ -33,8 +33,8 @@ def test_anchors_do_not_depend_on_what_surrounds_them(spark):
     shared, long_word = prose(300), "".join(rng.choice("abcdefgh") for _ in range(5000))
     rows = [(prose(50) + " " + shared, prose(9) + "\n" + shared + " " + prose(40)), (shared, shared), (shared, prose(300)),
             ("", ""), ("", "a"), ("one", "one"), ("short text about cats", "short text about dogs"), (long_word, long_word[:4000])]
-    found = spark.createDataFrame(rows, "a string, b string").select(fingerprint("a").alias("a"), fingerprint("b").alias("b")).select(
-        "a", "b", likeness("a", "b").alias("near")).collect()
+    found = spark.createDataFrame(rows, "a string, b string").select(anchors("a").hashes.alias("a"), anchors("b").hashes.alias("b")).select(
+        fingerprint("a").alias("a"), fingerprint("b").alias("b"), likeness("a", "b").alias("near")).collect()
     near = [r.near for r in found]
     assert near[0] > 0.8 and near[1] == 1 and near[2] < 0.05 and near[3] == 1 and near[4] == 0 and near[5] == 1
     assert near[6] > 0.3 and near[7] > 0.8
@@ -48,7 +48,8 @@ def test_length_and_lack_of_spaces_do_not_matter(spark):
     unspaced = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(400))
     rows = [(prose[:210], prose[:190]), (unspaced, unspaced[:3] + "x" + unspaced[3:])]
     found = spark.createDataFrame(rows + [(prose[60:220], prose)], "a string, b string").select(
-        fingerprint("a").alias("a"), fingerprint("b").alias("b")).select("a", "b", likeness("a", "b").alias("near")).collect()
+        anchors("a").hashes.alias("a"), anchors("b").hashes.alias("b")).select(
+        fingerprint("a").alias("a"), fingerprint("b").alias("b"), likeness("a", "b").alias("near")).collect()
     assert found[0].near > 0.8 and found[1].near > 0.9
     assert found[2].a and found[2].a in found[2].b
 
@@ -64,7 +65,7 @@ def test_anchors_are_those_of_a_plain_search(spark):
     rng = random.Random(9)
     texts = ["".join(rng.choice("ab cé\n") for _ in range(n)) for n in [0, 1, 5, 11, 12, 13, *range(20, 200, 9)]]
     runs = sorted({text[i:i + 4] for text in texts for i in range(len(text) - 3)})
-    table = spark.createDataFrame([(r,) for r in runs], "run string").select("run", F.xxhash64("run").alias("hash"))
+    table = spark.createDataFrame([(r,) for r in runs], "run string").select("run", F.expr("xxhash64(encode(run, 'UTF-32'))").alias("hash"))
     hashes = dict(table.collect())
     documents = spark.createDataFrame([(t,) for t in texts], "text string")
     for text, found in documents.select("text", anchors("text").getField("at")).collect():
@@ -80,11 +81,17 @@ def test_an_edited_text_has_the_anchors_of_a_new_one(spark):
         for kept in {0, n // 2, max(n - 1, 0), n}:
             text = "".join(rng.choice("abc ") for _ in range(n))
             rows += [(text, kept, text[:kept] + "".join(rng.choice("abc ") for _ in range(m))) for m in (0, 1, 12, 50)]
-    table = with_anchors(spark.createDataFrame(rows, "text string, kept int, edited string"), "text")
-    for row in with_edited_fingerprint(table).withColumn("want", fingerprint("edited")).collect():
-        assert row.edited_fingerprint == row.want, row
+    table = spark.createDataFrame(rows, "text string, kept int, edited string").select("*", anchors("text").alias("found"))
+    for row in with_edited_hashes(table.select("*", "found.*")).withColumn("want", anchors("edited").hashes).collect():
+        assert row.edited_hashes == row.want, row
 
 
 def test_a_very_long_text(spark):
     text = "many words and no end of them, " * 30_000
-    assert len(spark.createDataFrame([(text,)], "text string").select(fingerprint("text")).first()[0]) > len(text)
+    assert len(spark.createDataFrame([(text,)], "text string").select(fingerprint(anchors("text").hashes)).first()[0]) > len(text)
+
+
+def test_every_hash_has_eight_digits(spark):
+    hashes = [0, 1, -1, 2**31 - 1, -2**31]
+    found = spark.createDataFrame([(hashes,)], "hashes array<int>").select(fingerprint("hashes")).first()[0]
+    assert found == "".join(f"{h % 2**32:08X}" for h in hashes)
