@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import time
+import tracemalloc
 
 import duckdb
 import pytest
@@ -65,3 +66,18 @@ def test_time_is_linear_on_broken_markup(piece):
 def test_text_behind_the_last_tag():
     assert parse_tree("<p>a</p> b <c").text() == "a b <c"
     assert parse_tree("<p>a</p> b <!-- c").text() == parse_tree("<p>a</p> b <!-- c <i>d</i> e").text() == "a b "
+
+
+def test_large_page_takes_little_more_than_itself():
+    # A made-up page of one complex with 20,000 cards.
+    card = ('<!-- buildingId: 1, unitId: 2 --><div class="col-xs-12 unit-expanded-card"><img class="floorplan" src="/fp/1.jpg" alt="Floor plan">'
+            '<div class="col-xs-4 specs"><span class="pricing">$1,000</span> 12 mo <div>1 Bed / 1 Bath</div> 500 sq.ft. / Floor 2 <br> Available</div>'
+            '<div class="amenities col-xs-12">Dishwasher Den</div></div>\n')
+    page = '<div id="bedroom-type-0"><div class="units">' + card * 20_000 + "</div></div>"
+    tracemalloc.start()
+    try:
+        tree = parse_tree(page)
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * len(page)
+        assert tree.end == len(page)
+    finally:
+        tracemalloc.stop()
