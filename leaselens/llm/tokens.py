@@ -8,8 +8,9 @@ from functools import cache
 
 import numpy as np
 
-# The split pattern of the vocabulary, as published with it.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern of the vocabulary. It splits texts as the one published with it does, but never
+# goes back over a run of characters.
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 ADDED_TOKENS = {"<|endoftext|>": 50256}
 
@@ -25,7 +26,8 @@ def encoding(folder: str):
 
 
 def token_counts(texts: list[str], folder: str) -> list[int]:
-    return [len(ids) for ids in encoding(folder).encode_batch(texts, num_threads=1, allowed_special="all")]
+    encode, special = encoding(folder).encode, set(ADDED_TOKENS)
+    return [len(encode(text, allowed_special=special, disallowed_special=())) for text in texts]
 
 
 def token_ids(text: str, folder: str) -> np.ndarray:

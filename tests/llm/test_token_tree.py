@@ -2,9 +2,12 @@ from __future__ import annotations
 
 import os
 import random
+import threading
+
+from tokenizers import Tokenizer
 
 from leaselens.llm.token_tree import TokenTree, apply_edits, with_token_tree
-from leaselens.llm.tokens import encoding
+from leaselens.llm.tokens import encoding, token_counts, token_ids
 
 EDITS = "doc_id long, text string, edits array<struct<start: int, length: int, replacement: string>>"
 
@@ -34,3 +37,19 @@ def test_small_edits_encode_little():
 def test_empty_table(spark):
     folder = os.environ["TOKENIZER_DIR"]
     assert apply_edits(with_token_tree(spark.createDataFrame([], EDITS), folder), folder).count() == 0
+
+
+def test_splits_as_the_published_vocabulary():
+    folder, rng = os.environ["TOKENIZER_DIR"], random.Random(4)
+    published = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    signs = [" ", " ", "\n", "\t", " ", "'", "'re", "'S", "a", "Ll", "é", "7", "²", "...", "日本", "_", "́"]
+    for _ in range(2000):
+        text = "".join(rng.choices(signs, k=rng.randrange(12)))
+        assert token_ids(text, folder).tolist() == published.encode(text, add_special_tokens=False).ids
+
+
+def test_counting_starts_no_threads(monkeypatch):
+    folder, started = os.environ["TOKENIZER_DIR"], []
+    start = threading.Thread.start
+    monkeypatch.setattr(threading.Thread, "start", lambda thread: started.append(thread) or start(thread))
+    assert token_counts(["some words", ""], folder) == [2, 0] and not started
