@@ -81,3 +81,21 @@ def test_large_page_takes_little_more_than_itself():
         assert tree.end == len(page)
     finally:
         tracemalloc.stop()
+
+
+def test_id_slices_run_on_into_the_next_units_element():
+    page = '<div id="bedroom-type-1"><div class="units"><!-- buildingId: 5, unitId: 41 --></div><p>x</p><div class="units">unitId: 7</div></div>'
+    section, = page_sections(page)
+    assert section["unit_slices"] == ["unitId: 41 --></", "unitId: 7</div>"]
+    assert section["building_slices"] == [" buildingId: 5, "]
+
+
+def test_a_large_page_is_parsed_in_little_more_than_its_own_size():
+    card = '<div class="col-xs-12 unit-expanded-card"><span class="pricing">$1</span>' + "<!-- filler -->" * 200 + "</div>"
+    page = '<div id="bedroom-type-1"><div class="units">' + card * 5_000 + "</div></div>"
+    tracemalloc.start()
+    try:
+        assert len(page_sections(page)[0]["cards"]) == 5_000
+        assert tracemalloc.get_traced_memory()[1] < len(page) / 2
+    finally:
+        tracemalloc.stop()
