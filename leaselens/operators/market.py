@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 def complex_price_dispersion(curated: DataFrame) -> DataFrame:
     """Per complex and day, the spread of effective rent per square foot across its units.
 
-    A unit's rate is the mean over its rows of that day, so repeated rows don't weigh more."""
+    A unit's rate is the mean over its rows of that day, so repeated rows don't weigh more.
+    Rows are shuffled once, by complex and day, which serves both means."""
     unit_rates = (
         curated.filter("day_recorded IS NOT NULL AND unique_id IS NOT NULL AND true_monthly_cost IS NOT NULL")
         .filter(F.col("sq_ft") > 0)
+        .select("url", "day_recorded", "unique_id", (F.col("true_monthly_cost") / F.col("sq_ft")).alias("rate"))
+        .repartition("url", "day_recorded")
         .groupBy("url", "day_recorded", "unique_id")
-        .agg(F.avg(F.col("true_monthly_cost") / F.col("sq_ft")).alias("rate"))
+        .agg(F.avg("rate").alias("rate"))
     )
     return unit_rates.groupBy("url", "day_recorded").agg(
         F.count(F.lit(1)).alias("units"),
