@@ -271,8 +271,11 @@ def effective_rent_by_city_month(curated: DataFrame) -> DataFrame:
 def complex_daily_summary(curated: DataFrame) -> DataFrame:
     """One line per complex and day: listings, distinct units, mean price, effective rent
     and vacancy, and offers. A url listed twice in the catalog may carry two names; the
-    smallest is reported so the result is deterministic."""
-    return curated.groupBy("url", "day_recorded").agg(
+    smallest is reported so the result is deterministic. Rows are shuffled once, by complex and day,
+    which also brings each unit's rows of a day together."""
+    read = ["url", "day_recorded", "apartment_name", "city", "unique_id", "price", "true_monthly_cost", "est_vacancy",
+            F.when(F.col("special_offer").isNotNull(), True).alias("special_offer")]
+    return curated.select(*read).repartition("url", "day_recorded").groupBy("url", "day_recorded").agg(
         F.min("apartment_name").alias("apartment_name"),
         F.min("city").alias("city"),
         F.count(F.lit(1)).alias("listings"),

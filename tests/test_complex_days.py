@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from leaselens.operators.market import complex_price_dispersion
+from leaselens.operators.reports import complex_daily_summary
 
 DAY = dt.date(2022, 1, 3)
 
@@ -23,6 +24,14 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_daily_summary_shuffles_the_rows_once(history):
+    summary = complex_daily_summary(history)
+    assert plan(summary).count("Exchange") == 1
+    rows = {r.url: tuple(r)[1:] for r in summary.collect()}
+    assert rows["a"] == (DAY, "A", "X", 3, 2, 1100.0, pytest.approx(5000 / 3), pytest.approx(0.1), 1)
+    assert rows["b"] == (None, None, None, 1, 1, 5.0, 5.0, None, 0)
+
+
 def test_price_dispersion_shuffles_the_rows_once(history):
     spread = complex_price_dispersion(history)
     assert plan(spread).count("Exchange") == 1
