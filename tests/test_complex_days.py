@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from leaselens.operators.history import with_unit_min_price
 from leaselens.operators.market import complex_price_dispersion
 from leaselens.operators.reports import complex_daily_summary
 
@@ -36,3 +37,9 @@ def test_price_dispersion_shuffles_the_rows_once(history):
     spread = complex_price_dispersion(history)
     assert plan(spread).count("Exchange") == 1
     assert [tuple(r) for r in spread.collect()] == [("a", DAY, 2, 10.0, 30.0, 20.0, 10.0)]
+
+
+def test_lowest_prices_are_joined_without_sorting_the_rows(history):
+    priced = with_unit_min_price(history.select("unique_id", "price"))
+    assert "ShuffledHashJoin" in plan(priced) and "SortMergeJoin" not in plan(priced)
+    assert sorted(map(tuple, priced.collect()), key=str) == [("u1", 1000, 5, 995), ("u1", 1200, 5, 1195), ("u1", 5, 5, 0), ("u2", None, None, None)]
