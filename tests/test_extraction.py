@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from leaselens.operators import extract
 from leaselens.operators.page_parser import page_sections
@@ -169,3 +170,12 @@ def test_stored_pages_invariants(spark, folder):
     kept = extract.with_specs(cards).filter(~is_misparsed_floor(F.col("floor"))).collect()
     expected = sum(copies[r["url"]] for r in kept)
     assert snapshot_from_pages(pages, catalog).count() == expected
+
+
+def test_spec_text_is_split_once_also_where_rows_are_chosen_by_floor(spark, capsys):
+    text = F.when(F.col("id") > 0, F.col("id").cast("string")).alias("specs_text")
+    cards = spark.range(3).select(F.col("id").alias("page_id"), F.lit(1).alias("bedroom_type"), F.lit(0).alias("card_pos"),
+                                  F.lit(URL_A).alias("url"), F.lit(DAY).alias("day_recorded"), text)
+    extract.misparsed_floor_rows(cards).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+    assert extract.parse_unit_specs(cards).count() == 3
